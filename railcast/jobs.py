@@ -329,3 +329,63 @@ def disruption_records(spark, base_dir):
 
 def disruption_active_intervals(spark, base_dir):
     return notices.disruption_active_intervals(disruption_records(spark, base_dir))
+
+
+# --- sources ---------------------------------------------------------------------------------
+
+
+def historical_backfill(spark, base_dir, chunk_days: int = 7):
+    """Archive requests for every forecast point over the span of landed forecast dates."""
+    from railcast.sources.http import archive_requests
+
+    span = silver.date_span(obj.read_objects(spark, base_dir, "forecast"))
+    return archive_requests(points(spark, base_dir), span[0], span[1], chunk_days)
+
+
+# --- table maintenance -------------------------------------------------------------------------
+
+
+def _dates_present(objects: DataFrame) -> list[str]:
+    rows = obj.with_partition_date(objects.select("year", "month", "day")).select("partition_date").distinct()
+    return sorted(r[0] for r in rows.collect())
+
+
+def _merge_order(dates: list[str]) -> list[str]:
+    """Newest first, then the first date again: any order and a repeat give the same table."""
+    order = list(reversed(dates))
+    return order + order[:1]
+
+
+def line_status_merge(spark, base_dir):
+    """Upsert each landed date's Silver status into a current-status table, newest date first
+    and one date twice, and return the final table."""
+    from railcast.plans import merge
+
+    objects = obj.read_objects(spark, base_dir, "line_status")
+    path = new_run_dir(spark, "line-status-current")
+    merge.create_table(spark, path, merge.STATUS_TABLE, "bucket")
+    for date in _merge_order(_dates_present(objects)):
+        merge.merge_line_status(spark, path, silver.silver_line_status_rows(objects, date))
+    return merge.read_table(spark, path, merge.STATUS_TABLE).select(*sm.CURRENT_COLUMNS)
+
+
+def weather_hourly_merge(spark, base_dir):
+    """Upsert each landed date's Silver weather into a newest-forecast table (one as_of)."""
+    from railcast.plans import merge
+    from railcast.schemas import SILVER_WEATHER_COLUMNS
+
+    as_of = silver.resolve_as_of(None)
+    objects = obj.read_objects(spark, base_dir, "forecast")
+    path = new_run_dir(spark, "weather-hourly-newest")
+    merge.create_table(spark, path, merge.WEATHER_TABLE, "observation_date")
+    for date in _merge_order(_dates_present(objects)):
+        merge.merge_weather_hourly(spark, path, silver.silver_weather_rows(objects, date, as_of))
+    return merge.read_table(spark, path, merge.WEATHER_TABLE).select(*SILVER_WEATHER_COLUMNS)
+
+
+def silver_compaction(spark, base_dir, files_per_partition: int = 2):
+    """Backfill Silver line status over all dates, then compact every partition into at most
+    ``files_per_partition`` files."""
+    root = new_run_dir(spark, "silver-compaction")
+    write_date_partitions(status_rows(spark, base_dir).repartition(16), f"{root}/line_status")
+    return silver.compact_table(spark, f"{root}/line_status", SILVER_LINE_STATUS, files_per_partition, f"{root}/line_status_compacted")

@@ -307,3 +307,31 @@ def read_silver_line_status(spark: SparkSession, path: str) -> DataFrame:
 
 def read_silver_weather(spark: SparkSession, path: str) -> DataFrame:
     return read_partitioned(spark, path, SILVER_WEATHER_HOURLY).select(*SILVER_WEATHER_COLUMNS)
+
+
+def compact_table(spark: SparkSession, table_path: str, schema, files_per_partition: int, out_path: str) -> DataFrame:
+    """Rewrite a date-partitioned table into at most ``files_per_partition`` files per partition.
+
+    Rows are spread over ``(partition_date, salt)`` groups, ``salt`` a hash of the whole row
+    modulo the file count; each group goes to one task, so a partition gets at most that many
+    files and no row changes. The compacted table is written to ``out_path`` and published whole:
+    readers of the old location are never shown a half-written partition. Returns
+    ``partition_date, rows_before, rows_after, files_after``.
+    """
+    if files_per_partition < 1:
+        raise ValueError("files per partition must be at least 1")
+    source = read_partitioned(spark, table_path, schema)
+    cols = [F.col(c) for c in source.columns]
+    salt = F.pmod(F.xxhash64(*cols), F.lit(files_per_partition))
+    source.repartition(F.col("partition_date"), salt).write.mode("overwrite").partitionBy("partition_date").parquet(out_path)
+    before = source.groupBy("partition_date").agg(F.count(F.lit(1)).alias("rows_before"))
+    files = read_partitioned(spark, out_path, schema).select("partition_date", F.input_file_name().alias("_file"))
+    after = files.groupBy("partition_date", "_file").agg(F.count(F.lit(1)).alias("n")).groupBy("partition_date").agg(
+        F.sum("n").alias("rows_after"), F.count(F.lit(1)).cast("int").alias("files_after")
+    )
+    return before.join(after, "partition_date", "full_outer").select(
+        "partition_date",
+        F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
+        F.coalesce("rows_after", F.lit(0)).alias("rows_after"),
+        F.coalesce("files_after", F.lit(0)).alias("files_after"),
+    )

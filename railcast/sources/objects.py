@@ -30,6 +30,8 @@ def table_path(base_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    # Times in the feeds are UTC instants or wall clocks read as UTC; pin the session zone.
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(base_dir, table))
 
 
