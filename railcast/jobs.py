@@ -389,3 +389,22 @@ def silver_compaction(spark, base_dir, files_per_partition: int = 2):
     root = new_run_dir(spark, "silver-compaction")
     write_date_partitions(status_rows(spark, base_dir).repartition(16), f"{root}/line_status")
     return silver.compact_table(spark, f"{root}/line_status", SILVER_LINE_STATUS, files_per_partition, f"{root}/line_status_compacted")
+
+
+# --- models ---------------------------------------------------------------------------------------
+
+
+def disruption_classifier(spark, base_dir):
+    """Train a disruption classifier on earlier hours, keep the model, score the later hours."""
+    from railcast.plans import models
+
+    examples = models.disruption_examples(status_rows(spark, base_dir), lines(spark, base_dir))
+    features = models.example_features(examples, weather_utc_rows(spark, base_dir)).checkpoint(eager=True)
+    return models.train_and_score(features, None, new_run_dir(spark, "disruption-model"))
+
+
+def weather_regime_clusters(spark, base_dir):
+    """Weather regimes (wet, windy, dry, mixed) of point-days, for use as model features."""
+    from railcast.plans import models
+
+    return models.weather_regimes(wm.weather_daily_summary(latest_weather(spark, base_dir)))
