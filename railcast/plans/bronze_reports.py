@@ -409,3 +409,37 @@ def forecast_point_coverage(forecast_objects: DataFrame, usable_keys: DataFrame)
         F.count_distinct("network_id").alias("requesters"),
         F.count_distinct(F.when(F.col("usable").isNull(), F.col("object_key"))).alias("unusable_objects"),
     )
+
+
+# DuckDB statements of the landing reports, over the three object tables.
+_ALL_OBJECTS = """
+WITH o AS (
+  SELECT 'line_status' AS feed, object_key, network_id, landed_at, body FROM status_objects
+  UNION ALL SELECT 'disruptions', object_key, network_id, landed_at, body FROM disruption_objects
+  UNION ALL SELECT 'forecast', object_key, network_id, landed_at, body FROM forecast_objects
+)
+"""
+
+LATEST_LANDING_SQL = _ALL_OBJECTS + """
+SELECT feed, object_key, timezone('UTC', max(landed_at)) AS landed_at,
+       arg_max(body, (landed_at, body)) AS body, count(*) AS copies, count(DISTINCT body) AS distinct_bodies
+FROM o GROUP BY feed, object_key
+"""
+
+DUPLICATE_LANDINGS_SQL = _ALL_OBJECTS + """
+SELECT feed, object_key, count(*) AS copies, count(DISTINCT body) AS distinct_bodies,
+       count(*) - count(DISTINCT (landed_at, body)) AS exact_repeats, count(DISTINCT network_id) AS networks,
+       timezone('UTC', min(landed_at)) AS first_landed_at, timezone('UTC', max(landed_at)) AS last_landed_at
+FROM o GROUP BY feed, object_key HAVING count(*) > 1
+"""
+
+LATE_LANDINGS_SQL = _ALL_OBJECTS + """,
+t AS (
+  SELECT DISTINCT feed, object_key, timezone('UTC', landed_at) AS landed_at,
+         strptime(regexp_extract(object_key, '([0-9]{8}_[0-9]{6})\\.json$', 1), '%Y%m%d_%H%M%S') AS run_time
+  FROM o
+)
+SELECT feed, object_key, landed_at, run_time,
+       CAST(floor(epoch_us(landed_at - run_time) / 1000000) AS BIGINT) AS delay_seconds
+FROM t WHERE floor(epoch_us(landed_at - run_time) / 1000000) > 3600
+"""

@@ -23,6 +23,7 @@ from railcast.schemas import (
     SILVER_WEATHER_HOURLY,
     STATUS_ENVELOPE_DDL,
 )
+from railcast.plans.sql_fragments import status_silver_ctes, weather_silver_ctes
 from railcast.sources import objects as obj
 from railcast.sources.parquet_store import (
     partition_counts,
@@ -335,3 +336,15 @@ def compact_table(spark: SparkSession, table_path: str, schema, files_per_partit
         F.coalesce("rows_after", F.lit(0)).alias("rows_after"),
         F.coalesce("files_after", F.lit(0)).alias("files_after"),
     )
+
+
+# DuckDB statements of the Silver rows of every landed date (weather with as_of = now).
+SILVER_LINE_STATUS_SQL = status_silver_ctes() + """
+SELECT network_id, line_id, line_name, mode_name, status_id, severity, severity_description, reason,
+       ingested_at, severity < 10 AS is_disrupted, partition_date
+FROM silver_status WHERE line_id IS NOT NULL AND severity IS NOT NULL
+"""
+
+SILVER_WEATHER_HOURLY_SQL = weather_silver_ctes() + """
+SELECT * FROM silver_weather
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from railcast.functions.features import GOOD_SERVICE, SERVICE_CLOSED
 from railcast.functions.text import normalize_reason, casefold_nfkc
 from railcast.operators.runs import number_runs
+from railcast.plans.sql_fragments import status_silver_ctes
 
 
 def snapshots(status: DataFrame, keys=("line_id", "ingested_at")) -> DataFrame:
@@ -413,3 +414,77 @@ def network_daily_mart(status: DataFrame, latest_weather: DataFrame, points: Dat
         "network_id", "partition_date", "lines", "status_rows", "disrupted_rows", "snapshots",
         "disrupted_snapshots", F.coalesce("heavy_rain_hours", F.lit(0)).cast("bigint").alias("heavy_rain_hours"),
     )
+
+
+# DuckDB statements of some of the reports above, over the Silver rows of every date.
+_SILVER = status_silver_ctes() + """,
+s AS (
+  SELECT *, severity < 10 AS is_disrupted FROM silver_status WHERE line_id IS NOT NULL AND severity IS NOT NULL
+)
+"""
+
+SEVERITY_HISTOGRAM_SQL = _SILVER + """
+SELECT mode_name, severity, count(*) AS status_rows, count(DISTINCT line_id) AS lines
+FROM s GROUP BY mode_name, severity
+"""
+
+STATUS_SEVERITY_PIVOT_SQL = _SILVER + """
+SELECT line_id, partition_date,
+       count(*) FILTER (WHERE severity = 10) AS good,
+       count(*) FILTER (WHERE severity = 9) AS minor,
+       count(*) FILTER (WHERE severity = 6) AS severe,
+       count(*) FILTER (WHERE severity BETWEEN 1 AND 5) AS closure,
+       count(*) FILTER (WHERE severity = 20) AS closed,
+       count(*) FILTER (WHERE severity NOT IN (1, 2, 3, 4, 5, 6, 9, 10, 20)) AS other
+FROM s GROUP BY line_id, partition_date
+"""
+
+DISRUPTION_RATE_BY_LINE_DAY_SQL = _SILVER + """,
+snap AS (
+  SELECT line_id, partition_date, ingested_at, bool_or(is_disrupted) AS disrupted
+  FROM s GROUP BY line_id, partition_date, ingested_at
+)
+SELECT line_id, partition_date, count(*) AS snapshots, count(*) FILTER (WHERE disrupted) AS disrupted_snapshots,
+       (count(*) FILTER (WHERE disrupted)) / count(*) AS disruption_rate
+FROM snap GROUP BY line_id, partition_date
+"""
+
+NETWORK_STATUS_ROLLUP_SQL = _SILVER + """
+SELECT 'mode' AS level, network_id, mode_name, count(*) AS status_rows, count(*) FILTER (WHERE is_disrupted) AS disrupted_rows
+FROM s GROUP BY network_id, mode_name
+UNION ALL
+SELECT 'network', network_id, NULL, count(*), count(*) FILTER (WHERE is_disrupted) FROM s GROUP BY network_id
+UNION ALL
+SELECT 'all', NULL, NULL, count(*), count(*) FILTER (WHERE is_disrupted) FROM s
+"""
+
+MODE_HOURLY_DISRUPTION_COUNTS_SQL = _SILVER + """
+SELECT mode_name, date_trunc('hour', ingested_at) AS hour, count(DISTINCT line_id) AS lines_reporting,
+       count(DISTINCT line_id) FILTER (WHERE is_disrupted) AS lines_disrupted
+FROM s WHERE ingested_at IS NOT NULL GROUP BY mode_name, date_trunc('hour', ingested_at)
+"""
+
+STATUS_CHANGE_EVENTS_SQL = _SILVER + """,
+snap AS (
+  SELECT line_id, ingested_at,
+         arg_min(severity, (status_id IS NULL, status_id, severity)) AS severity
+  FROM s WHERE ingested_at IS NOT NULL GROUP BY line_id, ingested_at
+),
+ordered AS (
+  SELECT line_id, ingested_at, severity,
+         lag(severity) OVER (PARTITION BY line_id ORDER BY ingested_at) AS prev,
+         row_number() OVER (PARTITION BY line_id ORDER BY ingested_at) AS rn
+  FROM snap
+)
+SELECT line_id, ingested_at AS changed_at, prev AS from_severity, severity AS to_severity
+FROM ordered WHERE rn > 1 AND severity IS DISTINCT FROM prev
+"""
+
+LINE_POINT_AUDIT_SQL = """
+SELECT l.line_id, l.network_id, l.point_id,
+       CASE WHEN l.point_id IS NULL THEN 'unmapped'
+            WHEN p.point_id IS NULL THEN 'unknown_point'
+            ELSE 'other_network' END AS problem
+FROM transit_lines l LEFT JOIN forecast_points p ON l.point_id = p.point_id
+WHERE l.point_id IS NULL OR p.point_id IS NULL OR p.network_id IS NULL OR p.network_id <> l.network_id
+"""

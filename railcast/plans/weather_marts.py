@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railcast.operators.runs import number_consecutive
+from railcast.plans.sql_fragments import weather_silver_ctes
 from railcast.schemas import SILVER_WEATHER_COLUMNS
 
 
@@ -145,3 +146,38 @@ def forecast_error_by_lead(weather_utc: DataFrame, latest: DataFrame) -> DataFra
         F.count(p_err).alias("precipitation_pairs"),
         F.avg(p_err).alias("mae_precipitation_mm"),
     )
+
+
+# DuckDB statements of the newest forecast per hour and the daily summary (as_of = now).
+_NEWEST = weather_silver_ctes() + """,
+newest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY point_id, observation_time
+      ORDER BY ingested_at DESC, temperature_c DESC NULLS LAST, precipitation_mm DESC NULLS LAST,
+               wind_speed_kmh DESC NULLS LAST, visibility_m DESC NULLS LAST, weather_code DESC NULLS LAST,
+               cloud_cover_pct DESC NULLS LAST) AS rn
+    FROM silver_weather WHERE ingested_at IS NOT NULL) WHERE rn = 1
+)
+"""
+
+FORECAST_LATEST_PER_HOUR_SQL = _NEWEST + """
+SELECT * FROM newest
+"""
+
+WEATHER_DAILY_SUMMARY_SQL = _NEWEST + """
+SELECT point_id, CAST(observation_time AS DATE) AS local_date, count(*) AS hours,
+       min(temperature_c) AS min_temperature_c, max(temperature_c) AS max_temperature_c,
+       avg(temperature_c) AS mean_temperature_c, sum(precipitation_mm) AS total_precipitation_mm,
+       max(wind_speed_kmh) AS max_wind_speed_kmh, count(*) FILTER (WHERE is_heavy_rain) AS heavy_rain_hours,
+       count(*) FILTER (WHERE is_peak_hour) AS peak_hours
+FROM newest GROUP BY point_id, CAST(observation_time AS DATE)
+"""
+
+ROLLING_PRECIP_24H_SQL = _NEWEST + """
+SELECT a.point_id, a.observation_time, count(*) AS rows_in_window, sum(b.precipitation_mm) AS precip_24h
+FROM newest a JOIN newest b
+  ON a.point_id = b.point_id AND b.observation_time > a.observation_time - INTERVAL 24 HOUR
+ AND b.observation_time <= a.observation_time
+GROUP BY a.point_id, a.observation_time
+"""
