@@ -78,7 +78,8 @@ def line_status_rows(objects: DataFrame, keep=()) -> DataFrame:
     ``partition_date`` is the date of the object's partition values. ``keep`` names object
     columns (such as ``object_key``) to carry in front of the Silver columns.
     """
-    latest = obj.latest_landings(objects.select(*obj.OBJECT_COLUMNS))
+    # The daily job resolves keys within its date, so several dates resolve a key per date.
+    latest = obj.latest_landings(objects.select(*obj.OBJECT_COLUMNS), keys=obj.DATED_KEY)
     envelopes = obj.explode_envelopes(obj.with_partition_date(latest).drop("year", "month", "day", "hour"))
     entries = status_entries(envelopes, keep=("partition_date", *keep))
     severity = integer_from_text(F.col("s.statusSeverity"), "int")
@@ -122,7 +123,7 @@ def run_silver_line_status(spark: SparkSession, objects_path: str, date: str, si
 
 
 def forecast_envelopes(objects: DataFrame) -> DataFrame:
-    latest = obj.latest_landings(objects.select(*obj.OBJECT_COLUMNS, "point_id"))
+    latest = obj.latest_landings(objects.select(*obj.OBJECT_COLUMNS, "point_id"), keys=obj.DATED_KEY)
     return obj.explode_envelopes(obj.with_partition_date(latest).drop("year", "month", "day", "hour"))
 
 

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 
 def latest_landing_cte(table: str, name: str, extra: str = "") -> str:
-    """``name``: one row per object_key of ``table``, its latest landing."""
+    """``name``: one row per object_key and partition date of ``table``, its latest landing."""
     return f"""
 {name} AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT object_key, network_id, year, month, day, hour, landed_at, body{extra},
-           row_number() OVER (PARTITION BY object_key ORDER BY landed_at DESC, body DESC) AS rn
+           row_number() OVER (PARTITION BY object_key, year, month, day ORDER BY landed_at DESC, body DESC) AS rn
     FROM {table}) WHERE rn = 1
 )"""
 

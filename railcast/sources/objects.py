@@ -23,6 +23,8 @@ FEED_TABLES = {
 }
 TRANSIT_FEEDS = ("line_status", "disruptions")
 OBJECT_COLUMNS = ("object_key", "network_id", "year", "month", "day", "hour", "landed_at", "body")
+# A key within one partition date: the unit a daily job resolves to its latest landing.
+DATED_KEY = ("object_key", "year", "month", "day")
 
 
 def table_path(base_dir: str, table: str) -> str:

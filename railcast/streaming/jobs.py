@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railcast.functions.envelopes import envelope_array
 from railcast.functions.timeparse import run_time_from_key, whole_seconds_between
@@ -14,6 +15,7 @@ from railcast.schemas import SILVER_WEATHER_COLUMNS
 from railcast.sources import objects as obj
 from railcast.sources.parquet_store import write_date_partition, write_date_partitions
 from railcast.streaming.landing import (
+    LANDING_SCHEMA,
     append_to_log,
     landed_stream,
     read_log,
@@ -143,7 +145,7 @@ def weather_latest(spark: SparkSession, landing_dir: str, state_root: str, as_of
 
 
 def weather_latest_result(spark: SparkSession, state_root: str) -> DataFrame:
-    schema = silver.SILVER_WEATHER_HOURLY.add("observation_date", "string")
+    schema = T.StructType(list(silver.SILVER_WEATHER_HOURLY.fields) + [T.StructField("observation_date", T.StringType())])
     return spark.read.schema(schema).option("basePath", _paths(state_root)["out"]).parquet(
         _paths(state_root)["out"]
     ).select(*SILVER_WEATHER_COLUMNS)
@@ -152,16 +154,41 @@ def weather_latest_result(spark: SparkSession, state_root: str) -> DataFrame:
 # --- disruption notices ----------------------------------------------------------------------
 
 
+KEY_BUCKETS = 64
+
+
+def _with_bucket(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
+
+
+def _key_bucket():
+    return F.pmod(F.xxhash64("object_key"), F.lit(KEY_BUCKETS)).cast("int")
+
+
 def disruption_records_stream(spark: SparkSession, landing_dir: str, state_root: str) -> None:
-    """Flatten notices as disruption objects land; a re-landed key's rows are replaced."""
+    """Flatten notices as disruption objects land; a re-landed key's rows are replaced.
+
+    A key resolves to its latest landing over all its landings, whatever their partition
+    values, so work is split by a hash bucket of the key: the log is stored by bucket and each
+    batch recomputes only the buckets it touched.
+    """
     p = _paths(state_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_to_log(batch, p["log"], batch_id)
-        log = read_log(spark, p["log"])
-        for (date,) in touched(batch):
-            records = notices.disruption_records(obj.on_date(log, date))
-            records.write.mode("overwrite").parquet(f"{p['out']}/partition_date={date}")
+        keyed = batch.withColumn("bucket", _key_bucket())
+        keyed.write.mode("overwrite").partitionBy("bucket").parquet(f"{p['log']}/batch_id={batch_id}")
+        buckets = sorted(r[0] for r in keyed.select("bucket").distinct().collect())
+        log_schema = T.StructType(list(_with_bucket(LANDING_SCHEMA).fields) + [T.StructField("batch_id", T.LongType())])
+        log = spark.read.schema(log_schema).option("basePath", p["log"]).parquet(p["log"]).drop("batch_id")
+        objects = log.where(F.col("bucket").isin(buckets))
+        records = notices.disruption_records(objects.drop("bucket")).withColumn("bucket", _key_bucket())
+        # One keyless marker row per touched bucket, so a bucket whose keys now give no rows is
+        # still replaced (emptied) by the dynamic partition overwrite; readers skip the markers.
+        markers = spark.createDataFrame([(b,) for b in buckets], "bucket int")
+        for field in records.schema.fields:
+            if field.name != "bucket":
+                markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
+        write_date_partitions(records.unionByName(markers), p["out"], column="bucket")
 
     run_until_caught_up(landed_stream(spark, landing_dir, ("disruptions",)), p["checkpoint"], handle)
 
@@ -170,9 +197,10 @@ def disruption_records_result(spark: SparkSession, state_root: str) -> DataFrame
     schema = (
         "object_key string, network_id bigint, mode string, ingested_at timestamp, category string, "
         "type string, description string, additional_info string, closure_text string, created timestamp, "
-        "last_update timestamp, line_name string, partition_date string"
+        "last_update timestamp, line_name string, bucket int"
     )
-    return spark.read.schema(schema).parquet(_paths(state_root)["out"]).select(*notices.DISRUPTION_RECORD_COLUMNS)
+    rows = spark.read.schema(schema).parquet(_paths(state_root)["out"])
+    return rows.where(F.col("object_key").isNotNull()).select(*notices.DISRUPTION_RECORD_COLUMNS)
 
 
 # --- disruption alerts ---------------------------------------------------------------------------
