@@ -43,10 +43,9 @@ def hourly_refresh(spark: SparkSession, landing_dir: str, state_root: str, as_of
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_to_log(batch, p["log"], batch_id)
-        log = read_log(spark, p["log"])
         for date, feed in touched(batch, "feed"):
             table = SILVER_TABLE_OF_FEED[feed]
-            objects = obj.on_date(log.where(F.col("feed") == feed), date)
+            objects = obj.on_date(read_log(spark, p["log"], date).where(F.col("feed") == feed), date)
             if feed == "line_status":
                 rows = silver.line_status_rows(objects)
             else:
@@ -76,8 +75,8 @@ def status_window_counts(spark: SparkSession, landing_dir: str, state_root: str)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_to_log(batch, p["log"], batch_id)
-        log = read_log(spark, p["log"])
         for (date,) in touched(batch):
+            log = read_log(spark, p["log"], date)
             rows = silver.line_status_rows(obj.on_date(log, date)).where(F.col("ingested_at").isNotNull())
             partial = rows.groupBy("network_id", F.date_trunc("hour", "ingested_at").alias("window_start")).agg(
                 F.count(F.lit(1)).alias("status_rows"), F.count_if("is_disrupted").alias("disrupted_rows")
@@ -117,9 +116,9 @@ def weather_latest(spark: SparkSession, landing_dir: str, state_root: str, as_of
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_to_log(batch, p["log"], batch_id)
-        log = read_log(spark, p["log"])
         affected: set[str] = set()
         for (date,) in touched(batch):
+            log = read_log(spark, p["log"], date)
             target = f"{p['rows']}/partition_date={date}"
             try:
                 before = spark.read.schema(rows_schema).option("basePath", target).parquet(target)
@@ -213,8 +212,8 @@ def disruption_alerts(spark: SparkSession, landing_dir: str, state_root: str) ->
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_to_log(batch, p["log"], batch_id)
-        log = read_log(spark, p["log"])
         for (date,) in touched(batch):
+            log = read_log(spark, p["log"], date)
             rows = silver.line_status_rows(obj.on_date(log, date)).where(F.col("ingested_at").isNotNull())
             snaps = rows.groupBy("line_id", "ingested_at").agg(
                 F.max("is_disrupted").alias("disrupted"),

@@ -50,12 +50,22 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, handler) -> None:
     query.awaitTermination()
 
 
+LOG_SCHEMA = T.StructType(
+    list(LANDING_SCHEMA.fields)
+    + [T.StructField("batch_id", T.LongType()), T.StructField("partition_date", T.StringType())]
+)
+
+
 def append_to_log(batch: DataFrame, log_path: str, batch_id: int) -> None:
-    batch.write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/batch_id={batch_id}")
+    """Store a batch under its id, split by partition date so later reads prune by date."""
+    dated = batch.withColumn("partition_date", partition_date_string(F.col("year"), F.col("month"), F.col("day")))
+    dated.write.mode("overwrite").partitionBy("partition_date").parquet(f"{log_path.rstrip('/')}/batch_id={batch_id}")
 
 
-def read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    return spark.read.schema(LANDING_SCHEMA).parquet(f"{log_path.rstrip('/')}/batch_id=*")
+def read_log(spark: SparkSession, log_path: str, date: str) -> DataFrame:
+    """Every logged object of partition date ``date``, across all batches so far."""
+    log = spark.read.schema(LOG_SCHEMA).option("basePath", log_path).parquet(log_path)
+    return log.where(F.col("partition_date") == date).select(*LANDING_SCHEMA.fieldNames())
 
 
 def touched(batch: DataFrame, *extra) -> list:
