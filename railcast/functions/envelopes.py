@@ -12,21 +12,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# The four white-space characters JSON allows around values.
+JSON_WHITESPACE = " \t\n\r"
+
+
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing white space of any kind (not only spaces)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove leading and trailing JSON white space (space, tab, line feed, carriage return)."""
+    return F.trim(c, F.lit(JSON_WHITESPACE))
 
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is exactly one JSON object, surrounded by white space at most.
 
     Spark's JSON readers stop after the first value, so the text is wrapped in brackets and must
-    then parse as an array holding a single element that starts with a brace.
+    then parse (strictly, trailing text rejected) as an array with no second element, whose
+    first element starts with a brace.
     """
-    stripped = strip_ws(text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    one_value = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
-    return F.coalesce(stripped.startswith("{") & stripped.endswith("}") & one_value, F.lit(False))
+    starts = F.ltrim(text, F.lit(JSON_WHITESPACE)).startswith("{")
+    single = wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.coalesce(starts & single, F.lit(False))
 
 
 def envelope_array(body: Column) -> Column:

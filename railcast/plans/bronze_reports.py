@@ -292,10 +292,12 @@ def _severity_problem(entry: Column) -> Column:
 
 def bad_value_report(objects: DataFrame) -> DataFrame:
     """Counts of bad or suspicious values inside parsed envelopes, per feed and kind of problem."""
-    status = objects.where(F.col("feed") == "line_status").select("feed", "object_key", "landed_at", "body")
-    forecast = objects.where(F.col("feed") == "forecast").select("feed", "object_key", "landed_at", "body")
+    # Envelopes as the Silver jobs see them: keys resolved within their partition date.
+    dated = ("feed", "object_key", "year", "month", "day")
+    status = objects.where(F.col("feed") == "line_status").select(*dated, "landed_at", "body")
+    forecast = objects.where(F.col("feed") == "forecast").select(*dated, "landed_at", "body")
 
-    s_env = _parsed_envelopes(latest_per_key(status))
+    s_env = _parsed_envelopes(obj.latest_landings(status, keys=dated))
     rec = s_env.select(F.explode(F.try_variant_get("v", "$.records", "array<variant>")).alias("r"))
     line_id = F.try_variant_get("r", "$.id", "string")
     statuses = F.try_variant_get("r", "$.lineStatuses", "array<variant>")
@@ -316,7 +318,7 @@ def bad_value_report(objects: DataFrame) -> DataFrame:
         F.explode(_severity_problem(F.col("s"))).alias("problem")
     )
 
-    f_env = _parsed_envelopes(latest_per_key(forecast))
+    f_env = _parsed_envelopes(obj.latest_landings(forecast, keys=dated))
     names = ("time", "temperature_2m", "precipitation", "wind_speed_10m", "visibility", "weather_code", "cloud_cover")
     arrays = [F.try_variant_get("v", f"$.records.hourly.{n}", "array<variant>") for n in names]
     lengths = F.array_compact(F.array(*[F.size(a) for a in arrays]))

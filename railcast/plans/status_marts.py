@@ -488,3 +488,99 @@ SELECT l.line_id, l.network_id, l.point_id,
 FROM transit_lines l LEFT JOIN forecast_points p ON l.point_id = p.point_id
 WHERE l.point_id IS NULL OR p.point_id IS NULL OR p.network_id IS NULL OR p.network_id <> l.network_id
 """
+
+_SNAPSHOTS = _SILVER + """,
+snap AS (
+  SELECT line_id, ingested_at,
+         bool_or(is_disrupted) AS disrupted,
+         min(severity) FILTER (WHERE is_disrupted) AS worst_severity,
+         arg_min(severity, (status_id IS NULL, status_id, severity)) AS severity,
+         arg_min(reason, (status_id IS NULL, status_id, severity)) AS reason,
+         bool_and(severity = 10) AS all_good, bool_and(severity = 20) AS all_closed,
+         max(line_name) AS line_name
+  FROM s WHERE ingested_at IS NOT NULL GROUP BY line_id, ingested_at
+)
+"""
+
+LINE_STATUS_CURRENT_SQL = _SILVER + """,
+latest AS (SELECT line_id, max(ingested_at) AS t FROM s WHERE ingested_at <= timezone('UTC', now()) GROUP BY line_id),
+cur AS (
+  SELECT s.*, row_number() OVER (
+    PARTITION BY s.line_id, s.status_id
+    ORDER BY severity DESC NULLS LAST, severity_description DESC NULLS LAST, reason DESC NULLS LAST,
+             is_disrupted DESC NULLS LAST, network_id DESC NULLS LAST) AS rn
+  FROM s JOIN latest ON s.line_id = latest.line_id AND s.ingested_at = latest.t
+)
+SELECT network_id, line_id, status_id, severity, severity_description, reason, is_disrupted, ingested_at
+FROM cur WHERE rn = 1
+"""
+
+DISRUPTION_EPISODES_SQL = _SNAPSHOTS + """,
+ordered AS (
+  SELECT *, lead(ingested_at) OVER (PARTITION BY line_id ORDER BY ingested_at) AS next_at,
+         sum(CASE WHEN disrupted THEN 0 ELSE 1 END) OVER (PARTITION BY line_id ORDER BY ingested_at) AS grp
+  FROM snap
+)
+SELECT line_id, min(ingested_at) AS started_at, max(ingested_at) AS last_seen_at,
+       arg_max(next_at, ingested_at) AS ended_at, count(*) AS snapshots, min(worst_severity) AS worst_severity
+FROM ordered WHERE disrupted GROUP BY line_id, grp
+"""
+
+LINE_AVAILABILITY_DAILY_SQL = _SNAPSHOTS + """
+SELECT line_id, CAST(ingested_at AS DATE) AS day, count(*) AS snapshots,
+       count(*) FILTER (WHERE all_closed) AS closed_snapshots, count(*) FILTER (WHERE all_good) AS good_snapshots,
+       CASE WHEN count(*) > count(*) FILTER (WHERE all_closed)
+            THEN (count(*) FILTER (WHERE all_good)) / (count(*) - count(*) FILTER (WHERE all_closed)) END AS availability
+FROM snap GROUP BY line_id, CAST(ingested_at AS DATE)
+"""
+
+TOP_DISRUPTED_LINES_SQL = _SILVER + """,
+snap AS (
+  SELECT network_id, line_id, ingested_at, bool_or(is_disrupted) AS disrupted
+  FROM s GROUP BY network_id, line_id, ingested_at
+),
+per_line AS (
+  SELECT network_id, line_id, count(*) AS disrupted_snapshots FROM snap WHERE disrupted GROUP BY network_id, line_id
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY network_id ORDER BY disrupted_snapshots DESC, line_id) AS INTEGER) AS rank
+  FROM per_line
+)
+SELECT network_id, rank, line_id, disrupted_snapshots FROM ranked WHERE rank <= 5
+"""
+
+LINE_STATUS_INTERVALS_SQL = _SNAPSHOTS + """,
+marked AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1
+                   OR severity IS DISTINCT FROM lag(severity) OVER w
+                   OR reason IS DISTINCT FROM lag(reason) OVER w THEN 1 ELSE 0 END AS changed
+  FROM snap WINDOW w AS (PARTITION BY line_id ORDER BY ingested_at)
+),
+runs AS (SELECT *, sum(changed) OVER (PARTITION BY line_id ORDER BY ingested_at) AS run_id FROM marked)
+SELECT line_id, min(ingested_at) AS first_at, max(ingested_at) AS last_at, count(*) AS snapshots,
+       any_value(severity) AS severity, any_value(reason) AS reason
+FROM runs GROUP BY line_id, run_id
+"""
+
+LINE_NAME_HISTORY_SQL = _SNAPSHOTS + """,
+marked AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1 OR line_name IS DISTINCT FROM lag(line_name) OVER w THEN 1 ELSE 0 END AS changed
+  FROM snap WINDOW w AS (PARTITION BY line_id ORDER BY ingested_at)
+),
+runs AS (SELECT *, sum(changed) OVER (PARTITION BY line_id ORDER BY ingested_at) AS run_id FROM marked),
+versions AS (SELECT line_id, any_value(line_name) AS line_name, min(ingested_at) AS valid_from FROM runs GROUP BY line_id, run_id)
+SELECT line_id, line_name, valid_from, lead(valid_from) OVER (PARTITION BY line_id ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY line_id ORDER BY valid_from) IS NULL AS is_current
+FROM versions
+"""
+
+LINE_CATALOG_RECONCILE_SQL = _SILVER + """,
+reported AS (SELECT line_id, count(*) AS status_rows, min(network_id) AS network_id FROM s GROUP BY line_id)
+SELECT r.line_id, 'uncatalogued' AS side, r.status_rows, r.network_id, c.line_id AS close_match
+FROM reported r
+LEFT JOIN transit_lines c ON lower(regexp_replace(r.line_id, '^\\s+|\\s+$', '', 'g')) = c.line_id
+WHERE r.line_id NOT IN (SELECT line_id FROM transit_lines)
+UNION ALL
+SELECT l.line_id, 'unreported', 0, l.network_id, NULL
+FROM transit_lines l WHERE l.line_id NOT IN (SELECT line_id FROM reported)
+"""

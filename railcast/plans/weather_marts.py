@@ -181,3 +181,39 @@ FROM newest a JOIN newest b
  AND b.observation_time <= a.observation_time
 GROUP BY a.point_id, a.observation_time
 """
+
+WEATHER_CODE_MIX_SQL = _NEWEST + """,
+named AS (
+  SELECT n.point_id, CASE WHEN n.weather_code IS NULL THEN 'missing' WHEN c.category IS NULL THEN 'unknown' ELSE c.category END AS category
+  FROM newest n LEFT JOIN weather_codes c ON n.weather_code = c.code
+)
+SELECT point_id, category, count(*) AS hours, count(*) / sum(count(*)) OVER (PARTITION BY point_id) AS share
+FROM named GROUP BY point_id, category
+"""
+
+HEAVY_RAIN_SPELLS_SQL = _NEWEST + """,
+heavy AS (
+  SELECT *, CAST(epoch(observation_time) // 3600 AS BIGINT)
+            - row_number() OVER (PARTITION BY point_id ORDER BY observation_time) AS grp
+  FROM newest WHERE is_heavy_rain
+)
+SELECT point_id, min(observation_time) AS start_time, max(observation_time) AS end_time, count(*) AS hours,
+       sum(precipitation_mm) AS total_precipitation_mm
+FROM heavy GROUP BY point_id, grp
+"""
+
+FORECAST_REVISIONS_SQL = weather_silver_ctes() + """,
+r AS (SELECT * FROM silver_weather WHERE ingested_at IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY point_id, observation_time ORDER BY ingested_at, precipitation_mm DESC NULLS LAST) AS first_rn,
+            row_number() OVER (PARTITION BY point_id, observation_time ORDER BY ingested_at DESC, precipitation_mm DESC NULLS LAST) AS last_rn
+  FROM r
+)
+SELECT point_id, observation_time, count(*) AS snapshots, min(ingested_at) AS first_ingested_at,
+       max(ingested_at) AS last_ingested_at,
+       max(precipitation_mm) FILTER (WHERE first_rn = 1) AS first_precipitation_mm,
+       max(precipitation_mm) FILTER (WHERE last_rn = 1) AS last_precipitation_mm,
+       min(precipitation_mm) AS min_precipitation_mm, max(precipitation_mm) AS max_precipitation_mm,
+       max(temperature_c) - min(temperature_c) AS temperature_spread
+FROM ranked GROUP BY point_id, observation_time
+"""

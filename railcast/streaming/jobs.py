@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from railcast.functions.envelopes import envelope_array
-from railcast.functions.timeparse import run_time_from_key, whole_seconds_between
+from railcast.functions.timeparse import run_time_from_key
 from railcast.plans import notices, silver
 from railcast.plans.weather_marts import newest_per_hour
 from railcast.schemas import SILVER_WEATHER_COLUMNS
@@ -256,13 +256,13 @@ def feed_monitor(spark: SparkSession, landing_dir: str, state_root: str, late_af
     p = _paths(state_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delay = whole_seconds_between(run_time_from_key(F.col("object_key")), F.col("landed_at"))
+        delay_micros = F.unix_micros("landed_at") - F.unix_micros(run_time_from_key(F.col("object_key")))
         partial = batch.select(
             "feed",
             F.window("landed_at", "10 minutes").start.alias("window_start"),
             "object_key",
             (F.size(envelope_array(F.col("body"))) == 0).alias("broken"),
-            F.coalesce(delay > late_after, F.lit(False)).alias("late"),
+            F.coalesce(delay_micros > F.lit(late_after * 1_000_000), F.lit(False)).alias("late"),
         ).groupBy("feed", "window_start", "object_key").agg(
             F.count(F.lit(1)).alias("landings"), F.count_if("broken").alias("broken"), F.count_if("late").alias("late")
         )
