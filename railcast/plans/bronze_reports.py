@@ -17,6 +17,7 @@ from railcast.functions.timeparse import (
     run_time_from_key,
     whole_seconds_between,
 )
+from railcast.plans.sql_fragments import all_objects_cte, envelopes_cte, latest_per_key_cte
 from railcast.sources import objects as obj
 
 FEED_ORDER = ("disruptions", "forecast", "line_status")
@@ -445,3 +446,85 @@ SELECT feed, object_key, landed_at, run_time,
        CAST(floor(epoch_us(landed_at - run_time) / 1000000) AS BIGINT) AS delay_seconds
 FROM t WHERE floor(epoch_us(landed_at - run_time) / 1000000) > 3600
 """
+
+_LATEST_ENVELOPES = (
+    "WITH "
+    + all_objects_cte()
+    + ","
+    + latest_per_key_cte("o", "latest")
+    + ","
+    + envelopes_cte("latest", "env", "feed, object_key, network_id, year, month, day, hour, landed_at, target")
+)
+
+_MANIFEST = _LATEST_ENVELOPES + """,
+per_key AS (
+  SELECT l.feed, l.object_key, count(e.envelope) AS envelopes,
+         sum(CASE WHEN json_type(json_extract(e.envelope, '$.records')) = 'ARRAY'
+                  THEN json_array_length(json_extract(e.envelope, '$.records')) ELSE 0 END) AS records
+  FROM latest l LEFT JOIN env e ON l.feed = e.feed AND l.object_key = e.object_key
+  GROUP BY l.feed, l.object_key
+),
+timed AS (
+  SELECT l.*, strptime(regexp_extract(l.object_key, '([0-9]{8}_[0-9]{6})\\.json$', 1), '%Y%m%d_%H%M%S') AS run_time
+  FROM latest l
+),
+manifest AS (
+  SELECT t.feed, t.object_key, t.network_id, t.target, t.run_time,
+         make_timestamp(t.year, t.month, t.day, t.hour, 0, 0) AS partition_hour,
+         timezone('UTC', t.landed_at) AS landed_at,
+         CAST(floor(epoch_us(timezone('UTC', t.landed_at) - t.run_time) / 1000000) AS BIGINT) AS delay_seconds,
+         CAST(p.envelopes AS INTEGER) AS envelopes,
+         CASE WHEN t.feed <> 'forecast' AND p.envelopes > 0 THEN CAST(p.records AS BIGINT) END AS record_count
+  FROM timed t JOIN per_key p ON t.feed = p.feed AND t.object_key = p.object_key
+)
+"""
+
+BRONZE_MANIFEST_SQL = _MANIFEST + """
+SELECT * FROM manifest
+"""
+
+LANDING_LATENCY_SQL = _MANIFEST + """
+SELECT feed, CAST(run_time AS DATE) AS day, count(*) AS objects, min(delay_seconds) AS min_delay_seconds,
+       max(delay_seconds) AS max_delay_seconds, avg(delay_seconds) AS mean_delay_seconds,
+       count(*) FILTER (WHERE delay_seconds > 3600) AS late_objects
+FROM manifest GROUP BY feed, CAST(run_time AS DATE)
+"""
+
+FEED_COVERAGE_DAILY_SQL = _LATEST_ENVELOPES + """,
+broken AS (
+  SELECT l.feed, l.object_key FROM latest l
+  WHERE NOT EXISTS (SELECT 1 FROM env e WHERE e.feed = l.feed AND e.object_key = l.object_key)
+)
+SELECT o.feed, o.network_id, make_date(o.year, o.month, o.day) AS day, count(DISTINCT o.hour) AS hours_present,
+       count(DISTINCT o.object_key) AS objects,
+       count(DISTINCT CASE WHEN b.object_key IS NOT NULL THEN o.object_key END) AS broken_objects
+FROM o LEFT JOIN broken b ON o.feed = b.feed AND o.object_key = b.object_key
+GROUP BY o.feed, o.network_id, make_date(o.year, o.month, o.day)
+"""
+
+RECORD_COUNT_AUDIT_SQL = _LATEST_ENVELOPES + """,
+t AS (
+  SELECT feed, object_key, CAST(envelope_no AS INTEGER) AS envelope_no,
+         CASE WHEN json_type(json_extract(envelope, '$.record_count')) IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(envelope, '$.record_count') AS BIGINT) END AS record_count,
+         CASE WHEN json_type(json_extract(envelope, '$.records')) = 'ARRAY'
+              THEN CAST(json_array_length(json_extract(envelope, '$.records')) AS BIGINT) END AS records_found
+  FROM env WHERE feed IN ('line_status', 'disruptions')
+)
+SELECT * FROM t WHERE records_found IS NOT NULL AND (record_count IS NULL OR record_count <> records_found)
+"""
+
+SCHEMA_DRIFT_REPORT_SQL = _LATEST_ENVELOPES + """,
+k AS (
+  SELECT feed, make_date(year, month, day) AS day, list_distinct(json_keys(envelope)) AS keys,
+         CASE WHEN feed = 'forecast' THEN ['ingested_at', 'source', 'records']
+              ELSE ['ingested_at', 'source', 'data_type', 'record_count', 'records'] END AS expected
+  FROM env
+),
+changes AS (
+  SELECT feed, day, unnest(list_filter(keys, lambda x: NOT list_contains(expected, x))) AS field, 'added' AS change FROM k
+  UNION ALL
+  SELECT feed, day, unnest(list_filter(expected, lambda x: NOT list_contains(keys, x))), 'missing' FROM k
+)
+SELECT feed, day, field, change, count(*) AS envelopes FROM changes GROUP BY feed, day, field, change
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from railcast.functions.text import normalize_reason
 from railcast.functions.timeparse import parse_instant
+from railcast.plans.sql_fragments import all_objects_cte, envelopes_cte, latest_per_key_cte
 from railcast.schemas import DISRUPTION_ENVELOPE_DDL
 from railcast.sources import objects as obj
 
@@ -69,3 +70,32 @@ def disruption_active_intervals(records: DataFrame) -> DataFrame:
         .select("network_id", "normalized", F.col("_m.c").alias("category"))
     )
     return base.join(per_category, ["network_id", "normalized"], "left")
+
+
+# DuckDB statement of the flattened notices (latest landing per key over the whole table).
+DISRUPTION_RECORDS_SQL = (
+    "WITH "
+    + all_objects_cte()
+    + ", d AS (SELECT o.*, t.mode FROM o JOIN (SELECT DISTINCT object_key, landed_at, body, mode, network_id, year, month, day, hour FROM disruption_objects) t"
+    + " USING (object_key, landed_at, body, network_id, year, month, day, hour) WHERE o.feed = 'disruptions'),"
+    + latest_per_key_cte("d", "latest")
+    + ","
+    + envelopes_cte("latest", "env", "object_key, network_id, mode")
+    + """,
+notices AS (
+  SELECT object_key, network_id, mode, json_extract_string(envelope, '$.ingested_at') AS ia,
+         unnest(json_extract(envelope, '$.records[*]')) AS n
+  FROM env
+)
+SELECT object_key, network_id, mode, timezone('UTC', TRY_CAST(ia AS TIMESTAMPTZ)) AS ingested_at,
+       json_extract_string(n, '$.category') AS category, json_extract_string(n, '$.type') AS type,
+       json_extract_string(n, '$.description') AS description,
+       json_extract_string(n, '$.additionalInfo') AS additional_info,
+       json_extract_string(n, '$.closureText') AS closure_text,
+       timezone('UTC', TRY_CAST(json_extract_string(n, '$.created') AS TIMESTAMPTZ)) AS created,
+       timezone('UTC', TRY_CAST(json_extract_string(n, '$.lastUpdate') AS TIMESTAMPTZ)) AS last_update,
+       CASE WHEN strpos(json_extract_string(n, '$.description'), ':') > 0
+            THEN regexp_replace(split_part(json_extract_string(n, '$.description'), ':', 1), '^\\s+|\\s+$', '', 'g') END AS line_name
+FROM notices
+"""
+)

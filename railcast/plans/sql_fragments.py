@@ -19,6 +19,29 @@ def latest_landing_cte(table: str, name: str, extra: str = "") -> str:
 )"""
 
 
+def all_objects_cte(name: str = "o") -> str:
+    """``name``: the three object tables as one, with ``feed`` and ``target``."""
+    cols = "object_key, network_id, year, month, day, hour, landed_at, body"
+    return f"""
+{name} AS (
+  SELECT 'line_status' AS feed, {cols}, mode AS target FROM status_objects
+  UNION ALL SELECT 'disruptions', {cols}, mode FROM disruption_objects
+  UNION ALL SELECT 'forecast', {cols}, CAST(point_id AS VARCHAR) FROM forecast_objects
+)"""
+
+
+def latest_per_key_cte(source: str, name: str) -> str:
+    """``name``: one row per feed and object_key of ``source``, its latest landing (whole table)."""
+    return f"""
+{name} AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY feed, object_key
+      ORDER BY landed_at DESC, body DESC, network_id DESC, year DESC, month DESC, day DESC, hour DESC, target DESC) AS rn
+    FROM {source}) WHERE rn = 1
+)"""
+
+
 def envelopes_cte(source: str, name: str, cols: str) -> str:
     """``name``: one row per envelope (``envelope``) of each body in ``source``."""
     one = "(json_valid(body) AND coalesce(json_type(TRY_CAST(body AS JSON)) = 'OBJECT', false))"
