@@ -105,10 +105,12 @@ def silver_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_landing(spark, base_dir):
+    """Per feed and key, the landing a reader must use, how often the key landed and how many different bodies it had."""
     return br.latest_landing(feeds(spark, base_dir))
 
 
 def bronze_manifest(spark, base_dir):
+    """Every landed object once, with feed, target, run time, partition hour, lateness, envelope and record counts."""
     return br.bronze_manifest(feeds(spark, base_dir))
 
 
@@ -121,46 +123,57 @@ def bronze_quarantine(spark, base_dir):
 
 
 def duplicate_landings(spark, base_dir):
+    """Keys landed more than once, separating exact repeats from re-fetched payloads."""
     return br.duplicate_landings(feeds(spark, base_dir))
 
 
 def late_landings(spark, base_dir):
+    """Every landing that arrived more than an hour after its run; incremental jobs must still take these in."""
     return br.late_landings(feeds(spark, base_dir))
 
 
 def landing_latency(spark, base_dir):
+    """Per feed and run day: objects, landing delay range and mean, and how many landed late."""
     return br.landing_latency(br.bronze_manifest(feeds(spark, base_dir)))
 
 
 def approx_latency_quantiles(spark, base_dir):
+    """Approximate median, 90th and 99th percentile of landing delay per feed."""
     return br.approx_latency_quantiles(br.bronze_manifest(feeds(spark, base_dir)))
 
 
 def feed_coverage_daily(spark, base_dir):
+    """Per feed, network and day: hours and objects that landed and objects that cannot be read."""
     return br.feed_coverage_daily(feeds(spark, base_dir))
 
 
 def feed_volume_anomalies(spark, base_dir):
+    """Days on which a network's feed landed unusually few or many objects (|z| above 3)."""
     return br.feed_volume_anomalies(br.feed_coverage_daily(feeds(spark, base_dir)))
 
 
 def record_count_audit(spark, base_dir):
+    """Transit envelopes whose stated record_count is missing, not an integer, or wrong."""
     return br.record_count_audit(feeds(spark, base_dir))
 
 
 def schema_drift_report(spark, base_dir):
+    """Envelope fields added or missing against the expected envelope, per feed and day."""
     return br.schema_drift_report(feeds(spark, base_dir))
 
 
 def bad_value_report(spark, base_dir):
+    """Counts of bad or suspicious values inside parsed envelopes, per feed and kind of problem."""
     return br.bad_value_report(feeds(spark, base_dir))
 
 
 def feed_readiness(spark, base_dir):
+    """For every network and UTC run hour, whether all three feeds landed and which are missing."""
     return br.feed_readiness(feeds(spark, base_dir), points(spark, base_dir))
 
 
 def forecast_point_coverage(spark, base_dir):
+    """Per forecast point and day: objects landed, distinct requesters and objects giving no Silver row."""
     forecast = obj.read_objects(spark, base_dir, "forecast")
     usable = silver.weather_rows(forecast, silver.resolve_as_of("9999-12-31T00:00:00"), keep=("object_key",))
     return br.forecast_point_coverage(forecast, usable.select("object_key").distinct())
@@ -170,26 +183,32 @@ def forecast_point_coverage(spark, base_dir):
 
 
 def disruption_rate_by_line_day(spark, base_dir):
+    """Daily share of each line's snapshots that showed any disruption."""
     return sm.disruption_rate_by_line_day(status_rows(spark, base_dir))
 
 
 def top_disrupted_lines(spark, base_dir):
+    """The five lines of each network with the most disrupted snapshots."""
     return sm.top_disrupted_lines(status_rows(spark, base_dir), k=5)
 
 
 def severity_histogram(spark, base_dir):
+    """How often each severity code is reported per mode, and by how many lines."""
     return sm.severity_histogram(status_rows(spark, base_dir))
 
 
 def status_severity_pivot(spark, base_dir):
+    """Per line and day, status rows counted in fixed severity buckets laid out as columns."""
     return sm.status_severity_pivot(status_rows(spark, base_dir))
 
 
 def network_status_rollup(spark, base_dir):
+    """Status and disruption row counts per network and mode, per network and overall."""
     return sm.network_status_rollup(status_rows(spark, base_dir))
 
 
 def mode_hourly_disruption_counts(spark, base_dir):
+    """Per mode and UTC hour, lines reporting and lines disrupted."""
     return sm.mode_hourly_disruption_counts(status_rows(spark, base_dir))
 
 
@@ -199,55 +218,68 @@ def line_status_current(spark, base_dir):
 
 
 def status_change_events(spark, base_dir):
+    """Every moment a line's headline severity changed between consecutive snapshots."""
     return sm.status_change_events(status_rows(spark, base_dir))
 
 
 def line_status_intervals(spark, base_dir):
+    """Runs of identical consecutive snapshots per line, as intervals with first and last time seen."""
     return sm.line_status_intervals(status_rows(spark, base_dir))
 
 
 def disruption_episodes(spark, base_dir):
+    """Runs of a line's consecutive disrupted snapshots, with start, end, length and worst severity."""
     return sm.disruption_episodes(status_rows(spark, base_dir))
 
 
 def longest_disruptions(spark, base_dir):
+    """The twenty longest disruption episodes across all lines."""
     return sm.longest_disruptions(sm.disruption_episodes(status_rows(spark, base_dir)), k=20)
 
 
 def line_availability_daily(spark, base_dir):
+    """Share of each line's in-service snapshots per day that showed good service on every status."""
     return sm.line_availability_daily(status_rows(spark, base_dir))
 
 
 def line_reliability_rank(spark, base_dir):
+    """Lines of each network ranked by their overall share of good-service snapshots."""
     rows = status_rows(spark, base_dir)
     return sm.line_reliability_rank(rows, sm.line_availability_daily(rows))
 
 
 def line_name_history(spark, base_dir):
+    """Dated history of the names each line was reported under, one version per unbroken run."""
     return sm.line_name_history(status_rows(spark, base_dir))
 
 
 def line_hourly_grid(spark, base_dir):
+    """A complete line-by-hour grid carrying each line's latest snapshot forward."""
     return sm.line_hourly_grid(status_rows(spark, base_dir))
 
 
 def reason_normalize(spark, base_dir):
+    """Distinct disruption reasons after white-space and Unicode clean-up, with counts and times seen."""
     return sm.reason_normalize(status_rows(spark, base_dir))
 
 
 def reason_terms(spark, base_dir):
+    """Word counts over disruption reasons (Unicode-folded), by rows holding each term and occurrences."""
     return sm.reason_terms(status_rows(spark, base_dir))
 
 
 def line_catalog_reconcile(spark, base_dir):
+    """Lines reported but missing from the catalog, and catalogued lines that never report."""
     return sm.line_catalog_reconcile(status_rows(spark, base_dir), lines(spark, base_dir))
 
 
 def line_point_audit(spark, base_dir):
+    """Catalogued lines whose forecast point is missing, unknown or owned by another network."""
     return sm.line_point_audit(lines(spark, base_dir), points(spark, base_dir))
 
 
 def approx_distinct_lines_daily(spark, base_dir):
+    """Approximate number of distinct lines reporting each day (HyperLogLog++)."""
     return sm.approx_distinct_lines_daily(status_rows(spark, base_dir))
 
 
@@ -263,30 +295,37 @@ def network_daily_mart(spark, base_dir):
 
 
 def weather_code_mix(spark, base_dir):
+    """Mix of weather categories per point from the newest forecast of each hour."""
     return wm.weather_code_mix(latest_weather(spark, base_dir), codes(spark, base_dir))
 
 
 def weather_daily_summary(spark, base_dir):
+    """Daily weather per point from the newest forecast of every hour."""
     return wm.weather_daily_summary(latest_weather(spark, base_dir))
 
 
 def rolling_precip_24h(spark, base_dir):
+    """Rain over the 24 hours ending at each hour, per point."""
     return wm.rolling_precip_24h(latest_weather(spark, base_dir))
 
 
 def heavy_rain_spells(spark, base_dir):
+    """Each point's spells of consecutive heavy-rain hours, with length and rain total."""
     return wm.heavy_rain_spells(latest_weather(spark, base_dir))
 
 
 def forecast_revisions(spark, base_dir):
+    """How the forecast for each point and hour changed across the snapshots that predicted it."""
     return wm.forecast_revisions(weather_rows(spark, base_dir))
 
 
 def approx_precip_quantiles(spark, base_dir):
+    """Approximate median, 90th and 99th percentile of hourly precipitation per point."""
     return wm.approx_precip_quantiles(latest_weather(spark, base_dir))
 
 
 def forecast_error_by_lead(spark, base_dir):
+    """Forecast error against the newest forecast of the same hour, by hours of lead."""
     as_of = silver.resolve_as_of(None)
     return wm.forecast_error_by_lead(weather_utc_rows(spark, base_dir, as_of), latest_weather(spark, base_dir, as_of))
 
@@ -295,28 +334,34 @@ def forecast_error_by_lead(spark, base_dir):
 
 
 def status_with_weather(spark, base_dir):
+    """Every Silver status row with the newest forecast of its line's point for the same UTC hour."""
     return sw.status_with_weather(
         status_rows(spark, base_dir), latest_weather(spark, base_dir), lines(spark, base_dir), points(spark, base_dir)
     )
 
 
 def disruption_rate_by_weather(spark, base_dir):
+    """Disruption rate of line snapshots by weather category and heavy rain."""
     return sw.disruption_rate_by_weather(status_with_weather(spark, base_dir), codes(spark, base_dir))
 
 
 def rain_disruption_lift(spark, base_dir):
+    """Per network, how much more often lines are disrupted in heavy-rain hours than in others."""
     return sw.rain_disruption_lift(status_with_weather(spark, base_dir))
 
 
 def status_weather_correlation(spark, base_dir):
+    """Per network, the correlation between rainfall at a line's point and its disruption."""
     return sw.status_weather_correlation(status_with_weather(spark, base_dir))
 
 
 def peak_hour_disruption_rate(spark, base_dir):
+    """Disruption rates inside and outside local peak hours, per network and mode."""
     return sw.peak_hour_disruption_rate(status_rows(spark, base_dir), lines(spark, base_dir), points(spark, base_dir))
 
 
 def status_weather_asof(spark, base_dir):
+    """Each status row with the forecast for its hour known at that moment, and how old it was."""
     return sw.status_weather_asof(status_rows(spark, base_dir), weather_utc_rows(spark, base_dir), lines(spark, base_dir))
 
 
@@ -324,10 +369,12 @@ def status_weather_asof(spark, base_dir):
 
 
 def disruption_records(spark, base_dir):
+    """The landed disruption notices flattened to one row per notice per snapshot."""
     return notices.disruption_records(obj.read_objects(spark, base_dir, "disruptions"))
 
 
 def disruption_active_intervals(spark, base_dir):
+    """How long each distinct disruption notice stayed published, per network."""
     return notices.disruption_active_intervals(disruption_records(spark, base_dir))
 
 
