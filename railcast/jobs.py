@@ -22,6 +22,7 @@ from railcast.sources.parquet_store import read_partitioned, write_date_partitio
 
 
 def feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three landed-object tables as one, with feed and target columns."""
     return obj.all_feeds(spark, base_dir)
 
 
@@ -36,23 +37,28 @@ def weather_rows(spark: SparkSession, base_dir: str, as_of=None, **kwargs) -> Da
 
 
 def weather_utc_rows(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Silver weather rows of every date with the true UTC instant of each forecast hour."""
     points = obj.read_table(spark, base_dir, "forecast_points")
     return weather_rows(spark, base_dir, as_of, points=points)
 
 
 def latest_weather(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """The newest forecast per point and hour."""
     return wm.forecast_latest_per_hour(weather_rows(spark, base_dir, as_of))
 
 
 def lines(spark, base_dir):
+    """The line catalog."""
     return obj.read_table(spark, base_dir, "transit_lines")
 
 
 def points(spark, base_dir):
+    """The forecast points."""
     return obj.read_table(spark, base_dir, "forecast_points")
 
 
 def codes(spark, base_dir):
+    """The WMO weather codes."""
     return obj.read_table(spark, base_dir, "weather_codes")
 
 
@@ -68,16 +74,19 @@ def silver_line_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def silver_weather_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the daily weather job for every date present (one partition per date, as_of = now) and return the written Silver table."""
     out = new_run_dir(spark, "silver-weather-hourly")
     write_date_partitions(weather_rows(spark, base_dir), out)
     return silver.read_silver_weather(spark, out)
 
 
 def weather_hourly_humidity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver weather rows that also carry the relative humidity the feed fetches."""
     return weather_rows(spark, base_dir, with_humidity=True)
 
 
 def weather_hourly_utc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver weather rows with the forecast hour as a true UTC instant (each point's own zone), written partitioned by date."""
     rows = weather_utc_rows(spark, base_dir)
     out = new_run_dir(spark, "weather-hourly-utc")
     write_date_partitions(rows, out)
@@ -86,6 +95,7 @@ def weather_hourly_utc(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forecast_latest_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One weather row per point and hour from the newest forecast, the base for joins."""
     return latest_weather(spark, base_dir)
 
 
