@@ -114,7 +114,9 @@ HOURLY_SQL_FIELDS = (
 
 
 def weather_silver_ctes(as_of_sql: str = "timezone('UTC', now())") -> str:
-    """CTEs ending in ``silver_weather``: Silver weather rows of every date, cut at ``as_of_sql``."""
+    """CTEs ending in ``silver_weather`` (Silver weather rows of every date, cut at ``as_of_sql``
+    on the wall clock), with ``weather_all`` (uncut, plus ``relative_humidity_pct``) and
+    ``weather_utc`` (plus ``observation_utc`` in the point's zone, cut on that instant)."""
     arrays = ",\n         ".join(
         f"from_json(json_extract(envelope, '$.records.hourly.{src}'), '[\"{t}\"]') AS a_{dst}"
         for src, dst, t in HOURLY_SQL_FIELDS
@@ -122,6 +124,10 @@ def weather_silver_ctes(as_of_sql: str = "timezone('UTC', now())") -> str:
     present = " AND ".join(f"a_{dst} IS NOT NULL" for _, dst, _ in HOURLY_SQL_FIELDS)
     longest = ", ".join(f"len(a_{dst})" for _, dst, _ in HOURLY_SQL_FIELDS)
     picks = ",\n         ".join(f"a_{dst}[pos + 1] AS {dst}" for _, dst, _ in HOURLY_SQL_FIELDS)
+    features = """CAST(hour(observation_time) AS INTEGER) AS hour_of_day,
+         CAST(dayofweek(observation_time) + 1 AS INTEGER) AS day_of_week,
+         coalesce(hour(observation_time) BETWEEN 7 AND 9 OR hour(observation_time) BETWEEN 17 AND 19, false) AS is_peak_hour,
+         coalesce(precipitation_mm > 5, false) AS is_heavy_rain"""
     return (
         "WITH "
         + latest_landing_cte("forecast_objects", "latest_fc", ", point_id")
@@ -131,17 +137,19 @@ def weather_silver_ctes(as_of_sql: str = "timezone('UTC', now())") -> str:
 fc_arrays AS (
   SELECT point_id, year, month, day, json_extract_string(envelope, '$.ingested_at') AS ingested_text,
          from_json(json_extract(envelope, '$.records.hourly.time'), '["VARCHAR"]') AS a_time,
-         {arrays}
+         {arrays},
+         from_json(json_extract(envelope, '$.records.hourly.relative_humidity_2m'), '["BIGINT"]') AS a_humidity
   FROM fc_env
 ),
 fc_positions AS (
   SELECT *, unnest(range(greatest(len(a_time), {longest}))) AS pos
   FROM fc_arrays WHERE a_time IS NOT NULL AND {present}
 ),
-fc_rows AS (
+weather_all AS (
   SELECT point_id,
          try_strptime(a_time[pos + 1], '%Y-%m-%dT%H:%M') AS observation_time,
          {picks},
+         a_humidity[pos + 1] AS relative_humidity_pct,
          timezone('UTC', TRY_CAST(ingested_text AS TIMESTAMPTZ)) AS ingested_at,
          printf('%04d-%02d-%02d', year, month, day) AS partition_date
   FROM fc_positions
@@ -149,11 +157,17 @@ fc_rows AS (
 silver_weather AS (
   SELECT point_id, observation_time, temperature_c, precipitation_mm, wind_speed_kmh, visibility_m,
          weather_code, cloud_cover_pct, ingested_at,
-         CAST(hour(observation_time) AS INTEGER) AS hour_of_day,
-         CAST(dayofweek(observation_time) + 1 AS INTEGER) AS day_of_week,
-         coalesce(hour(observation_time) BETWEEN 7 AND 9 OR hour(observation_time) BETWEEN 17 AND 19, false) AS is_peak_hour,
-         coalesce(precipitation_mm > 5, false) AS is_heavy_rain,
+         {features},
+         partition_date
+  FROM weather_all WHERE observation_time <= {as_of_sql}
+),
+weather_utc AS (
+  SELECT w.point_id, observation_time,
+         timezone('UTC', timezone(p.timezone, observation_time)) AS observation_utc,
+         temperature_c, precipitation_mm, wind_speed_kmh, visibility_m, weather_code, cloud_cover_pct, ingested_at,
+         {features},
          partition_date
-  FROM fc_rows WHERE observation_time <= {as_of_sql}
+  FROM weather_all w JOIN forecast_points p ON w.point_id = p.point_id
+  WHERE timezone('UTC', timezone(p.timezone, observation_time)) <= {as_of_sql}
 )"""
     )

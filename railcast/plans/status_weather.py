@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from railcast.functions.features import is_peak_hour
 from railcast.functions.timeparse import utc_to_wall_clock, wall_clock_to_utc
 from railcast.operators.asof import asof_lookup
+from railcast.plans.sql_fragments import status_silver_ctes, weather_silver_ctes
 
 WEATHER_COLUMNS = ("temperature_c", "precipitation_mm", "wind_speed_kmh", "weather_code", "is_heavy_rain")
 
@@ -146,3 +147,95 @@ def _candidates(weather_utc: DataFrame) -> DataFrame:
             F.col("_p.d").alias("precipitation_mm"), F.col("_p.e").alias("is_heavy_rain"),
         ).alias("fc"),
     )
+
+
+# DuckDB statements of the status-with-weather join and the rates built on it (as_of = now).
+def _status_with_weather_ctes() -> str:
+    status = status_silver_ctes()
+    weather = weather_silver_ctes()
+    # Both fragments start with WITH; join them into one CTE list.
+    return (
+        status
+        + ",\n"
+        + weather[len("WITH "):]
+        + """,
+s AS (SELECT *, severity < 10 AS is_disrupted FROM silver_status WHERE line_id IS NOT NULL AND severity IS NOT NULL),
+newest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY point_id, observation_time
+      ORDER BY ingested_at DESC, temperature_c DESC NULLS LAST, precipitation_mm DESC NULLS LAST,
+               wind_speed_kmh DESC NULLS LAST, visibility_m DESC NULLS LAST, weather_code DESC NULLS LAST,
+               cloud_cover_pct DESC NULLS LAST) AS rn
+    FROM silver_weather WHERE ingested_at IS NOT NULL) WHERE rn = 1
+),
+by_hour AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT n.point_id, timezone('UTC', timezone(p.timezone, n.observation_time)) AS hour,
+           n.temperature_c, n.precipitation_mm, n.wind_speed_kmh, n.weather_code, n.is_heavy_rain,
+           row_number() OVER (PARTITION BY n.point_id, timezone('UTC', timezone(p.timezone, n.observation_time))
+                              ORDER BY n.observation_time DESC) AS rn
+    FROM newest n JOIN forecast_points p ON n.point_id = p.point_id) WHERE rn = 1
+),
+sw AS (
+  SELECT s.network_id, s.line_id, s.mode_name, s.status_id, s.severity, s.is_disrupted, s.ingested_at,
+         s.partition_date, l.point_id, w.temperature_c, w.precipitation_mm, w.wind_speed_kmh, w.weather_code,
+         w.is_heavy_rain
+  FROM s LEFT JOIN transit_lines l ON s.line_id = l.line_id
+  LEFT JOIN by_hour w ON w.point_id = l.point_id AND w.hour = date_trunc('hour', s.ingested_at)
+)"""
+    )
+
+
+STATUS_WITH_WEATHER_SQL = _status_with_weather_ctes() + """
+SELECT * FROM sw
+"""
+
+DISRUPTION_RATE_BY_WEATHER_SQL = _status_with_weather_ctes() + """,
+snap AS (
+  SELECT line_id, ingested_at, bool_or(is_disrupted) AS disrupted, any_value(weather_code) AS weather_code,
+         any_value(is_heavy_rain) AS is_heavy_rain
+  FROM sw WHERE weather_code IS NOT NULL GROUP BY line_id, ingested_at
+)
+SELECT coalesce(c.category, 'unknown') AS category, is_heavy_rain, count(*) AS snapshots,
+       count(*) FILTER (WHERE disrupted) AS disrupted_snapshots, (count(*) FILTER (WHERE disrupted)) / count(*) AS disruption_rate
+FROM snap LEFT JOIN weather_codes c ON snap.weather_code = c.code
+GROUP BY coalesce(c.category, 'unknown'), is_heavy_rain
+"""
+
+RAIN_DISRUPTION_LIFT_SQL = _status_with_weather_ctes() + """,
+snap AS (
+  SELECT line_id, ingested_at, min(network_id) AS network_id, bool_or(is_disrupted) AS disrupted,
+         any_value(is_heavy_rain) AS heavy
+  FROM sw WHERE is_heavy_rain IS NOT NULL GROUP BY line_id, ingested_at
+),
+agg AS (
+  SELECT network_id, count(*) FILTER (WHERE heavy) AS heavy_snapshots,
+         count(*) FILTER (WHERE heavy AND disrupted) AS heavy_disrupted,
+         count(*) FILTER (WHERE NOT heavy) AS other_snapshots,
+         count(*) FILTER (WHERE NOT heavy AND disrupted) AS other_disrupted
+  FROM snap GROUP BY network_id
+),
+rates AS (
+  SELECT *, CASE WHEN heavy_snapshots > 0 THEN heavy_disrupted / heavy_snapshots END AS heavy_rate,
+            CASE WHEN other_snapshots > 0 THEN other_disrupted / other_snapshots END AS other_rate
+  FROM agg
+)
+SELECT *, CASE WHEN other_rate <> 0 THEN heavy_rate / other_rate END AS lift FROM rates
+"""
+
+PEAK_HOUR_DISRUPTION_RATE_SQL = status_silver_ctes() + """,
+s AS (SELECT *, severity < 10 AS is_disrupted FROM silver_status WHERE line_id IS NOT NULL AND severity IS NOT NULL),
+z AS (SELECT l.line_id, p.timezone FROM transit_lines l JOIN forecast_points p ON l.point_id = p.point_id),
+snap AS (
+  SELECT s.network_id, s.mode_name, s.line_id, s.ingested_at,
+         coalesce(hour(timezone(z.timezone, s.ingested_at::TIMESTAMPTZ)) BETWEEN 7 AND 9
+                  OR hour(timezone(z.timezone, s.ingested_at::TIMESTAMPTZ)) BETWEEN 17 AND 19, false) AS is_peak,
+         bool_or(s.is_disrupted) AS disrupted
+  FROM s JOIN z ON s.line_id = z.line_id WHERE s.ingested_at IS NOT NULL
+  GROUP BY ALL
+)
+SELECT network_id, mode_name, is_peak, count(*) AS snapshots, count(*) FILTER (WHERE disrupted) AS disrupted_snapshots,
+       (count(*) FILTER (WHERE disrupted)) / count(*) AS disruption_rate
+FROM snap GROUP BY network_id, mode_name, is_peak
+"""

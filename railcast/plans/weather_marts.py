@@ -217,3 +217,29 @@ SELECT point_id, observation_time, count(*) AS snapshots, min(ingested_at) AS fi
        max(temperature_c) - min(temperature_c) AS temperature_spread
 FROM ranked GROUP BY point_id, observation_time
 """
+
+WEATHER_HOURLY_HUMIDITY_SQL = weather_silver_ctes() + """
+SELECT point_id, observation_time, temperature_c, precipitation_mm, wind_speed_kmh, visibility_m, weather_code,
+       cloud_cover_pct, relative_humidity_pct, ingested_at,
+       CAST(hour(observation_time) AS INTEGER) AS hour_of_day,
+       CAST(dayofweek(observation_time) + 1 AS INTEGER) AS day_of_week,
+       coalesce(hour(observation_time) BETWEEN 7 AND 9 OR hour(observation_time) BETWEEN 17 AND 19, false) AS is_peak_hour,
+       coalesce(precipitation_mm > 5, false) AS is_heavy_rain, partition_date
+FROM weather_all WHERE observation_time <= timezone('UTC', now())
+"""
+
+WEATHER_HOURLY_UTC_SQL = weather_silver_ctes() + """
+SELECT * FROM weather_utc
+"""
+
+FORECAST_ERROR_BY_LEAD_SQL = _NEWEST + """,
+pairs AS (
+  SELECT CAST(floor((epoch(u.observation_utc) - epoch(date_trunc('hour', u.ingested_at))) / 3600) AS INTEGER) AS lead_hours,
+         abs(u.temperature_c - n.temperature_c) AS t_err, abs(u.precipitation_mm - n.precipitation_mm) AS p_err
+  FROM weather_utc u JOIN newest n ON u.point_id = n.point_id AND u.observation_time = n.observation_time
+  WHERE u.ingested_at IS NOT NULL
+)
+SELECT lead_hours, count(*) AS pairs, count(t_err) AS temperature_pairs, avg(t_err) AS mae_temperature_c,
+       count(p_err) AS precipitation_pairs, avg(p_err) AS mae_precipitation_mm
+FROM pairs GROUP BY lead_hours
+"""

@@ -48,6 +48,8 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
+        if value.is_integer() and abs(value) < 2**53:
+            return int(value)  # ids that pandas turned into floats because of nulls
         return float(f"{value:.9g}")
     if isinstance(value, (pd.Timestamp, dt.datetime)):
         ts = pd.Timestamp(value)
