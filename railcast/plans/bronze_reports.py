@@ -439,7 +439,7 @@ FROM o GROUP BY feed, object_key HAVING count(*) > 1
 LATE_LANDINGS_SQL = _ALL_OBJECTS + """,
 t AS (
   SELECT DISTINCT feed, object_key, timezone('UTC', landed_at) AS landed_at,
-         strptime(regexp_extract(object_key, '([0-9]{8}_[0-9]{6})\\.json$', 1), '%Y%m%d_%H%M%S') AS run_time
+         try_strptime(regexp_extract(object_key, '([0-9]{8}_[0-9]{6})\\.json$', 1), '%Y%m%d_%H%M%S') AS run_time
   FROM o
 )
 SELECT feed, object_key, landed_at, run_time,
@@ -465,7 +465,7 @@ per_key AS (
   GROUP BY l.feed, l.object_key
 ),
 timed AS (
-  SELECT l.*, strptime(regexp_extract(l.object_key, '([0-9]{8}_[0-9]{6})\\.json$', 1), '%Y%m%d_%H%M%S') AS run_time
+  SELECT l.*, try_strptime(regexp_extract(l.object_key, '([0-9]{8}_[0-9]{6})\\.json$', 1), '%Y%m%d_%H%M%S') AS run_time
   FROM latest l
 ),
 manifest AS (
@@ -528,3 +528,28 @@ changes AS (
 )
 SELECT feed, day, field, change, count(*) AS envelopes FROM changes GROUP BY feed, day, field, change
 """
+
+FEED_MONITOR_SQL = _LATEST_ENVELOPES + """,
+rows_ AS (
+  SELECT o.feed, o.object_key, o.landed_at, o.body,
+         time_bucket(INTERVAL 10 MINUTE, timezone('UTC', o.landed_at)) AS window_start,
+         epoch_us(timezone('UTC', o.landed_at))
+           - epoch_us(try_strptime(regexp_extract(o.object_key, '([0-9]{8}_[0-9]{6})\\.json$', 1), '%Y%m%d_%H%M%S')) AS delay_us
+  FROM o
+),
+bodies AS (
+  SELECT DISTINCT body FROM rows_
+),
+readable AS (
+  SELECT b.body,
+         (json_valid(b.body) AND coalesce(json_type(TRY_CAST(b.body AS JSON)) = 'OBJECT', false))
+         OR EXISTS (SELECT 1 FROM (SELECT unnest(string_split(b.body, chr(10))) AS line) x
+                    WHERE json_valid(x.line) AND coalesce(json_type(TRY_CAST(x.line AS JSON)) = 'OBJECT', false)) AS ok
+  FROM bodies b
+)
+SELECT r.feed, r.window_start, r.window_start + INTERVAL 10 MINUTE AS window_end, count(*) AS landings,
+       count(DISTINCT r.object_key) AS keys, count(*) FILTER (WHERE NOT d.ok) AS broken,
+       count(*) FILTER (WHERE r.delay_us > 3600000000) AS late
+FROM rows_ r JOIN readable d ON r.body = d.body
+GROUP BY r.feed, r.window_start
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from railcast.functions.features import GOOD_SERVICE, SERVICE_CLOSED
 from railcast.functions.text import normalize_reason, casefold_nfkc
 from railcast.operators.runs import number_runs
-from railcast.plans.sql_fragments import status_silver_ctes
+from railcast.plans.sql_fragments import status_silver_ctes, weather_silver_ctes
 
 
 def snapshots(status: DataFrame, keys=("line_id", "ingested_at")) -> DataFrame:
@@ -584,3 +584,103 @@ UNION ALL
 SELECT l.line_id, 'unreported', 0, l.network_id, NULL
 FROM transit_lines l WHERE l.line_id NOT IN (SELECT line_id FROM reported)
 """
+
+LINE_RELIABILITY_RANK_SQL = _SNAPSHOTS + """,
+daily AS (
+  SELECT line_id, CAST(ingested_at AS DATE) AS day, count(*) AS snapshots,
+         count(*) FILTER (WHERE all_closed) AS closed, count(*) FILTER (WHERE all_good) AS good
+  FROM snap GROUP BY line_id, CAST(ingested_at AS DATE)
+),
+per_line AS (
+  SELECT d.line_id, sum(snapshots - closed) AS service_snapshots, sum(good) AS good_snapshots
+  FROM daily d GROUP BY d.line_id
+),
+nets AS (SELECT line_id, min(network_id) AS network_id FROM s GROUP BY line_id),
+scored AS (
+  SELECT n.network_id, p.line_id, CAST(p.service_snapshots AS BIGINT) AS service_snapshots,
+         CAST(p.good_snapshots AS BIGINT) AS good_snapshots,
+         CASE WHEN p.service_snapshots > 0 THEN p.good_snapshots / p.service_snapshots END AS availability
+  FROM per_line p JOIN nets n ON p.line_id = n.line_id
+)
+SELECT *, CAST(dense_rank() OVER (PARTITION BY network_id ORDER BY availability DESC NULLS LAST) AS INTEGER) AS rank
+FROM scored
+"""
+
+LINE_HOURLY_GRID_SQL = _SNAPSHOTS + """,
+span AS (SELECT date_trunc('hour', min(ingested_at)) AS lo, date_trunc('hour', max(ingested_at)) AS hi FROM snap),
+grid AS (
+  SELECT l.line_id, unnest(generate_series(span.lo, span.hi, INTERVAL 1 HOUR)) AS hour
+  FROM (SELECT DISTINCT line_id FROM snap) l, span
+),
+joined AS (
+  SELECT g.line_id, g.hour, s.ingested_at AS snapshot_at, s.severity,
+         row_number() OVER (PARTITION BY g.line_id, g.hour ORDER BY s.ingested_at DESC) AS rn
+  FROM grid g LEFT JOIN snap s ON s.line_id = g.line_id AND s.ingested_at < g.hour + INTERVAL 1 HOUR
+)
+SELECT line_id, hour, snapshot_at, severity,
+       CAST(floor((epoch(hour) - epoch(date_trunc('hour', snapshot_at))) / 3600) AS INTEGER) AS stale_hours
+FROM joined WHERE rn = 1
+"""
+
+REASON_NORMALIZE_SQL = _SILVER + """,
+n AS (
+  SELECT *, trim(regexp_replace(nfc_normalize(reason), '\\s+', ' ', 'g')) AS normalized
+  FROM s WHERE reason IS NOT NULL
+)
+SELECT normalized, count(*) AS rows, count(DISTINCT line_id) AS lines, min(ingested_at) AS first_seen,
+       max(ingested_at) AS last_seen
+FROM n WHERE normalized <> '' AND lower(normalized) <> 'n/a' GROUP BY normalized
+"""
+
+NETWORK_DAILY_MART_SQL = status_silver_ctes() + ",\n" + weather_silver_ctes()[len("WITH "):] + """,
+s AS (SELECT *, severity < 10 AS is_disrupted FROM silver_status WHERE line_id IS NOT NULL AND severity IS NOT NULL),
+newest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY point_id, observation_time
+      ORDER BY ingested_at DESC, temperature_c DESC NULLS LAST, precipitation_mm DESC NULLS LAST,
+               wind_speed_kmh DESC NULLS LAST, visibility_m DESC NULLS LAST, weather_code DESC NULLS LAST,
+               cloud_cover_pct DESC NULLS LAST) AS rn
+    FROM silver_weather WHERE ingested_at IS NOT NULL) WHERE rn = 1
+),
+snap AS (
+  SELECT network_id, partition_date, line_id, ingested_at, bool_or(is_disrupted) AS disrupted
+  FROM s GROUP BY network_id, partition_date, line_id, ingested_at
+),
+base AS (
+  SELECT network_id, partition_date, count(DISTINCT line_id) AS lines,
+         count(*) AS snapshots, count(*) FILTER (WHERE disrupted) AS disrupted_snapshots
+  FROM snap GROUP BY network_id, partition_date
+),
+rows_ AS (
+  SELECT network_id, partition_date, count(*) AS status_rows, count(*) FILTER (WHERE is_disrupted) AS disrupted_rows
+  FROM s GROUP BY network_id, partition_date
+),
+rain AS (
+  SELECT p.network_id, strftime(n.observation_time, '%Y-%m-%d') AS partition_date, count(*) AS heavy_rain_hours
+  FROM newest n JOIN forecast_points p ON n.point_id = p.point_id
+  WHERE n.is_heavy_rain AND p.network_id IS NOT NULL GROUP BY ALL
+)
+SELECT b.network_id, b.partition_date, b.lines, r.status_rows, r.disrupted_rows, b.snapshots, b.disrupted_snapshots,
+       coalesce(rain.heavy_rain_hours, 0) AS heavy_rain_hours
+FROM base b JOIN rows_ r USING (network_id, partition_date)
+LEFT JOIN rain USING (network_id, partition_date)
+"""
+
+STATUS_WINDOW_COUNTS_SQL = _SILVER + """
+SELECT network_id, date_trunc('hour', ingested_at) AS window_start,
+       date_trunc('hour', ingested_at) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS status_rows, count(*) FILTER (WHERE is_disrupted) AS disrupted_rows
+FROM s WHERE ingested_at IS NOT NULL GROUP BY network_id, date_trunc('hour', ingested_at)
+"""
+
+DISRUPTION_ALERTS_SQL = _SNAPSHOTS + """,
+ordered AS (
+  SELECT line_id, ingested_at, disrupted, worst_severity,
+         lag(disrupted) OVER (PARTITION BY line_id ORDER BY ingested_at) AS prev
+  FROM snap
+)
+SELECT line_id, ingested_at AS alert_at, CASE WHEN disrupted THEN 'started' ELSE 'cleared' END AS alert,
+       CASE WHEN disrupted THEN worst_severity END AS severity
+FROM ordered WHERE (prev IS NULL AND disrupted) OR (prev IS NOT NULL AND prev <> disrupted)
+"""
