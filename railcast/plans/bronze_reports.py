@@ -553,3 +553,49 @@ SELECT r.feed, r.window_start, r.window_start + INTERVAL 10 MINUTE AS window_end
 FROM rows_ r JOIN readable d ON r.body = d.body
 GROUP BY r.feed, r.window_start
 """
+
+FEED_VOLUME_ANOMALIES_SQL = FEED_COVERAGE_DAILY_SQL.rstrip().replace(
+    "\nSELECT o.feed, o.network_id, make_date", "\n, coverage AS (SELECT o.feed, o.network_id, make_date", 1
+) + """
+),
+stats AS (
+  SELECT feed, network_id, day, objects, avg(objects) OVER w AS mean_objects, stddev_pop(objects) OVER w AS std_objects
+  FROM coverage WINDOW w AS (PARTITION BY feed, network_id)
+)
+SELECT *, CASE WHEN std_objects <> 0 THEN (objects - mean_objects) / std_objects END AS z,
+       coalesce(abs(CASE WHEN std_objects <> 0 THEN (objects - mean_objects) / std_objects END) > 3, false) AS is_anomaly
+FROM stats
+"""
+
+FEED_READINESS_SQL = "WITH " + all_objects_cte() + """,
+landed AS (SELECT feed, network_id, target, make_timestamp(year, month, day, hour, 0, 0) AS run_hour FROM o),
+span AS (SELECT min(run_hour) AS lo, max(run_hour) AS hi FROM landed),
+grid AS (
+  SELECT n.network_id, unnest(generate_series(span.lo, span.hi, INTERVAL 1 HOUR)) AS run_hour
+  FROM (SELECT DISTINCT network_id FROM landed) n, span
+),
+owners AS (SELECT CAST(point_id AS VARCHAR) AS target, network_id FROM forecast_points WHERE network_id IS NOT NULL),
+expected AS (
+  SELECT feed, network_id, count(DISTINCT target) AS expected FROM landed WHERE feed <> 'forecast' GROUP BY feed, network_id
+  UNION ALL
+  SELECT 'forecast', network_id, count(*) FROM owners GROUP BY network_id
+),
+present AS (
+  SELECT feed, network_id, run_hour, count(DISTINCT target) AS present FROM landed WHERE feed <> 'forecast'
+  GROUP BY feed, network_id, run_hour
+  UNION ALL
+  SELECT 'forecast', w.network_id, l.run_hour, count(DISTINCT l.target)
+  FROM (SELECT DISTINCT target, run_hour FROM landed WHERE feed = 'forecast') l JOIN owners w ON l.target = w.target
+  GROUP BY w.network_id, l.run_hour
+),
+missing AS (
+  SELECT g.network_id, g.run_hour, list_sort(list_distinct(list(e.feed))) AS feeds
+  FROM grid g JOIN expected e ON g.network_id = e.network_id
+  LEFT JOIN present p ON p.feed = e.feed AND p.network_id = g.network_id AND p.run_hour = g.run_hour
+  WHERE e.expected > coalesce(p.present, 0)
+  GROUP BY g.network_id, g.run_hour
+)
+SELECT g.network_id, g.run_hour, coalesce(len(m.feeds), 0) = 0 AS ready,
+       coalesce(m.feeds, CAST([] AS VARCHAR[])) AS missing
+FROM grid g LEFT JOIN missing m ON g.network_id = m.network_id AND g.run_hour = m.run_hour
+"""

@@ -99,3 +99,26 @@ SELECT object_key, network_id, mode, timezone('UTC', TRY_CAST(ia AS TIMESTAMPTZ)
 FROM notices
 """
 )
+
+DISRUPTION_ACTIVE_INTERVALS_SQL = DISRUPTION_RECORDS_SQL.rstrip().replace(
+    "\nSELECT object_key, network_id, mode, timezone('UTC', TRY_CAST(ia AS TIMESTAMPTZ)) AS ingested_at,",
+    "\n, records AS (SELECT object_key, network_id, mode, timezone('UTC', TRY_CAST(ia AS TIMESTAMPTZ)) AS ingested_at,",
+    1,
+) + """
+),
+r AS (
+  SELECT network_id, ingested_at, category,
+         trim(regexp_replace(nfc_normalize(description), '\\s+', ' ', 'g')) AS normalized
+  FROM records WHERE description IS NOT NULL AND ingested_at IS NOT NULL
+),
+cats AS (
+  SELECT network_id, normalized, category, count(*) AS n FROM r WHERE category IS NOT NULL GROUP BY ALL
+),
+top AS (
+  SELECT network_id, normalized, arg_min(category, (-n, category)) AS category FROM cats GROUP BY network_id, normalized
+)
+SELECT r.network_id, r.normalized, count(*) AS notices, count(DISTINCT r.ingested_at) AS snapshots,
+       min(r.ingested_at) AS first_seen, max(r.ingested_at) AS last_seen, any_value(t.category) AS category
+FROM r LEFT JOIN top t ON r.network_id = t.network_id AND r.normalized = t.normalized
+GROUP BY r.network_id, r.normalized
+"""

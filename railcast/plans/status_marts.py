@@ -684,3 +684,16 @@ SELECT line_id, ingested_at AS alert_at, CASE WHEN disrupted THEN 'started' ELSE
        CASE WHEN disrupted THEN worst_severity END AS severity
 FROM ordered WHERE (prev IS NULL AND disrupted) OR (prev IS NOT NULL AND prev <> disrupted)
 """
+
+LONGEST_DISRUPTIONS_SQL = DISRUPTION_EPISODES_SQL.rstrip().replace(
+    "\nSELECT line_id, min(ingested_at) AS started_at", "\n, episodes AS (SELECT line_id, min(ingested_at) AS started_at", 1
+) + """
+)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY snapshots DESC, started_at, line_id) AS INTEGER) AS rank, *
+  FROM episodes) WHERE rank <= 20
+"""
+
+SILVER_LINE_STATUS_COUNTS_SQL = _SILVER + """
+SELECT 'line_status' AS silver_table, partition_date, count(*) AS row_count FROM s GROUP BY partition_date
+"""

@@ -239,3 +239,14 @@ SELECT network_id, mode_name, is_peak, count(*) AS snapshots, count(*) FILTER (W
        (count(*) FILTER (WHERE disrupted)) / count(*) AS disruption_rate
 FROM snap GROUP BY network_id, mode_name, is_peak
 """
+
+STATUS_WEATHER_CORRELATION_SQL = _status_with_weather_ctes() + """,
+snap AS (
+  SELECT line_id, ingested_at, min(network_id) AS network_id, any_value(precipitation_mm) AS x,
+         CASE WHEN bool_or(is_disrupted) THEN 1.0 ELSE 0.0 END AS y
+  FROM sw WHERE precipitation_mm IS NOT NULL GROUP BY line_id, ingested_at
+)
+SELECT network_id, count(*) AS snapshots,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS correlation
+FROM snap GROUP BY network_id
+"""

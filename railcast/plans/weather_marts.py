@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railcast.operators.runs import number_consecutive
-from railcast.plans.sql_fragments import weather_silver_ctes
+from railcast.plans.sql_fragments import status_silver_ctes, weather_silver_ctes
 from railcast.schemas import SILVER_WEATHER_COLUMNS
 
 
@@ -243,3 +243,61 @@ SELECT lead_hours, count(*) AS pairs, count(t_err) AS temperature_pairs, avg(t_e
        count(p_err) AS precipitation_pairs, avg(p_err) AS mae_precipitation_mm
 FROM pairs GROUP BY lead_hours
 """
+
+REFRESH_COUNTS_SQL = status_silver_ctes() + ",\n" + weather_silver_ctes()[len("WITH "):] + """,
+status_dates AS (SELECT DISTINCT printf('%04d-%02d-%02d', year, month, day) AS partition_date FROM status_objects),
+weather_dates AS (SELECT DISTINCT printf('%04d-%02d-%02d', year, month, day) AS partition_date FROM forecast_objects),
+status_counts AS (
+  SELECT partition_date, count(*) AS n FROM silver_status WHERE line_id IS NOT NULL AND severity IS NOT NULL GROUP BY partition_date
+),
+weather_counts AS (SELECT partition_date, count(*) AS n FROM silver_weather GROUP BY partition_date)
+SELECT 'line_status' AS silver_table, d.partition_date, coalesce(c.n, 0) AS row_count
+FROM status_dates d LEFT JOIN status_counts c USING (partition_date)
+UNION ALL
+SELECT 'weather_hourly', d.partition_date, coalesce(c.n, 0)
+FROM weather_dates d LEFT JOIN weather_counts c USING (partition_date)
+"""
+
+SILVER_BACKFILL_SQL = REFRESH_COUNTS_SQL.rstrip().replace(
+    "\nSELECT 'line_status' AS silver_table, d.partition_date", "\n, counted AS (SELECT 'line_status' AS silver_table, d.partition_date", 1
+) + """
+),
+span AS (
+  SELECT min(partition_date)::DATE AS lo, max(partition_date)::DATE AS hi
+  FROM (SELECT partition_date FROM status_dates UNION ALL SELECT partition_date FROM weather_dates)
+),
+all_dates AS (SELECT strftime(unnest(generate_series(lo, hi, INTERVAL 1 DAY)), '%Y-%m-%d') AS partition_date FROM span),
+tables AS (SELECT unnest(['line_status', 'weather_hourly']) AS silver_table)
+SELECT t.silver_table, a.partition_date, coalesce(c.row_count, 0) AS row_count
+FROM tables t CROSS JOIN all_dates a LEFT JOIN counted c USING (silver_table, partition_date)
+"""
+
+def _point_coverage_sql() -> str:
+    ctes = weather_silver_ctes("TIMESTAMP '9999-12-31'")
+    # Carry object_key through the fragment, so rows can be traced to their object.
+    ctes = ctes.replace('envelopes_placeholder', '')
+    ctes = ctes.replace(
+        "SELECT point_id, year, month, day, json_extract_string(envelope, '$.ingested_at') AS ingested_text,",
+        "SELECT object_key, point_id, year, month, day, json_extract_string(envelope, '$.ingested_at') AS ingested_text,",
+    ).replace(
+        "weather_all AS (\n  SELECT point_id,", "weather_all AS (\n  SELECT object_key, point_id,"
+    ).replace(
+        "SELECT point_id, year, month, day, body, unnest(string_split", "SELECT object_key, point_id, year, month, day, body, unnest(string_split"
+    ).replace(
+        "SELECT point_id, year, month, day, body AS envelope, 1 AS envelope_no", "SELECT object_key, point_id, year, month, day, body AS envelope, 1 AS envelope_no"
+    ).replace(
+        "SELECT point_id, year, month, day, line AS envelope, line_no AS envelope_no", "SELECT object_key, point_id, year, month, day, line AS envelope, line_no AS envelope_no"
+    )
+    return ctes + """,
+usable AS (
+  SELECT DISTINCT object_key FROM weather_all WHERE observation_time <= TIMESTAMP '9999-12-31'
+)
+SELECT f.point_id, make_date(f.year, f.month, f.day) AS day, count(DISTINCT f.object_key) AS objects,
+       count(DISTINCT f.network_id) AS requesters,
+       count(DISTINCT CASE WHEN u.object_key IS NULL THEN f.object_key END) AS unusable_objects
+FROM forecast_objects f LEFT JOIN usable u ON f.object_key = u.object_key
+GROUP BY f.point_id, make_date(f.year, f.month, f.day)
+"""
+
+
+FORECAST_POINT_COVERAGE_SQL = _point_coverage_sql()

@@ -45,6 +45,8 @@ def forecast_object(spark, rows, point_id=7):
 def _norm(value):
     if value is None:
         return None
+    if isinstance(value, (list, tuple)) or (hasattr(value, "tolist") and getattr(value, "ndim", 0) > 0):
+        return tuple(_norm(v) for v in list(value))
     if isinstance(value, float):
         if math.isnan(value):
             return None
