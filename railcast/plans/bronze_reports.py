@@ -599,3 +599,104 @@ SELECT g.network_id, g.run_hour, coalesce(len(m.feeds), 0) = 0 AS ready,
        coalesce(m.feeds, CAST([] AS VARCHAR[])) AS missing
 FROM grid g LEFT JOIN missing m ON g.network_id = m.network_id AND g.run_hour = m.run_hour
 """
+
+_VALID_OBJ = "(json_valid({x}) AND coalesce(json_type(TRY_CAST({x} AS JSON)) = 'OBJECT', false))"
+
+BRONZE_QUARANTINE_SQL = "WITH " + all_objects_cte() + "," + latest_per_key_cte("o", "latest") + "," + envelopes_cte(
+    "latest", "env", "feed, object_key"
+) + f""",
+lines AS (
+  SELECT feed, object_key, unnest(string_split(body, chr(10))) AS line FROM latest
+  WHERE NOT {_VALID_OBJ.format(x="body")}
+),
+body_problems AS (
+  SELECT feed, object_key, 'broken_json' AS problem FROM lines
+  WHERE trim(line, ' ' || chr(9) || chr(10) || chr(13)) <> '' AND NOT {_VALID_OBJ.format(x="line")}
+  GROUP BY feed, object_key
+  UNION ALL
+  SELECT feed, object_key, 'multi_envelope' FROM lines WHERE {_VALID_OBJ.format(x="line")}
+  GROUP BY feed, object_key HAVING count(*) >= 2
+),
+env_problems AS (
+  SELECT DISTINCT feed, object_key, 'no_records' AS problem FROM env
+  WHERE json_extract(envelope, '$.records') IS NULL OR json_type(json_extract(envelope, '$.records')) = 'NULL'
+     OR (feed <> 'forecast' AND json_type(json_extract(envelope, '$.records')) <> 'ARRAY')
+  UNION ALL
+  SELECT DISTINCT feed, object_key, 'bad_ingested_at' FROM env
+  WHERE NOT coalesce(
+    regexp_matches(json_extract_string(envelope, '$.ingested_at'),
+                   '^\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?(Z|[+-]\\d{{2}}:?\\d{{2}})$')
+    AND TRY_CAST(json_extract_string(envelope, '$.ingested_at') AS TIMESTAMPTZ) IS NOT NULL, false)
+)
+SELECT l.feed, l.object_key, timezone('UTC', l.landed_at) AS landed_at, p.problem, l.body
+FROM (SELECT * FROM body_problems UNION ALL SELECT * FROM env_problems) p
+JOIN latest l ON l.feed = p.feed AND l.object_key = p.object_key
+"""
+
+BAD_VALUE_REPORT_SQL = (
+    "WITH "
+    + all_objects_cte()
+    + """,
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY feed, object_key, year, month, day ORDER BY landed_at DESC, body DESC) AS rn
+    FROM o WHERE feed IN ('line_status', 'forecast')) WHERE rn = 1
+),"""
+    + envelopes_cte("latest", "env", "feed, object_key")
+    + """,
+recs AS (SELECT unnest(json_extract(envelope, '$.records[*]')) AS r FROM env
+         WHERE feed = 'line_status' AND json_type(json_extract(envelope, '$.records')) = 'ARRAY'),
+rec_p AS (
+  SELECT json_extract_string(r, '$.id') AS id,
+         CASE WHEN json_type(json_extract(r, '$.lineStatuses')) = 'ARRAY' THEN json_array_length(json_extract(r, '$.lineStatuses')) ELSE 0 END AS n_st,
+         r FROM recs
+),
+record_problems AS (
+  SELECT 'line_id_null' AS problem FROM rec_p WHERE id IS NULL
+  UNION ALL SELECT 'line_id_blank' FROM rec_p WHERE regexp_matches(id, '^\\s*$')
+  UNION ALL SELECT 'line_id_untrimmed' FROM rec_p WHERE regexp_matches(id, '^\\s|\\s$')
+  UNION ALL SELECT 'line_id_not_lower' FROM rec_p WHERE id <> lower(id)
+  UNION ALL SELECT 'statuses_empty' FROM rec_p WHERE n_st = 0
+),
+entries AS (
+  SELECT json_extract(st, '$.statusSeverity') AS v FROM (
+    SELECT unnest(json_extract(r, '$.lineStatuses[*]')) AS st FROM rec_p WHERE json_type(json_extract(r, '$.lineStatuses')) = 'ARRAY')
+),
+typed AS (SELECT v, json_type(v) AS t, json_extract_string(v, '$') AS txt FROM entries),
+entry_problems AS (
+  SELECT 'severity_missing' AS problem FROM typed WHERE v IS NULL OR t = 'NULL'
+  UNION ALL SELECT 'severity_quoted' FROM typed WHERE t = 'VARCHAR' AND regexp_matches(txt, '^\\s*[+-]?[0-9]+\\s*$')
+  UNION ALL SELECT 'severity_not_integer' FROM typed
+    WHERE v IS NOT NULL AND t NOT IN ('NULL', 'BIGINT', 'UBIGINT') AND NOT (t = 'VARCHAR' AND regexp_matches(txt, '^\\s*[+-]?[0-9]+\\s*$'))
+  UNION ALL SELECT 'severity_out_of_range' FROM typed
+    WHERE t IN ('BIGINT', 'UBIGINT') AND NOT (TRY_CAST(txt AS HUGEINT) BETWEEN 0 AND 20)
+),
+fc AS (
+  SELECT envelope, [json_extract(envelope, '$.records.hourly.' || k) FOR k IN
+         ['time', 'temperature_2m', 'precipitation', 'wind_speed_10m', 'visibility', 'weather_code', 'cloud_cover']] AS arrs
+  FROM env WHERE feed = 'forecast'
+),
+fc_p AS (
+  SELECT envelope,
+         list_bool_or([a IS NULL OR json_type(a) <> 'ARRAY' FOR a IN arrs]) AS missing,
+         len(list_distinct([json_array_length(a) FOR a IN arrs IF a IS NOT NULL AND json_type(a) = 'ARRAY'])) > 1 AS mismatch
+  FROM fc
+),
+envelope_problems AS (
+  SELECT 'array_missing' AS problem FROM fc_p WHERE missing
+  UNION ALL SELECT 'length_mismatch' FROM fc_p WHERE mismatch
+),
+times AS (
+  SELECT unnest(from_json(json_extract(envelope, '$.records.hourly.time'), '["VARCHAR"]')) AS t FROM env
+  WHERE feed = 'forecast' AND json_type(json_extract(envelope, '$.records.hourly.time')) = 'ARRAY'
+),
+time_problems AS (
+  SELECT 'time_unparseable' AS problem FROM times
+  WHERE t IS NULL OR NOT regexp_matches(t, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}$') OR try_strptime(t, '%Y-%m-%dT%H:%M') IS NULL
+)
+SELECT 'line_status' AS feed, problem, count(*) AS occurrences
+FROM (SELECT * FROM record_problems UNION ALL SELECT * FROM entry_problems) GROUP BY problem
+UNION ALL
+SELECT 'forecast', problem, count(*) FROM (SELECT * FROM envelope_problems UNION ALL SELECT * FROM time_problems) GROUP BY problem
+"""
+)
