@@ -250,3 +250,22 @@ SELECT network_id, count(*) AS snapshots,
        CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS correlation
 FROM snap GROUP BY network_id
 """
+
+STATUS_WEATHER_ASOF_SQL = _status_with_weather_ctes() + """,
+cand AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT point_id, observation_utc AS hour, ingested_at AS f_at, temperature_c, precipitation_mm, is_heavy_rain,
+           row_number() OVER (PARTITION BY point_id, observation_utc, ingested_at
+                              ORDER BY temperature_c DESC NULLS LAST, precipitation_mm DESC NULLS LAST,
+                                       is_heavy_rain DESC NULLS LAST) AS rn
+    FROM weather_utc WHERE ingested_at IS NOT NULL) WHERE rn = 1
+),
+r AS (
+  SELECT s.line_id, s.ingested_at, s.status_id, s.is_disrupted, l.point_id, date_trunc('hour', s.ingested_at) AS hour
+  FROM s LEFT JOIN transit_lines l ON s.line_id = l.line_id WHERE s.ingested_at IS NOT NULL
+)
+SELECT r.line_id, r.ingested_at, r.status_id, r.is_disrupted, r.point_id, c.f_at AS forecast_ingested_at,
+       CAST(floor((epoch_us(r.ingested_at) - epoch_us(c.f_at)) / 60000000) AS BIGINT) AS lead_minutes,
+       c.precipitation_mm, c.temperature_c, c.is_heavy_rain
+FROM r ASOF LEFT JOIN cand c ON r.point_id = c.point_id AND r.hour = c.hour AND r.ingested_at >= c.f_at
+"""
