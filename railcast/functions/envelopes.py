@@ -21,6 +21,16 @@ def strip_ws(c: Column) -> Column:
     return F.trim(c, F.lit(JSON_WHITESPACE))
 
 
+def _wrapped(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def _single_object(text: Column, wrapped: Column) -> Column:
+    starts = F.ltrim(text, F.lit(JSON_WHITESPACE)).startswith("{")
+    single = wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.coalesce(starts & single, F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is exactly one JSON object, surrounded by white space at most.
 
@@ -28,18 +38,30 @@ def is_json_object(text: Column) -> Column:
     then parse (strictly, trailing text rejected) as an array with no second element, whose
     first element starts with a brace.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    starts = F.ltrim(text, F.lit(JSON_WHITESPACE)).startswith("{")
-    single = wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.coalesce(starts & single, F.lit(False))
+    return _single_object(text, _wrapped(text))
 
 
-def envelope_array(body: Column) -> Column:
-    """``array<struct<envelope_no int, envelope string>>`` of the envelopes in ``body``."""
-    whole = F.array(F.struct(F.lit(1).alias("envelope_no"), body.alias("envelope")))
+def envelope_array(body: Column, with_variant: bool = False) -> Column:
+    """``array<struct<envelope_no int, envelope string>>`` of the envelopes in ``body``.
+
+    With ``with_variant`` each element also carries ``v``, the envelope parsed as a variant by
+    the same strict parse that recognised it, so callers need not parse it again.
+    """
+
+    def item(no, text, wrapped):
+        fields = [no.alias("envelope_no"), text.alias("envelope")]
+        if with_variant:
+            fields.append(F.try_variant_get(wrapped, "$[0]", "variant").alias("v"))
+        return F.struct(*fields)
+
+    whole_parsed = _wrapped(body)
+    whole = F.array(item(F.lit(1), body, whole_parsed))
     numbered = F.transform(
         F.split(body, "\n"),
-        lambda line, i: F.struct((i + 1).cast("int").alias("envelope_no"), line.alias("envelope")),
+        lambda line, i: F.struct((i + 1).cast("int").alias("no"), line.alias("text"), _wrapped(line).alias("w")),
+    )
+    by_line = F.transform(
+        F.filter(numbered, lambda x: _single_object(x["text"], x["w"])),
+        lambda x: item(x["no"], x["text"], x["w"]),
     )
-    by_line = F.filter(numbered, lambda item: is_json_object(item["envelope"]))
-    return F.when(is_json_object(body), whole).otherwise(by_line)
+    return F.when(_single_object(body, whole_parsed), whole).otherwise(by_line)

@@ -186,7 +186,7 @@ def feed_volume_anomalies(coverage: DataFrame, z_limit: float = 3.0) -> DataFram
 
 def _parsed_envelopes(latest: DataFrame) -> DataFrame:
     """Envelopes of latest landings with their variant parse, for shape checks."""
-    return obj.explode_envelopes(latest).withColumn("v", F.try_parse_json("envelope"))
+    return obj.explode_envelopes(latest, with_variant=True)
 
 
 def bronze_quarantine(objects: DataFrame) -> DataFrame:

@@ -89,10 +89,11 @@ def latest_landings(objects: DataFrame, keys=("object_key",)) -> DataFrame:
     )
 
 
-def explode_envelopes(objects: DataFrame, keep_body: bool = False) -> DataFrame:
-    """One row per envelope (``envelope_no``, ``envelope``) of each object; bodies without one vanish."""
+def explode_envelopes(objects: DataFrame, keep_body: bool = False, with_variant: bool = False) -> DataFrame:
+    """One row per envelope (``envelope_no``, ``envelope``, and the parsed variant ``v`` when
+    asked) of each object; bodies without one vanish."""
     cols = [c for c in objects.columns if keep_body or c != "body"]
-    return objects.select(*cols, F.inline(envelope_array(F.col("body"))))
+    return objects.select(*cols, F.inline(envelope_array(F.col("body"), with_variant)))
 
 
 def envelope_count(body: Column) -> Column:
