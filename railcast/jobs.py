@@ -465,3 +465,10 @@ def weather_regime_clusters(spark, base_dir):
     from railcast.plans import models
 
     return models.weather_regimes(wm.weather_daily_summary(latest_weather(spark, base_dir)))
+
+
+def silver_rule_counts(spark, base_dir):
+    """What each Silver rule removed, per feed and date, next to the rows kept (as_of = now)."""
+    return silver.silver_rule_counts(
+        obj.read_objects(spark, base_dir, "line_status"), obj.read_objects(spark, base_dir, "forecast")
+    )

@@ -349,3 +349,52 @@ FROM silver_status WHERE line_id IS NOT NULL AND severity IS NOT NULL
 SILVER_WEATHER_HOURLY_SQL = weather_silver_ctes() + """
 SELECT * FROM silver_weather
 """
+
+
+def silver_rule_counts(status_objects: DataFrame, forecast_objects: DataFrame, as_of=None) -> DataFrame:
+    """What each Silver rule removed, per feed and partition date, next to the rows kept.
+
+    line_status: ``entries`` (status entries in envelopes), ``null_line_id``, ``null_severity``
+    (absent, null or not an integer) and ``kept``. forecast: ``envelopes`` and
+    ``envelopes_missing_array`` (no rows because one of the seven arrays is null or absent),
+    ``positions`` (aligned hours), ``unparseable_time``, ``after_as_of`` and ``kept``.
+    Every count is one grouped aggregate over the same parse the Silver jobs use.
+    """
+    cutoff = _as_of_literal(resolve_as_of(as_of))
+    latest = obj.latest_landings(status_objects.select(*obj.OBJECT_COLUMNS), keys=obj.DATED_KEY)
+    envelopes = obj.explode_envelopes(obj.with_partition_date(latest).drop("year", "month", "day", "hour"))
+    entries = status_entries(envelopes, keep=("partition_date",))
+    severity = integer_from_text(F.col("s.statusSeverity"), "int")
+    status = entries.groupBy("partition_date").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count_if(F.col("line_id").isNull()).alias("null_line_id"),
+        F.count_if(F.col("line_id").isNotNull() & severity.isNull()).alias("null_severity"),
+        F.count_if(F.col("line_id").isNotNull() & severity.isNotNull()).alias("kept"),
+    )
+    status_long = status.select(
+        F.lit("line_status").alias("feed"), "partition_date",
+        F.inline(F.array(*[F.struct(F.lit(c).alias("rule"), F.col(c).alias("rows")) for c in ("entries", "null_line_id", "null_severity", "kept")])),
+    )
+
+    f_env = forecast_envelopes(forecast_objects)
+    parsed = f_env.select("partition_date", F.from_json("envelope", FORECAST_ENVELOPE_DDL).alias("e"))
+    missing = F.exists(
+        F.array(*[F.col(f"e.records.hourly.{src}").isNull() for src, _ in HOURLY_FIELDS]), lambda x: x
+    )
+    per_envelope = parsed.groupBy("partition_date").agg(
+        F.count(F.lit(1)).alias("envelopes"), F.count_if(missing).alias("envelopes_missing_array")
+    )
+    hours = forecast_hours(f_env, keep=("partition_date",)).withColumn("t", parse_wall_clock(F.col("time")))
+    per_hour = hours.groupBy("partition_date").agg(
+        F.count(F.lit(1)).alias("positions"),
+        F.count_if(F.col("t").isNull()).alias("unparseable_time"),
+        F.count_if(F.col("t") > cutoff).alias("after_as_of"),
+        F.count_if(F.col("t") <= cutoff).alias("kept"),
+    )
+    weather = per_envelope.join(per_hour, "partition_date", "full_outer").na.fill(0)
+    rules = ("envelopes", "envelopes_missing_array", "positions", "unparseable_time", "after_as_of", "kept")
+    weather_long = weather.select(
+        F.lit("forecast").alias("feed"), "partition_date",
+        F.inline(F.array(*[F.struct(F.lit(c).alias("rule"), F.col(c).cast("bigint").alias("rows")) for c in rules])),
+    )
+    return status_long.unionByName(weather_long)

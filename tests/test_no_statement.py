@@ -83,3 +83,17 @@ def test_regimes_cover_every_point_day(spark, data_root):
     wet = regimes[regimes.regime == "wet"].total_precipitation_mm.mean()
     dry = regimes[regimes.regime == "dry"].total_precipitation_mm.mean()
     assert wet > dry
+
+
+def test_silver_rule_counts_add_up(spark, data_root):
+    base = f"{data_root}/odd"
+    counts = {(r.feed, r.partition_date, r.rule): r.rows for r in jobs.silver_rule_counts(spark, base).collect()}
+    status = {r.partition_date: r["count"] for r in jobs.status_rows(spark, base).groupBy("partition_date").count().collect()}
+    weather = {r.partition_date: r["count"] for r in jobs.weather_rows(spark, base).groupBy("partition_date").count().collect()}
+    for d, n in status.items():
+        assert counts[("line_status", d, "kept")] == n
+        assert counts[("line_status", d, "entries")] == n + counts[("line_status", d, "null_line_id")] + counts[("line_status", d, "null_severity")]
+    for d, n in weather.items():
+        assert counts[("forecast", d, "kept")] == n
+        total = counts[("forecast", d, "positions")]
+        assert total == n + counts[("forecast", d, "unparseable_time")] + counts[("forecast", d, "after_as_of")]
