@@ -398,3 +398,39 @@ def silver_rule_counts(status_objects: DataFrame, forecast_objects: DataFrame, a
         F.inline(F.array(*[F.struct(F.lit(c).alias("rule"), F.col(c).cast("bigint").alias("rows")) for c in rules])),
     )
     return status_long.unionByName(weather_long)
+
+
+SILVER_RULE_COUNTS_SQL = status_silver_ctes() + ",\n" + weather_silver_ctes()[len("WITH "):] + """,
+st AS (
+  SELECT partition_date, count(*) AS entries, count(*) FILTER (WHERE line_id IS NULL) AS null_line_id,
+         count(*) FILTER (WHERE line_id IS NOT NULL AND severity IS NULL) AS null_severity,
+         count(*) FILTER (WHERE line_id IS NOT NULL AND severity IS NOT NULL) AS kept
+  FROM silver_status GROUP BY partition_date
+),
+fe AS (
+  SELECT printf('%04d-%02d-%02d', year, month, day) AS partition_date, count(*) AS envelopes,
+         count(*) FILTER (WHERE a_time IS NULL OR a_temperature_c IS NULL OR a_precipitation_mm IS NULL
+                          OR a_wind_speed_kmh IS NULL OR a_visibility_m IS NULL OR a_weather_code IS NULL
+                          OR a_cloud_cover_pct IS NULL) AS envelopes_missing_array
+  FROM fc_arrays GROUP BY ALL
+),
+fh AS (
+  SELECT printf('%04d-%02d-%02d', year, month, day) AS partition_date, count(*) AS positions,
+         count(*) FILTER (WHERE try_strptime(a_time[pos + 1], '%Y-%m-%dT%H:%M') IS NULL) AS unparseable_time,
+         count(*) FILTER (WHERE try_strptime(a_time[pos + 1], '%Y-%m-%dT%H:%M') > timezone('UTC', now())) AS after_as_of,
+         count(*) FILTER (WHERE try_strptime(a_time[pos + 1], '%Y-%m-%dT%H:%M') <= timezone('UTC', now())) AS kept
+  FROM fc_positions GROUP BY ALL
+),
+fw AS (
+  SELECT coalesce(fe.partition_date, fh.partition_date) AS partition_date,
+         coalesce(envelopes, 0) AS envelopes, coalesce(envelopes_missing_array, 0) AS envelopes_missing_array,
+         coalesce(positions, 0) AS positions, coalesce(unparseable_time, 0) AS unparseable_time,
+         coalesce(after_as_of, 0) AS after_as_of, coalesce(kept, 0) AS kept
+  FROM fe FULL OUTER JOIN fh ON fe.partition_date = fh.partition_date
+)
+SELECT 'line_status' AS feed, partition_date, rule, rows
+FROM (UNPIVOT st ON entries, null_line_id, null_severity, kept INTO NAME rule VALUE rows)
+UNION ALL
+SELECT 'forecast', partition_date, rule, rows
+FROM (UNPIVOT fw ON envelopes, envelopes_missing_array, positions, unparseable_time, after_as_of, kept INTO NAME rule VALUE rows)
+"""
