@@ -229,8 +229,8 @@ s AS (SELECT *, severity < 10 AS is_disrupted FROM silver_status WHERE line_id I
 z AS (SELECT l.line_id, p.timezone FROM transit_lines l JOIN forecast_points p ON l.point_id = p.point_id),
 snap AS (
   SELECT s.network_id, s.mode_name, s.line_id, s.ingested_at,
-         coalesce(hour(timezone(z.timezone, s.ingested_at::TIMESTAMPTZ)) BETWEEN 7 AND 9
-                  OR hour(timezone(z.timezone, s.ingested_at::TIMESTAMPTZ)) BETWEEN 17 AND 19, false) AS is_peak,
+         coalesce(hour(timezone(z.timezone, timezone('UTC', s.ingested_at))) BETWEEN 7 AND 9
+                  OR hour(timezone(z.timezone, timezone('UTC', s.ingested_at))) BETWEEN 17 AND 19, false) AS is_peak,
          bool_or(s.is_disrupted) AS disrupted
   FROM s JOIN z ON s.line_id = z.line_id WHERE s.ingested_at IS NOT NULL
   GROUP BY ALL

@@ -74,7 +74,8 @@ def rows_of(pdf: pd.DataFrame, columns) -> list:
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A non-UTC session zone: the statements must not depend on it.
+    con.execute("SET TimeZone = 'America/New_York'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
     return con
