@@ -42,10 +42,6 @@ def partition_hour(year: Column, month: Column, day: Column, hour: Column) -> Co
     return F.try_make_timestamp(year, month, day, hour, F.lit(0), F.lit(0))
 
 
-def partition_day(year: Column, month: Column, day: Column) -> Column:
-    return F.try_make_date(year, month, day) if hasattr(F, "try_make_date") else F.make_date(year, month, day)
-
-
 def partition_date_string(year: Column, month: Column, day: Column) -> Column:
     """``yyyy-MM-dd`` text of the partition values, the Silver ``partition_date``."""
     return F.format_string("%04d-%02d-%02d", year, month, day)

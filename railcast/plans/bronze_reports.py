@@ -20,7 +20,6 @@ from railcast.functions.timeparse import (
 from railcast.plans.sql_fragments import all_objects_cte, envelopes_cte, latest_per_key_cte
 from railcast.sources import objects as obj
 
-FEED_ORDER = ("disruptions", "forecast", "line_status")
 # Top-level fields every envelope of a feed is expected to carry.
 EXPECTED_FIELDS = {
     "line_status": ("ingested_at", "source", "data_type", "record_count", "records"),

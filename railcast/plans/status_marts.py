@@ -693,7 +693,3 @@ SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY snapshots DESC, started_at, line_id) AS INTEGER) AS rank, *
   FROM episodes) WHERE rank <= 20
 """
-
-SILVER_LINE_STATUS_COUNTS_SQL = _SILVER + """
-SELECT 'line_status' AS silver_table, partition_date, count(*) AS row_count FROM s GROUP BY partition_date
-"""

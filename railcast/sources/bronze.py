@@ -18,9 +18,6 @@ from railcast.functions.timeparse import utc_iso_string
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MANIFEST_COLUMNS = ["feed", "object_key", "ingested_at", "record_count"]
-
-
 def object_key(feed: Column, network_code: Column, mode: Column, point_id: Column, run_time: Column) -> Column:
     """The Bronze key of a response, from its feed, target and UTC run time."""
     stamp = F.date_format(run_time, "yyyyMMdd_HHmmss")
@@ -109,4 +106,3 @@ def land_responses(responses: DataFrame, bronze_root: str, manifest_path: str) -
 def read_bronze_json(spark, bronze_root: str, feed_prefix: str, schema: str) -> DataFrame:
     """Read landed envelopes back with a fixed schema (JSON Lines, one envelope per line)."""
     return spark.read.schema(schema).json(f"{bronze_root.rstrip('/')}/{feed_prefix}")
-

@@ -21,7 +21,6 @@ FEED_TABLES = {
     "disruptions": "disruption_objects",
     "forecast": "forecast_objects",
 }
-TRANSIT_FEEDS = ("line_status", "disruptions")
 OBJECT_COLUMNS = ("object_key", "network_id", "year", "month", "day", "hour", "landed_at", "body")
 # A key within one partition date: the unit a daily job resolves to its latest landing.
 DATED_KEY = ("object_key", "year", "month", "day")
@@ -96,10 +95,6 @@ def explode_envelopes(objects: DataFrame, keep_body: bool = False, with_variant:
     return objects.select(*cols, F.inline(envelope_array(F.col("body"), with_variant)))
 
 
-def envelope_count(body: Column) -> Column:
-    return F.size(envelope_array(body))
-
-
 def all_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three object tables as one, with ``feed`` and ``target`` (mode, or point_id as text)."""
     frames = []

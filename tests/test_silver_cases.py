@@ -154,3 +154,14 @@ def test_on_date_reaches_the_scan(spark, scratch):
     spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     plan = obj.on_date(spark.read.parquet(table), "2024-06-15")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "EqualTo(day,15)" in plan
+
+
+def test_daily_weather_job(spark, scratch):
+    table = f"{scratch}/forecast_objects.parquet"
+    forecast_object(spark, [(RUN, LANDED, WEATHER_BODY)]).write.parquet(table)
+    out = f"{scratch}/weather"
+    assert silver.run_silver_weather_hourly(spark, table, "2024-06-15", out, as_of="2024-06-15T20:00:00") == 8
+    assert silver.run_silver_weather_hourly(spark, table, "2024-06-15", out, as_of="2024-06-15T06:30:00") == 1
+    assert silver.read_silver_weather(spark, out).count() == 1
+    with pytest.raises(ValueError):
+        silver.run_silver_weather_hourly(spark, table, "15-06-2024", out)

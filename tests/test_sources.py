@@ -60,3 +60,19 @@ def test_landing_round_trip(spark, scratch):
     failing = responses.withColumn("status", F.lit(503))
     with pytest.raises(Exception):
         land_responses(failing, f"{scratch}/bronze2", f"{scratch}/manifest2")
+
+
+def test_forecast_and_archive_request_rows(spark):
+    points = spark.createDataFrame(
+        [(3, 51.5, -0.1, "Europe/London")], "point_id bigint, latitude double, longitude double, timezone string"
+    )
+    forecast = http.forecast_requests(points).first()
+    assert forecast.params["hourly"].split(",") == list(http.HOURLY_VARIABLES)
+    assert forecast.params["timezone"] == "Europe/London" and forecast.timeout_s == 30
+    fetchable = http.archive_fetch_requests(http.archive_requests(points, "2024-03-01", "2024-03-03", 2))
+    rows = sorted(fetchable.collect(), key=lambda r: r.chunk_start)
+    assert [(r.params["start_date"], r.params["end_date"]) for r in rows] == [
+        ("2024-03-01", "2024-03-02"), ("2024-03-03", "2024-03-03")
+    ]
+    fetched = http.fetch_json(fetchable, fake_transport).collect()
+    assert all(json.loads(r.payload)[0]["hourly"] == rows[0].params["hourly"] for r in fetched)
