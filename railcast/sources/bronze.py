@@ -18,6 +18,7 @@ from railcast.functions.timeparse import utc_iso_string
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+
 def object_key(feed: Column, network_code: Column, mode: Column, point_id: Column, run_time: Column) -> Column:
     """The Bronze key of a response, from its feed, target and UTC run time."""
     stamp = F.date_format(run_time, "yyyyMMdd_HHmmss")
