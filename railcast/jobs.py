@@ -472,3 +472,8 @@ def silver_rule_counts(spark, base_dir):
     return silver.silver_rule_counts(
         obj.read_objects(spark, base_dir, "line_status"), obj.read_objects(spark, base_dir, "forecast")
     )
+
+
+def disruption_notice_lines(spark, base_dir):
+    """Disruption notices matched to the catalog lines of their network by name."""
+    return notices.disruption_notice_lines(disruption_records(spark, base_dir), lines(spark, base_dir))

@@ -122,3 +122,51 @@ SELECT r.network_id, r.normalized, count(*) AS notices, count(DISTINCT r.ingeste
 FROM r LEFT JOIN top t ON r.network_id = t.network_id AND r.normalized = t.normalized
 GROUP BY r.network_id, r.normalized
 """
+
+
+def _name_key(name):
+    """Comparable form of a line name: trimmed, lower case, a trailing word "line" or "route"
+    dropped (notices say "Larch Loop line" or "351 route")."""
+    trimmed = F.lower(F.regexp_replace(name, r"^\s+|\s+$", ""))
+    return F.regexp_replace(trimmed, r"\s+(line|route)$", "")
+
+
+def disruption_notice_lines(records: DataFrame, lines: DataFrame) -> DataFrame:
+    """Match each notice to the catalog lines of its network by the name before the colon.
+
+    Names compare trimmed and case-insensitively, with a trailing word "line" or "route"
+    dropped on both sides. A notice gets one row per matching line, or one row with null ``line_id`` and
+    ``matched`` false. The catalog is a small dimension: adaptive execution broadcasts it when
+    its measured size allows and shuffles otherwise.
+    """
+    catalog = lines.select(
+        F.col("network_id").alias("_net"), F.col("line_id"), _name_key(F.col("line_name")).alias("_key")
+    )
+    notices = records.select(
+        "object_key", "network_id", "ingested_at", "category", "line_name", _name_key(F.col("line_name")).alias("_key")
+    )
+    joined = notices.join(
+        catalog, (notices["network_id"] == catalog["_net"]) & (notices["_key"] == catalog["_key"]), "left"
+    )
+    return joined.select(
+        "object_key", "network_id", "ingested_at", "category", "line_name", "line_id",
+        F.col("line_id").isNotNull().alias("matched"),
+    )
+
+
+DISRUPTION_NOTICE_LINES_SQL = DISRUPTION_RECORDS_SQL.rstrip().replace(
+    "\nSELECT object_key, network_id, mode, timezone('UTC', TRY_CAST(ia AS TIMESTAMPTZ)) AS ingested_at,",
+    "\n, records AS (SELECT object_key, network_id, mode, timezone('UTC', TRY_CAST(ia AS TIMESTAMPTZ)) AS ingested_at,",
+    1,
+) + """
+),
+keyed AS (
+  SELECT *, regexp_replace(lower(regexp_replace(line_name, '^\\s+|\\s+$', '', 'g')), '\\s+(line|route)$', '') AS k FROM records
+),
+catalog AS (
+  SELECT network_id, line_id, regexp_replace(lower(regexp_replace(line_name, '^\\s+|\\s+$', '', 'g')), '\\s+(line|route)$', '') AS k
+  FROM transit_lines
+)
+SELECT r.object_key, r.network_id, r.ingested_at, r.category, r.line_name, c.line_id, c.line_id IS NOT NULL AS matched
+FROM keyed r LEFT JOIN catalog c ON r.network_id = c.network_id AND r.k = c.k
+"""
