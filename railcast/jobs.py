@@ -477,3 +477,11 @@ def silver_rule_counts(spark, base_dir):
 def disruption_notice_lines(spark, base_dir):
     """Disruption notices matched to the catalog lines of their network by name."""
     return notices.disruption_notice_lines(disruption_records(spark, base_dir), lines(spark, base_dir))
+
+
+def line_weather_exposure_daily(spark, base_dir):
+    """Per line and UTC day: reported and disrupted hours, and hours under heavy rain, low
+    visibility or strong wind at its forecast point."""
+    return sw.line_weather_exposure_daily(
+        status_rows(spark, base_dir), latest_weather(spark, base_dir), lines(spark, base_dir), points(spark, base_dir)
+    )

@@ -15,7 +15,10 @@ from railcast.functions.timeparse import utc_to_wall_clock, wall_clock_to_utc
 from railcast.operators.asof import asof_lookup
 from railcast.plans.sql_fragments import status_silver_ctes, weather_silver_ctes
 
-WEATHER_COLUMNS = ("temperature_c", "precipitation_mm", "wind_speed_kmh", "weather_code", "is_heavy_rain")
+WEATHER_COLUMNS = ("temperature_c", "precipitation_mm", "wind_speed_kmh", "weather_code", "is_heavy_rain", "visibility_m")
+# Exposure thresholds: visibility below 1000 m is fog; wind above 50 km/h is strong wind.
+LOW_VISIBILITY_BELOW_M = 1000.0
+STRONG_WIND_ABOVE_KMH = 50.0
 
 
 def _line_points(lines: DataFrame) -> DataFrame:
@@ -45,6 +48,40 @@ def status_with_weather(status: DataFrame, latest: DataFrame, lines: DataFrame,
     )
 
 
+def line_weather_exposure_daily(status: DataFrame, latest: DataFrame, lines: DataFrame, points: DataFrame) -> DataFrame:
+    """Per line and UTC day, over the hours the line reported: how many were disrupted, how
+    many had a forecast for its point, and how many of those were heavy rain, low visibility or
+    strong wind (and disrupted in heavy rain).
+
+    Status rows collapse to line-hours first (a partial aggregate), then meet the newest
+    forecast per point and UTC hour in one equi-join.
+    """
+    hours = (
+        status.where(F.col("ingested_at").isNotNull())
+        .join(_line_points(lines).where(F.col("point_id").isNotNull()), "line_id")
+        .groupBy("line_id", "point_id", F.date_trunc("hour", "ingested_at").alias("hour"))
+        .agg(F.max("is_disrupted").alias("disrupted"), F.min("network_id").alias("network_id"))
+    )
+    weather = weather_by_utc_hour(latest, points).select(
+        "point_id", "hour", F.lit(True).alias("has_weather"), "is_heavy_rain", "visibility_m", "wind_speed_kmh"
+    )
+    joined = hours.join(weather, ["point_id", "hour"], "left")
+    heavy = F.coalesce(F.col("is_heavy_rain"), F.lit(False))
+    return joined.groupBy("line_id", F.to_date("hour").alias("day")).agg(
+        F.min("network_id").alias("network_id"),
+        F.count(F.lit(1)).alias("reported_hours"),
+        F.count_if("disrupted").alias("disrupted_hours"),
+        F.count_if(F.coalesce("has_weather", F.lit(False))).alias("hours_with_weather"),
+        F.count_if(heavy).alias("heavy_rain_hours"),
+        F.count_if(F.coalesce(F.col("visibility_m") < LOW_VISIBILITY_BELOW_M, F.lit(False))).alias("low_visibility_hours"),
+        F.count_if(F.coalesce(F.col("wind_speed_kmh") > STRONG_WIND_ABOVE_KMH, F.lit(False))).alias("strong_wind_hours"),
+        F.count_if(heavy & F.col("disrupted")).alias("disrupted_heavy_rain_hours"),
+    ).select(
+        "line_id", "network_id", "day", "reported_hours", "disrupted_hours", "hours_with_weather", "heavy_rain_hours",
+        "low_visibility_hours", "strong_wind_hours", "disrupted_heavy_rain_hours",
+    )
+
+
 def _snapshot_weather(sw: DataFrame) -> DataFrame:
     return sw.groupBy("line_id", "ingested_at").agg(
         F.max("is_disrupted").alias("disrupted"),
@@ -172,7 +209,7 @@ newest AS (
 by_hour AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT n.point_id, timezone('UTC', timezone(p.timezone, n.observation_time)) AS hour,
-           n.temperature_c, n.precipitation_mm, n.wind_speed_kmh, n.weather_code, n.is_heavy_rain,
+           n.temperature_c, n.precipitation_mm, n.wind_speed_kmh, n.weather_code, n.is_heavy_rain, n.visibility_m,
            row_number() OVER (PARTITION BY n.point_id, timezone('UTC', timezone(p.timezone, n.observation_time))
                               ORDER BY n.observation_time DESC) AS rn
     FROM newest n JOIN forecast_points p ON n.point_id = p.point_id) WHERE rn = 1
@@ -269,3 +306,23 @@ SELECT r.line_id, r.ingested_at, r.status_id, r.is_disrupted, r.point_id, c.f_at
        c.precipitation_mm, c.temperature_c, c.is_heavy_rain
 FROM r ASOF LEFT JOIN cand c ON r.point_id = c.point_id AND r.hour = c.hour AND r.ingested_at >= c.f_at
 """
+
+LINE_WEATHER_EXPOSURE_DAILY_SQL = _status_with_weather_ctes() + """,
+lh AS (
+  SELECT s.line_id, l.point_id, date_trunc('hour', s.ingested_at) AS hour, bool_or(s.is_disrupted) AS disrupted,
+         min(s.network_id) AS network_id
+  FROM s JOIN transit_lines l ON s.line_id = l.line_id
+  WHERE s.ingested_at IS NOT NULL AND l.point_id IS NOT NULL
+  GROUP BY s.line_id, l.point_id, date_trunc('hour', s.ingested_at)
+),
+j AS (
+  SELECT lh.*, w.point_id IS NOT NULL AS has_weather, coalesce(w.is_heavy_rain, false) AS heavy,
+         coalesce(w.visibility_m < 1000, false) AS low_vis, coalesce(w.wind_speed_kmh > 50, false) AS windy
+  FROM lh LEFT JOIN by_hour w ON w.point_id = lh.point_id AND w.hour = lh.hour
+)
+SELECT line_id, min(network_id) AS network_id, CAST(hour AS DATE) AS day, count(*) AS reported_hours,
+       count(*) FILTER (WHERE disrupted) AS disrupted_hours, count(*) FILTER (WHERE has_weather) AS hours_with_weather,
+       count(*) FILTER (WHERE heavy) AS heavy_rain_hours, count(*) FILTER (WHERE low_vis) AS low_visibility_hours,
+       count(*) FILTER (WHERE windy) AS strong_wind_hours, count(*) FILTER (WHERE heavy AND disrupted) AS disrupted_heavy_rain_hours
+FROM j GROUP BY line_id, CAST(hour AS DATE)
+"""
