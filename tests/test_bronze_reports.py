@@ -67,3 +67,23 @@ def test_latest_landing_ties_go_to_greater_body(spark):
     objects = _objects(spark, [(KEY, RUN, "b"), (KEY, RUN, "a"), (KEY, RUN, "b")])
     row = br.latest_landing(objects).first()
     assert (row.body, row.copies, row.distinct_bodies) == ("b", 3, 2)
+
+
+def test_envelope_edge_cases(spark):
+    # Made-up bodies: CRLF line ends, a byte-order mark, blank lines and braces inside strings.
+    bodies = [
+        '{"a": 1}\r\n{"b": 2}\r\n',
+        '﻿{"a": 1}',
+        '\n\n  {"a": "}{"}  \n',
+        '{"a": "line one\\nline two"}',
+        '{"a": 1}\n\n{"b": [1, {"c": "]"}]}',
+        '   ',
+    ]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, b string")
+    got = {r.i: [(e.envelope_no, e.envelope.strip()) for e in r.e] for r in df.select("i", envelope_array(F.col("b")).alias("e")).collect()}
+    assert got[0] == [(1, '{"a": 1}'), (2, '{"b": 2}')]
+    assert got[1] == []
+    assert got[2] == [(1, '{"a": "}{"}')]
+    assert got[3] == [(1, '{"a": "line one\\nline two"}')]
+    assert got[4] == [(1, '{"a": 1}'), (3, '{"b": [1, {"c": "]"}]}')]
+    assert got[5] == []
