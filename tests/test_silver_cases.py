@@ -165,3 +165,14 @@ def test_daily_weather_job(spark, scratch):
     assert silver.read_silver_weather(spark, out).count() == 1
     with pytest.raises(ValueError):
         silver.run_silver_weather_hourly(spark, table, "15-06-2024", out)
+
+
+def test_silver_plans_stay_in_the_jvm(spark, data_root):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    base = f"{data_root}/sf0.001"
+    status = obj.read_objects(spark, base, "line_status")
+    forecast = obj.read_objects(spark, base, "forecast")
+    for df in (silver.silver_line_status_rows(status, "2024-03-26"), silver.silver_weather_rows(forecast, "2024-03-26")):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "PythonUDF" not in plan
+        assert "PushedFilters" in plan and "EqualTo(day,26)" in plan
