@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from railcast.plans import silver
-from tests.helpers import status_object
+from tests.helpers import forecast_object, status_object
 
 RUN = dt.datetime(2024, 6, 15, 8, 0)
 
@@ -60,3 +60,41 @@ def test_nest_then_flatten(spark, snapshots):
     got = silver.line_status_rows(status_object(spark, rows)).collect()
     want = expected_rows([r for records in snapshots for r in records])
     assert sorted(((g.line_id, g.status_id, g.severity, g.reason, g.is_disrupted) for g in got), key=repr) == want
+
+
+FIELDS = ("temperature_2m", "precipitation", "wind_speed_10m", "visibility", "weather_code", "cloud_cover")
+value = st.one_of(st.none(), st.integers(0, 12).map(float))
+times = st.lists(st.one_of(st.integers(0, 47).map(lambda h: f"{(RUN.replace(hour=0) + dt.timedelta(hours=h)):%Y-%m-%dT%H:%M}"), st.just("bad")), max_size=6)
+
+
+@st.composite
+def hourly(draw):
+    out = {"time": draw(times)}
+    for f in FIELDS:
+        arr = draw(st.one_of(st.none(), st.lists(value, max_size=6)))
+        if arr is not None and f in ("weather_code", "cloud_cover"):
+            arr = [None if v is None else int(v) for v in arr]
+        out[f] = arr
+    return out
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(hourly(), min_size=1, max_size=6))
+def test_zip_then_flatten(spark, envelopes):
+    rows = []
+    want = []
+    for i, h in enumerate(envelopes):
+        run = RUN + dt.timedelta(hours=i)
+        body = {"ingested_at": f"{run:%Y-%m-%dT%H:%M:%S}+00:00", "records": {"hourly": h}}
+        rows.append((run, run, json.dumps(body)))
+        if any(h[f] is None for f in FIELDS):
+            continue
+        n = max([len(h["time"])] + [len(h[f]) for f in FIELDS])
+        for pos in range(n):
+            t = h["time"][pos] if pos < len(h["time"]) else None
+            if t is None or t == "bad":
+                continue
+            want.append(tuple([t] + [h[f][pos] if pos < len(h[f]) else None for f in ("precipitation", "cloud_cover")]))
+    got = silver.weather_rows(forecast_object(spark, rows), "2030-01-01T00:00:00").collect()
+    have = [(f"{g.observation_time:%Y-%m-%dT%H:%M}", g.precipitation_mm, g.cloud_cover_pct) for g in got]
+    assert sorted(have, key=repr) == sorted(want, key=repr)
