@@ -87,3 +87,21 @@ def test_envelope_edge_cases(spark):
     assert got[3] == [(1, '{"a": "line one\\nline two"}')]
     assert got[4] == [(1, '{"a": 1}'), (3, '{"b": [1, {"c": "]"}]}')]
     assert got[5] == []
+
+
+def test_feed_readiness_lists_missing_feeds(spark):
+    def row(feed, target, hour):
+        key = f"x/{feed}/{target}/hour={hour:02d}/20240615_{hour:02d}0000.json"
+        return (feed, key, 1, target, 2024, 6, 15, hour, dt.datetime(2024, 6, 15, hour, 5), "{}")
+
+    rows = [
+        row("line_status", "tube", 8), row("disruptions", "tube", 8), row("forecast", "7", 8),
+        row("line_status", "tube", 9), row("forecast", "7", 9),
+        row("line_status", "tube", 10), row("disruptions", "tube", 10),
+    ]
+    objects = spark.createDataFrame(
+        rows, "feed string, object_key string, network_id bigint, target string, year int, month int, day int, hour int, landed_at timestamp, body string"
+    )
+    points = spark.createDataFrame([(7, 1), (8999, None)], "point_id bigint, network_id bigint")
+    got = {r.run_hour.hour: (r.ready, list(r.missing)) for r in br.feed_readiness(objects, points).collect()}
+    assert got == {8: (True, []), 9: (False, ["disruptions"]), 10: (False, ["forecast"])}

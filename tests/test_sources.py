@@ -76,3 +76,13 @@ def test_forecast_and_archive_request_rows(spark):
     ]
     fetched = http.fetch_json(fetchable, fake_transport).collect()
     assert all(json.loads(r.payload)[0]["hourly"] == rows[0].params["hourly"] for r in fetched)
+
+
+def test_key_uses_the_utc_run_time(spark, scratch):
+    responses = spark.createDataFrame(
+        [("line_status", "t0", "tube", None, "2024-06-16T00:30:00+01:00", "transit_api", 200, "[]")],
+        "feed string, network_code string, mode string, point_id bigint, run_text string, source string, status int, payload string",
+    ).withColumn("run_time", F.col("run_text").cast("timestamp")).drop("run_text")
+    row = land_responses(responses, f"{scratch}/bronze", f"{scratch}/manifest").first()
+    assert "/year=2024/month=06/day=15/hour=23/20240615_233000.json" in row.object_key
+    assert row.ingested_at == "2024-06-15T23:30:00+00:00" and row.record_count == 0
