@@ -98,3 +98,18 @@ def test_zip_then_flatten(spark, envelopes):
     got = silver.weather_rows(forecast_object(spark, rows), "2030-01-01T00:00:00").collect()
     have = [(f"{g.observation_time:%Y-%m-%dT%H:%M}", g.precipitation_mm, g.cloud_cover_pct) for g in got]
     assert sorted(have, key=repr) == sorted(want, key=repr)
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.datetimes(min_value=dt.datetime(2000, 1, 1), max_value=dt.datetime(2100, 1, 1)), min_size=1, max_size=20))
+def test_utc_iso_text_round_trip(spark, stamps):
+    from pyspark.sql import functions as F
+
+    from railcast.functions.timeparse import parse_instant, utc_iso_string
+
+    df = spark.createDataFrame([(s,) for s in stamps], "t timestamp")
+    rows = df.select("t", utc_iso_string(F.col("t")).alias("s")).select("t", "s", parse_instant(F.col("s")).alias("back")).collect()
+    for r in rows:
+        assert r.back == r.t
+        assert r.s.endswith("+00:00")
+        assert ("." in r.s) == (r.t.microsecond != 0)
