@@ -52,3 +52,29 @@ def test_relanded_key_replaces_its_counts(spark, scratch):
     sj.status_window_counts(spark, landing, state)
     rows = sj.status_window_counts_result(spark, state).collect()
     assert [(r.window_start, r.status_rows, r.disrupted_rows) for r in rows] == [(t, 1, 0)]
+
+
+def _forecast_body(run, temps):
+    times = [f"{run.replace(hour=0) + dt.timedelta(hours=h):%Y-%m-%dT%H:%M}" for h in range(len(temps))]
+    hourly = {"time": times, "temperature_2m": temps, "precipitation": [0.0] * len(temps),
+              "wind_speed_10m": [1.0] * len(temps), "visibility": [9000.0] * len(temps),
+              "weather_code": [0] * len(temps), "cloud_cover": [10] * len(temps)}
+    return json.dumps({"ingested_at": f"{run:%Y-%m-%dT%H:%M:%S}+00:00", "records": {"hourly": hourly}})
+
+
+def test_relanded_forecast_replaces_served_values(spark, scratch):
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    run = dt.datetime(2024, 6, 15, 8, 0)
+    key = f"weather/forecast/point=7/year=2024/month=06/day=15/hour=08/{run:%Y%m%d_%H%M%S}.json"
+
+    def land(landed, temps):
+        row = ("forecast", key, 1, 7, None, 2024, 6, 15, 8, landed, _forecast_body(run, temps))
+        spark.createDataFrame([row], LANDING_SCHEMA).write.mode("append").parquet(landing)
+
+    land(run, [20.0, 21.0])
+    sj.weather_latest(spark, landing, state, as_of="2030-01-01T00:00:00")
+    # Re-landed with a fresh, colder payload: same envelope time, the later landing wins.
+    land(run + dt.timedelta(minutes=20), [5.0, 6.0])
+    sj.weather_latest(spark, landing, state, as_of="2030-01-01T00:00:00")
+    got = sorted((r.observation_time.hour, r.temperature_c) for r in sj.weather_latest_result(spark, state).collect())
+    assert got == [(0, 5.0), (1, 6.0)]
