@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railcast.llm.tables import read_table
+from railcast.llm.tables import map_batches, read_table
 
 
 @dataclass(frozen=True)
@@ -303,7 +303,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, base: int = l
 
     fields = ", ".join(f"{c} bigint" for c in counts)
     kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").mapInArrow(scan, f"doc_id {kind}, {fields}, base_sha256 string, spans string")
+    return map_batches(docs.select("doc_id", "text"), scan, f"doc_id {kind}, {fields}, base_sha256 string, spans string")
 
 
 def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -325,7 +325,7 @@ def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     whole = docs.select("text", F.struct("*").alias("doc"))
     kind = whole.schema["doc"].dataType.simpleString()
-    return whole.mapInArrow(scan, f"text string, doc {kind}").select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
+    return map_batches(whole, scan, f"text string, doc {kind}").select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
 
 
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railcast.llm.tables import read_table
+from railcast.llm.tables import map_batches, read_table
 
 MARK = "▁"
 KNOWN_WORDS = 1_000_000
@@ -183,7 +183,7 @@ def encode_pieces(docs: DataFrame, model_path: str, keep: Column) -> DataFrame:
 
     rows = docs.select(keep.alias("doc"), "text")
     kind = rows.schema["doc"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"doc {kind}, piece_ids array<int>, decoded string")
+    return map_batches(rows, encode, f"doc {kind}, piece_ids array<int>, decoded string")
 
 
 def model_file() -> str:

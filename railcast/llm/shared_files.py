@@ -29,7 +29,7 @@ def create(path: str):
     """An output stream to a new file; its folder is made if need be."""
     files, place = store(path)
     files.create_dir(place.rpartition("/")[0], recursive=True)
-    return files.open_output_stream(place)
+    return files.open_output_stream(place, compression=None)
 
 
 def open_file(path: str):

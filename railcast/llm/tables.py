@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+import zipfile
 from collections.abc import Callable
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import railcast
 from railcast.session import new_run_dir
 
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -29,5 +34,31 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@lru_cache(maxsize=8)
+def _package_file(application: str) -> str:
+    top = os.path.dirname(os.path.abspath(railcast.__file__))
+    path = os.path.join(tempfile.mkdtemp(prefix="railcast-code-"), "railcast.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as out:
+        for folder, _, names in os.walk(top):
+            for name in (n for n in names if n.endswith(".py")):
+                file = os.path.join(folder, name)
+                out.write(file, os.path.relpath(file, os.path.dirname(top)))
+    return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Lets the Python workers of all executors import this package, installed there or not."""
+    known = _package_file.cache_info().misses
+    path = _package_file(spark.sparkContext.applicationId)
+    if _package_file.cache_info().misses > known:
+        spark.sparkContext.addPyFile(path)
+
+
+def map_batches(df: DataFrame, work: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` with a function that needs this package."""
+    ship_package(df.sparkSession)
+    return df.mapInArrow(work, schema)
+
+
 def read_table(spark, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from railcast.llm.shared_files import create, open_file, own_name
-from railcast.llm.tables import read_table, written
+from railcast.llm.tables import map_batches, read_table, written
 from railcast.session import new_run_dir
 
 MAGIC = b"TOKENS01"
@@ -136,7 +136,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID
             })
 
     ordered = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").orderBy("doc_id", F.xxhash64("text"))
-    manifest = ordered.mapInArrow(write, "part bigint, path string, n_docs bigint, n_tokens bigint")
+    manifest = map_batches(ordered, write, "part bigint, path string, n_docs bigint, n_tokens bigint")
     return written(manifest, "token-manifest"), dictionary
 
 
@@ -179,7 +179,7 @@ def read_token_files(manifest: DataFrame, dictionary: bytes) -> DataFrame:
                 )
 
     spread = files.repartition(max(1, manifest.count()))
-    return spread.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return map_batches(spread, read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
