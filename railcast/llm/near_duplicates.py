@@ -33,7 +33,7 @@ PREFIX = COORDINATES - MATCHES + 1
 ROUNDS = (3, 48, None)
 #: So many coordinates shared with the most typical text of a posting: the first round tries that one alone.
 TYPICAL = 42
-CELLS = 1 << 20
+CELLS = 1 << 17
 #: Rows of a posting that meet in a task. A larger one is dealt at random to parts, anew for each of a text's postings.
 GROUP = 8192
 #: In postings up to this size every pair is compared at once.
@@ -65,7 +65,7 @@ def shingle_sets(texts: list[str | None], width: int) -> tuple[np.ndarray, np.nd
 
 
 def signatures(docs: DataFrame, width: int) -> DataFrame:
-    """Per row: doc_id, row_key, n_shingles, and for texts with words node (the set's digest), values and set."""
+    """Per row: doc_id, row_key, n_shingles, and for texts with words node (the set's digest) and values."""
 
     def sign(batches):
         for batch in batches:
@@ -77,18 +77,29 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                 values = np.empty((len(full), COORDINATES), np.int32)
                 for k, factor in enumerate(FACTORS if len(full) else ()):
                     values[:, k] = (np.minimum.reduceat(hashes * factor, starts[full]) >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                packed = hashes.byteswap().view(np.uint8).reshape(-1, 8)[:, :6]  # 48 bits tell a pair's shingles apart
-                nodes, rows, sets = [None] * len(sizes), [None] * len(sizes), [None] * len(sizes)
+                nodes, rows = [None] * len(sizes), [None] * len(sizes)
                 for i, v in zip(full.tolist(), values):
-                    own = slice(starts[i], starts[i + 1])
-                    nodes[i], rows[i], sets[i] = hashlib.blake2b(hashes[own].tobytes(), digest_size=16).digest(), v, packed[own].tobytes()
+                    nodes[i], rows[i] = hashlib.blake2b(hashes[starts[i] : starts[i + 1]].tobytes(), digest_size=16).digest(), v
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("row_key"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(rows, pa.list_(pa.int32())), pa.array(sets, pa.binary())],
-                    ["doc_id", "row_key", "n_shingles", "node", "values", "set"],
+                    [part.column("doc_id"), part.column("row_key"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(rows, pa.list_(pa.int32()))],
+                    ["doc_id", "row_key", "n_shingles", "node", "values"],
                 )
 
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row_key"), "text")
-    return written(map_batches(rows, sign, "doc_id bigint, row_key bigint, n_shingles bigint, node binary, values array<int>, set binary"), "signatures")
+    return written(map_batches(docs, sign, "doc_id bigint, row_key bigint, n_shingles bigint, node binary, values array<int>"), "signatures")
+
+
+def full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """The shingle hashes of the ``wanted`` nodes (node, row_key), each from the text of one row."""
+
+    def collect(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, STEP):
+                part = batch.slice(at, STEP)
+                hashes, starts = shingle_sets(part.column("text").to_pylist(), width)
+                yield pa.RecordBatch.from_arrays([part.column("node"), pa.array([hashes[a:b].tobytes() for a, b in zip(starts, starts[1:])], pa.binary())], ["node", "set"])
+
+    texts = docs.select(F.col("row_key").alias("key"), "text").join(wanted, F.col("key") == F.col("row_key")).select("node", "text")
+    return written(map_batches(texts.dropDuplicates(["node"]), collect, "node binary, set binary"), "shingle-sets")
 
 
 def _postings(nodes: DataFrame) -> DataFrame:
@@ -97,9 +108,9 @@ def _postings(nodes: DataFrame) -> DataFrame:
     Rarity comes from a table of fixed size, which counts values by hash.
     """
     cell = F.col("value").bitwiseXOR((F.col("pos") * F.lit(SPREAD)).cast("bigint")).bitwiseAND(F.lit(CELLS - 1))
-    counted = nodes.select(F.posexplode("values").alias("pos", "value")).groupBy(cell.cast("int").alias("cell")).count().toPandas()
+    counted = nodes.select(F.posexplode("values").alias("pos", "value")).groupBy(cell.cast("int").alias("cell")).count().toArrow()
     load = np.zeros(CELLS, np.int64)
-    load[counted["cell"].to_numpy(int)] = counted["count"]
+    load[counted["cell"].to_numpy()] = counted["count"].to_numpy()
 
     def post(batches):
         place = np.arange(COORDINATES, dtype=np.int64)
@@ -126,14 +137,14 @@ def _candidates(near: np.ndarray, label: np.ndarray, most: int | None) -> tuple[
     if most != ROUNDS[0]:  # the largest component is asked by the others
         names, sizes = np.unique(label, return_counts=True)
         wanted = np.flatnonzero(label != names[np.argmax(sizes)])
-    left, right, more = [], [], most == ROUNDS[0]
+    left, right, more = [], [], False
     some = near[:: max(1, len(near) // 64)]
     typical = int(np.argmax((near[:, None, :] == some[None]).sum(axis=(1, 2))))
     for i in wanted:
         equal = (near == near[i]).sum(axis=1)
         equal[label == label[i]] = 0
         if most == ROUNDS[0] and equal[typical] >= TYPICAL:
-            found = np.array([typical])
+            found, more = np.array([typical]), True
         else:
             found = np.flatnonzero(equal >= MATCHES)
             if most and len(found) > most:
@@ -191,29 +202,23 @@ def _collisions(postings: DataFrame, most: int | None) -> DataFrame:
     return written(map_batches(placed, collide, "a binary, b binary, posting bigint"), "collisions")
 
 
-def _linked(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full sets are similar enough."""
 
     def compare(batches):
         for batch in batches:
             keep = []
             for one, other in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist()):
-                both, total = len(np.intersect1d(_shingles(one), _shingles(other), assume_unique=True)), (len(one) + len(other)) // 6
+                one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
+                both, total = len(np.intersect1d(one, other, assume_unique=True)), len(one) + len(other)
                 keep.append(100 * both >= PERCENT * (total - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    one, other = (nodes.select(F.col("node").alias(n), F.col("set").alias(s)) for n, s in (("n1", "one"), ("n2", "other")))
+    one, other = (sets.select(F.col("node").alias(n), F.col("set").alias(s)) for n, s in (("n1", "one"), ("n2", "other")))
     full = pairs.join(one, F.col("a") == F.col("n1")).join(other, F.col("b") == F.col("n2")).select("a", "b", "one", "other")
     return written(map_batches(full, compare, "a binary, b binary"), "linked")
 
 
-def _shingles(packed: bytes) -> np.ndarray:
-    parts = np.frombuffer(packed, np.uint8).reshape(-1, 6)
-    wide = np.zeros((len(parts), 8), np.uint8)
-    wide[:, 2:] = parts
-    return wide.view(">u8").ravel().astype(np.uint64)
-
-
 def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, row_key, n_shingles, component_id and kept.
 
@@ -221,17 +226,22 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE) -> DataFrame:
     text without words have no shingles and no links. Repeated rows have equal results. Rows with one doc_id
     and different texts are linked only by their texts.
     """
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(F.col("doc_id").cast("bigint"), "text").alias("row_key"), "text")
     rows = signatures(docs, width)
-    nodes = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("value"), F.min_by(F.struct("values", "set"), "row_key").alias("s"))
-    nodes = written(nodes.select("node", "value", "s.values", "s.set"), "nodes")
+    nodes = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("value"), F.min(F.struct("row_key", "values")).alias("r"))
+    nodes = written(nodes.select("node", "value", "r.*"), "nodes")
     postings = written(_postings(nodes), "postings")
-    left, links, labels = postings.withColumn("label", F.col("node")), None, None
+    left, links, sets = postings.withColumn("label", F.col("node")), None, None
     for most in ROUNDS:
         found = _collisions(left, most)
-        linked = _linked(found.where("a != b").select("a", "b").distinct(), nodes)
+        put_off = found.where("a = b").select("posting").distinct()
+        if sets is None:
+            later = postings.join(put_off, "posting", "left_semi").select("node")
+            some = found.select(F.col("a").alias("node")).union(found.select("b")).union(later).distinct()
+            sets = full_sets(docs, nodes.select("node", "row_key").join(some, "node", "left_semi"), width)
+        linked = _linked(found.where("a != b").select("a", "b").distinct(), sets)
         links = linked if links is None else links.union(linked)
         labels = smallest_reachable(links, nodes.select("node", "value"))
-        put_off = found.where("a = b").select("posting").distinct()
         if put_off.isEmpty():
             break
         roots = labels.select(F.col("node").alias("n"), "root")
