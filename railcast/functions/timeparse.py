@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,13 +11,27 @@ from pyspark.sql import functions as F
 WALL_CLOCK_FORMAT = "yyyy-MM-dd'T'HH:mm"
 # Pattern of an ISO-8601 instant with a UTC offset (or Z) and an optional fraction.
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$"
+# A date and a time of day: the least that names an instant.
+DATE_TIME_PATTERN = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"
 # Object keys end in the run time as YYYYMMDD_HHMMSS.json.
 KEY_RUN_TIME_PATTERN = r"(\d{8}_\d{6})\.json$"
 
 
 def parse_instant(c: Column) -> Column:
-    """An ISO-8601 instant with offset as a timestamp; null when it does not parse."""
-    return c.try_cast("timestamp")
+    """An ISO-8601 date and time as a timestamp; null when it does not parse or lacks either."""
+    return F.when(c.rlike(DATE_TIME_PATTERN), c.try_cast("timestamp"))
+
+
+def utc_literal(moment: dt.datetime) -> Column:
+    """A constant instant. A naive value is UTC; the Python process's own time zone does not matter."""
+    if moment.tzinfo is not None:
+        moment = moment.astimezone(dt.timezone.utc)
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%fZ")).cast("timestamp")
+
+
+def only_instant(c: Column) -> Column:
+    """``c`` as a timestamp if it is an ISO-8601 instant with an explicit offset, else null."""
+    return F.when(is_iso_instant(c), parse_instant(c))
 
 
 def is_iso_instant(c: Column) -> Column:

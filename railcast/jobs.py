@@ -144,12 +144,12 @@ def late_landings(spark, base_dir):
 
 def landing_latency(spark, base_dir):
     """Per feed and run day: objects, landing delay range and mean, and how many landed late."""
-    return br.landing_latency(br.bronze_manifest(feeds(spark, base_dir)))
+    return br.landing_latency(br.landing_delays(feeds(spark, base_dir)))
 
 
 def approx_latency_quantiles(spark, base_dir):
     """Approximate median, 90th and 99th percentile of landing delay per feed."""
-    return br.approx_latency_quantiles(br.bronze_manifest(feeds(spark, base_dir)))
+    return br.approx_latency_quantiles(br.landing_delays(feeds(spark, base_dir)))
 
 
 def feed_coverage_daily(spark, base_dir):

@@ -130,6 +130,13 @@ def late_landings(objects: DataFrame, threshold_seconds: int = LATE_AFTER_SECOND
     )
 
 
+def landing_delays(objects: DataFrame) -> DataFrame:
+    """Per landed object its run time and the seconds until its latest landing; bodies are not read."""
+    run_time = run_time_from_key(F.col("object_key"))
+    latest = objects.groupBy("feed", "object_key").agg(F.max("landed_at").alias("landed_at"))
+    return latest.select("feed", run_time.alias("run_time"), whole_seconds_between(run_time, F.col("landed_at")).alias("delay_seconds"))
+
+
 def landing_latency(manifest: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per feed and run day: objects, delay range and mean, and how many landed late."""
     return manifest.groupBy("feed", F.to_date("run_time").alias("day")).agg(

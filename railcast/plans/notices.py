@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railcast.functions.text import normalize_reason
-from railcast.functions.timeparse import parse_instant
+from railcast.functions.timeparse import only_instant, parse_instant
 from railcast.plans.sql_fragments import all_objects_cte, envelopes_cte, latest_per_key_cte
 from railcast.schemas import DISRUPTION_ENVELOPE_DDL
 from railcast.sources import objects as obj
@@ -40,8 +40,8 @@ def disruption_records(objects: DataFrame) -> DataFrame:
         description.alias("description"),
         F.col("n.additionalInfo").alias("additional_info"),
         F.col("n.closureText").alias("closure_text"),
-        parse_instant(F.col("n.created")).alias("created"),
-        parse_instant(F.col("n.lastUpdate")).alias("last_update"),
+        only_instant(F.col("n.created")).alias("created"),
+        only_instant(F.col("n.lastUpdate")).alias("last_update"),
         line_name.alias("line_name"),
     )
 

@@ -16,6 +16,7 @@ from railcast.functions.features import integer_from_text, is_disrupted, is_heav
 from railcast.functions.timeparse import parse_instant, parse_wall_clock, wall_clock_to_utc
 from railcast.schemas import (
     FORECAST_ENVELOPE_DDL,
+    WHOLE_MEASURES,
     HOURLY_FIELDS,
     SILVER_LINE_STATUS,
     SILVER_LINE_STATUS_COLUMNS,
@@ -127,6 +128,11 @@ def forecast_envelopes(objects: DataFrame) -> DataFrame:
     return obj.explode_envelopes(obj.with_partition_date(latest).drop("year", "month", "day", "hour"))
 
 
+def _whole(value):
+    """A double as a whole number; null if it has a fraction."""
+    return F.when(value == F.floor(value), value.cast("bigint"))
+
+
 def forecast_hours(envelopes: DataFrame, keep=()) -> DataFrame:
     """One row per envelope and position of the aligned hourly arrays.
 
@@ -147,8 +153,8 @@ def forecast_hours(envelopes: DataFrame, keep=()) -> DataFrame:
         *keep,
         "ingested_at_text",
         "pos",
-        F.try_element_at("humidity", (F.col("pos") + 1).cast("int")).alias("relative_humidity_pct"),
-        *[F.col(f"h.{dst}").alias(dst) for _, dst in HOURLY_FIELDS],
+        _whole(F.try_element_at("humidity", (F.col("pos") + 1).cast("int"))).alias("relative_humidity_pct"),
+        *[(_whole(F.col(f"h.{dst}")) if dst in WHOLE_MEASURES else F.col(f"h.{dst}")).alias(dst) for _, dst in HOURLY_FIELDS],
     )
 
 
@@ -241,19 +247,14 @@ def backfill_table(
     Dates that have objects but no rows get an empty partition, exactly like a daily run; dates
     without objects get none. Returns ``partition_date, row_count`` for every date in the range.
     """
-    write_date_partitions(rows, silver_path)
-    written = partition_counts(spark, silver_path, schema)
+    filled = write_date_partitions(rows, silver_path)
     lo, hi = obj.parse_date(first), obj.parse_date(last)
     dates = spark.range((hi - lo).days + 1).select(
         F.date_format(F.date_add(F.lit(lo), F.col("id").cast("int")), "yyyy-MM-dd").alias("partition_date")
     )
     present = _dates_with_objects(objects)
-    counts = (
-        dates.join(written, "partition_date", "left")
-        .join(present.withColumn("has_objects", F.lit(True)), "partition_date", "left")
-    )
-    # Dates with objects whose rows were all filtered out: replace their partition with an empty one.
-    emptied = counts.where(F.col("has_objects") & F.col("row_count").isNull()).select("partition_date")
+    # Dates with objects that gave no rows this time: their partition, old rows included, becomes an empty one.
+    emptied = dates.join(present, "partition_date", "left_semi").where(~F.col("partition_date").isin(filled))
     for row in emptied.toLocalIterator():
         write_date_partition(rows.limit(0), silver_path, row["partition_date"])
     in_range = F.col("partition_date").between(lo.isoformat(), hi.isoformat())

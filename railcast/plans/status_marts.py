@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from railcast.functions.features import GOOD_SERVICE, SERVICE_CLOSED
 from railcast.functions.text import normalize_reason, casefold_nfkc
+from railcast.functions.timeparse import utc_literal
 from railcast.operators.runs import number_runs
 from railcast.plans.sql_fragments import status_silver_ctes, weather_silver_ctes
 
@@ -162,7 +163,7 @@ def latest_snapshot_rows(status: DataFrame) -> DataFrame:
 
 def line_status_current(status: DataFrame, as_of) -> DataFrame:
     """Every line's status as of instant ``as_of``, from its most recent snapshot."""
-    cutoff = F.lit(as_of).cast("timestamp")
+    cutoff = utc_literal(as_of)
     return latest_snapshot_rows(status.where(F.col("ingested_at") <= cutoff)).select(*CURRENT_COLUMNS)
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railcast.operators.runs import number_consecutive
 from railcast.plans.sql_fragments import status_silver_ctes, weather_silver_ctes
 from railcast.schemas import SILVER_WEATHER_COLUMNS
 
@@ -86,8 +85,11 @@ def rolling_precip_24h(latest: DataFrame) -> DataFrame:
 
 
 def heavy_rain_spells(latest: DataFrame) -> DataFrame:
-    heavy = latest.where("is_heavy_rain").withColumn("_h", F.floor(F.unix_seconds("observation_time") / 3600))
-    runs = number_consecutive(heavy, ["point_id"], F.col("_h"))
+    by_time = Window.partitionBy("point_id").orderBy("observation_time")
+    at = F.unix_micros("observation_time")
+    follows = F.coalesce(at - F.lag(at).over(by_time) == 3_600_000_000, F.lit(False))
+    heavy = latest.where("is_heavy_rain").withColumn("_starts", (~follows).cast("int"))
+    runs = heavy.withColumn("run_id", F.sum("_starts").over(by_time))
     return runs.groupBy("point_id", "run_id").agg(
         F.min("observation_time").alias("start_time"),
         F.max("observation_time").alias("end_time"),

@@ -33,11 +33,14 @@ HOURLY_FIELDS = (
     ("cloud_cover", "cloud_cover_pct"),
 )
 
+# Whole-number measures are read as double: providers also write 2 as 2.0.
+WHOLE_MEASURES = ("weather_code", "cloud_cover_pct")
+
 FORECAST_ENVELOPE_DDL = (
     "ingested_at string, source string, records struct<hourly struct<"
     "time array<string>, temperature_2m array<double>, precipitation array<double>, "
-    "wind_speed_10m array<double>, visibility array<double>, weather_code array<bigint>, "
-    "cloud_cover array<bigint>, relative_humidity_2m array<bigint>>>"
+    "wind_speed_10m array<double>, visibility array<double>, weather_code array<double>, "
+    "cloud_cover array<double>, relative_humidity_2m array<double>>>"
 )
 
 SILVER_LINE_STATUS = T.StructType(

@@ -77,10 +77,11 @@ def land_responses(responses: DataFrame, bronze_root: str, manifest_path: str) -
     """
     env = envelopes(responses)
     one_per_key = env.groupBy("object_key").agg(
-        F.max(F.struct("ingested_at", "body", "feed", "record_count", "status")).alias("_r")
+        F.max(F.struct("ingested_at", "body", "feed", "record_count", "status")).alias("_r"),
+        F.max(F.when(~F.coalesce(F.col("status").between(200, 299), F.lit(False)), F.coalesce("status", F.lit(-1)))).alias("_failed"),
     ).select(
         F.col("_r.feed").alias("feed"), "object_key", F.col("_r.ingested_at").alias("ingested_at"),
-        F.col("_r.record_count").alias("record_count"), F.col("_r.status").alias("status"),
+        F.col("_r.record_count").alias("record_count"), F.coalesce("_failed", "_r.status").alias("status"),
         F.col("_r.body").alias("body"),
     )
     root = bronze_root.rstrip("/")

@@ -20,14 +20,21 @@ def write_date_partition(df: DataFrame, table_path: str, date: str, column: str
     return int(observation.get.get("rows", 0))
 
 
-def write_date_partitions(df: DataFrame, table_path: str, column: str = "partition_date") -> None:
-    """Write ``df`` partitioned by ``column``, replacing only the partitions present in ``df``."""
+def write_date_partitions(df: DataFrame, table_path: str, column: str = "partition_date") -> list[str]:
+    """Write ``df`` partitioned by ``column``, replacing only the partitions present in ``df``; return their values.
+
+    Rows are rebalanced by ``column`` first, so a small date gets one file and a large one is split.
+    """
+    observation = Observation(f"values_{column}")
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", F.col(column))
+        .observe(observation, F.collect_set(column).alias("values"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(table_path)
     )
+    return sorted(observation.get.get("values") or [])
 
 
 def read_partitioned(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
