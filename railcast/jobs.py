@@ -73,6 +73,13 @@ def silver_line_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return silver.read_silver_line_status(spark, out)
 
 
+def silver_line_status_day(spark: SparkSession, base_dir: str, date: str = "2024-03-31") -> DataFrame:
+    """Run the daily line-status job for one date and return its partition."""
+    out = new_run_dir(spark, "silver-line-status-day")
+    silver.run_silver_line_status(spark, f"{base_dir}/status_objects.parquet", date, out)
+    return silver.read_silver_line_status(spark, out)
+
+
 def silver_weather_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the daily weather job for every date present (one partition per date, as_of = now) and return the written Silver table."""
     out = new_run_dir(spark, "silver-weather-hourly")

@@ -92,3 +92,14 @@ def test_one_failed_response_fails_the_landing(spark, scratch):
     )
     with pytest.raises(Exception, match="HTTP 500"):
         bronze.land_responses(responses, f"file://{scratch}/b", f"{scratch}/m")
+
+
+def test_daily_command(spark, data_root, scratch, capsys):
+    from railcast import daily
+
+    objects = f"{data_root}/sf0.01/status_objects.parquet"
+    rows = daily.main(["line_status", "2024-03-31", objects, f"{scratch}/silver"])
+    assert rows == silver.read_silver_line_status(spark, f"{scratch}/silver").count()
+    assert capsys.readouterr().out == f"line_status 2024-03-31: {rows} rows\n"
+    with pytest.raises(SystemExit):
+        daily.main(["line_status", "2024-3-x", objects, scratch])
