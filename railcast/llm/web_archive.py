@@ -17,6 +17,7 @@ from urllib.parse import quote
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,14 +62,21 @@ def records(stream):
         stream.read(4)
 
 
+def _packed(batches):
+    """Payloads compressed, with their sizes and digests: they are shuffled twice before they reach their archive."""
+    pack = zstandard.ZstdCompressor(level=3)
+    for batch in batches:
+        payloads = batch.column("payload")
+        rows = [(pack.compress(data), len(data), hashlib.sha1(data).digest()) for data in (x.as_py() for x in payloads)]
+        columns = [pa.array(x, t) for x, t in zip(zip(*rows), (pa.binary(), pa.int64(), pa.binary()))] if rows else [payloads, pa.array([], pa.int64()), payloads]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("page_id", "url", "row")), *columns], ["page_id", "url", "row", "payload", "size", "sha1"])
+
+
 def _with_firsts(pages: DataFrame, least_bytes: int) -> DataFrame:
     """Pages with a row number, and in ``first`` the row that holds their payload, if that is another one."""
-    payload = F.coalesce(F.col("html"), F.lit(""))
-    rows = written(
-        pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", payload.alias("html"), F.octet_length(payload).alias("size"),
-                     F.sha1(payload.cast("binary")).alias("sha1"), F.monotonically_increasing_id().alias("row")),
-        "archive-pages",
-    )
+    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
+    numbered = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", payload.alias("payload"), F.monotonically_increasing_id().alias("row"))
+    rows = written(map_batches(numbered, _packed, "page_id bigint, url string, row bigint, payload binary, size bigint, sha1 binary"), "archive-pages")
     firsts = (
         rows.where(F.col("size") >= least_bytes).groupBy(F.col("sha1").alias("of"))
         .agg(F.min(F.struct(F.col("page_id").isNull(), "page_id", "url", "row")).alias("f"), F.count("*").alias("n"))
@@ -111,6 +119,7 @@ def write_archives(pages: DataFrame, least_bytes: int = 0, range_bytes: int = RA
 
     def write(batches):
         out, done, part, number = None, [], None, 0
+        unpack = zstandard.ZstdDecompressor()
         for batch in batches:
             for r in batch.to_pylist():
                 if out is None or r["part"] != part or out.tell() >= file_bytes:
@@ -120,7 +129,7 @@ def write_archives(pages: DataFrame, least_bytes: int = 0, range_bytes: int = RA
                     done.append([own_name(f"{folder}/unfinished", ".warc.gz"), f"{folder}/pages-{part:06}-{number:04}.warc.gz", 0])
                     out = create(done[-1][0])
                 first = r["first"] and name(r["first"]["page_id"], r["first"]["row"])
-                out.write(record(name(r["page_id"], r["row"]), r["url"], r["html"].encode("utf-8", "surrogatepass"), first))
+                out.write(record(name(r["page_id"], r["row"]), r["url"], unpack.decompress(r["payload"]), first))
                 done[-1][2] += 1
         if out:
             out.close()
@@ -132,7 +141,7 @@ def write_archives(pages: DataFrame, least_bytes: int = 0, range_bytes: int = RA
                 rename(old, new)
             yield batch.select(["path", "n_records"])
 
-    placed = ranged.repartition(n_ranges, "part").sortWithinPartitions("part", "page_id", "url", "row")
+    placed = ranged.repartitionById(n_ranges, F.col("part")).sortWithinPartitions("part", "page_id", "url", "row")
     manifest = written(map_batches(placed, write, "temporary string, path string, n_records bigint"), "archive-files")
     return written(map_batches(manifest, finish, "path string, n_records bigint"), "archive-manifest")
 
