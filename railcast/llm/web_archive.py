@@ -63,7 +63,7 @@ def records(stream):
 
 
 def _packed(batches):
-    """Payloads compressed, with their sizes and digests: they are shuffled twice before they reach their archive."""
+    """Payloads compressed, with their sizes and digests: they are stored and shuffled before they reach their archive."""
     pack = zstandard.ZstdCompressor(level=3)
     for batch in batches:
         payloads = batch.column("payload")
@@ -72,17 +72,15 @@ def _packed(batches):
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("page_id", "url", "row")), *columns], ["page_id", "url", "row", "payload", "size", "sha1"])
 
 
-def _with_firsts(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """Pages with a row number, and in ``first`` the row that holds their payload, if that is another one."""
-    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    numbered = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", payload.alias("payload"), F.monotonically_increasing_id().alias("row"))
-    rows = written(map_batches(numbered, _packed, "page_id bigint, url string, row bigint, payload binary, size bigint, sha1 binary"), "archive-pages")
+def _references(rows: DataFrame, least_bytes: int) -> DataFrame:
+    """For rows whose payload another row holds: page_id, url, row, and in ``first`` that other row."""
+    repeatable = rows.where(F.col("size") >= least_bytes).select("page_id", "url", "row", "sha1")
     firsts = (
-        rows.where(F.col("size") >= least_bytes).groupBy(F.col("sha1").alias("of"))
+        repeatable.groupBy(F.col("sha1").alias("of"))
         .agg(F.min(F.struct(F.col("page_id").isNull(), "page_id", "url", "row")).alias("f"), F.count("*").alias("n"))
         .where("n > 1").select("of", F.struct("f.page_id", "f.row").alias("first"))
     )
-    return rows.join(firsts, F.col("sha1") == F.col("of"), "left").withColumn("first", F.when(F.col("first.row") != F.col("row"), F.col("first"))).drop("of", "sha1")
+    return repeatable.join(firsts, F.col("sha1") == F.col("of")).where(F.col("first.row") != F.col("row")).select("page_id", "url", "row", "first")
 
 
 def _range_of(rows: DataFrame, n_ranges: int):
@@ -111,26 +109,33 @@ def write_archives(pages: DataFrame, least_bytes: int = 0, range_bytes: int = RA
     Of equal payloads of ``least_bytes`` or more, the smallest page_id's record holds the payload. Null html is an
     empty payload, a null url is left out, repeated rows are records of their own. No rows: no files.
     """
-    rows = _with_firsts(pages, least_bytes)
+    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
+    numbered = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", payload.alias("payload"), F.monotonically_increasing_id().alias("row"))
+    rows = written(map_batches(numbered, _packed, "page_id bigint, url string, row bigint, payload binary, size bigint, sha1 binary"), "archive-pages")
     folder = new_run_dir(pages.sparkSession, "archives")
     n_ranges = max(1, -(-(rows.agg(F.sum("size")).first()[0] or 0) // range_bytes))
-    ranged = rows.withColumn("part", _range_of(rows, n_ranges))
+    # A reference is a row without payload, sorted in front of the page it belongs to: so payloads are shuffled only once.
+    both = rows.select("page_id", "url", "row", "payload").unionByName(_references(rows, least_bytes), allowMissingColumns=True)
+    ranged = both.withColumn("part", _range_of(rows, n_ranges))
     name = lambda page, row: f"urn:page:{'' if page is None else page}:{row}"
 
     def write(batches):
-        out, done, part, number = None, [], None, 0
+        out, done, part, number, first = None, [], None, 0, None
         unpack = zstandard.ZstdDecompressor()
         for batch in batches:
             for r in batch.to_pylist():
+                if r["payload"] is None:
+                    first = name(r["first"]["page_id"], r["first"]["row"])
+                    continue
                 if out is None or r["part"] != part or out.tell() >= file_bytes:
                     if out:
                         out.close()
                     part, number = r["part"], number + 1 if r["part"] == part else 0
                     done.append([own_name(f"{folder}/unfinished", ".warc.gz"), f"{folder}/pages-{part:06}-{number:04}.warc.gz", 0])
                     out = create(done[-1][0])
-                first = r["first"] and name(r["first"]["page_id"], r["first"]["row"])
                 out.write(record(name(r["page_id"], r["row"]), r["url"], unpack.decompress(r["payload"]), first))
                 done[-1][2] += 1
+                first = None
         if out:
             out.close()
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*done)], ["temporary", "path", "n_records"])
@@ -141,7 +146,7 @@ def write_archives(pages: DataFrame, least_bytes: int = 0, range_bytes: int = RA
                 rename(old, new)
             yield batch.select(["path", "n_records"])
 
-    placed = ranged.repartitionById(n_ranges, F.col("part")).sortWithinPartitions("part", "page_id", "url", "row")
+    placed = ranged.repartitionById(n_ranges, F.col("part")).sortWithinPartitions("part", "page_id", "url", "row", F.col("payload").isNotNull())
     manifest = written(map_batches(placed, write, "temporary string, path string, n_records bigint"), "archive-files")
     return written(map_batches(manifest, finish, "path string, n_records bigint"), "archive-manifest")
 
