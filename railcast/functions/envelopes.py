@@ -21,8 +21,16 @@ def strip_ws(c: Column) -> Column:
     return F.trim(c, F.lit(JSON_WHITESPACE))
 
 
+# Texts below this size always fit into a variant, which holds 128 MiB.
+SURE_TO_FIT = 16 << 20
+
+
 def _wrapped(text: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    """``[text]`` as a variant, null if it is not JSON. Valid JSON too large for a variant is an error, not null."""
+    array = F.concat(F.lit("["), text, F.lit("]"))
+    too_large = (F.octet_length(text) > SURE_TO_FIT) & (F.json_array_length(array) == 1)
+    message = F.concat(F.lit("JSON text too large to read: "), F.octet_length(text).cast("string"), F.lit(" bytes"))
+    return F.coalesce(F.try_parse_json(array), F.when(too_large, F.raise_error(message)))
 
 
 def _single_object(text: Column, wrapped: Column) -> Column:

@@ -312,13 +312,19 @@ def read_silver_weather(spark: SparkSession, path: str) -> DataFrame:
     return read_partitioned(spark, path, SILVER_WEATHER_HOURLY).select(*SILVER_WEATHER_COLUMNS)
 
 
+def _files_per_date(spark: SparkSession, table_path: str) -> DataFrame:
+    """Partitions of a table, empty ones included, and their files. Only the files' names are read."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table_path)
+    return files.groupBy(F.col("partition_date").cast("string").alias("partition_date")).agg(F.count("path").cast("int").alias("files_after"))
+
+
 def compact_table(spark: SparkSession, table_path: str, schema, files_per_partition: int, out_path: str) -> DataFrame:
     """Rewrite a date-partitioned table into at most ``files_per_partition`` files per partition.
 
     Rows are spread over ``(partition_date, salt)`` groups, ``salt`` a hash of the whole row
     modulo the file count; each group goes to one task, so a partition gets at most that many
     files and no row changes. The compacted table is written to ``out_path`` and published whole:
-    readers of the old location are never shown a half-written partition. Returns
+    readers of the old location are never shown a half-written partition. Empty partitions stay, empty. Returns
     ``partition_date, rows_before, rows_after, files_after``.
     """
     if files_per_partition < 1:
@@ -327,11 +333,13 @@ def compact_table(spark: SparkSession, table_path: str, schema, files_per_partit
     cols = [F.col(c) for c in source.columns]
     salt = F.pmod(F.xxhash64(*cols), F.lit(files_per_partition))
     source.repartition(F.col("partition_date"), salt).write.mode("overwrite").partitionBy("partition_date").parquet(out_path)
-    before = source.groupBy("partition_date").agg(F.count(F.lit(1)).alias("rows_before"))
-    files = read_partitioned(spark, out_path, schema).select("partition_date", F.input_file_name().alias("_file"))
-    after = files.groupBy("partition_date", "_file").agg(F.count(F.lit(1)).alias("n")).groupBy("partition_date").agg(
-        F.sum("n").alias("rows_after"), F.count(F.lit(1)).cast("int").alias("files_after")
+    before = _files_per_date(spark, table_path).select("partition_date").join(
+        source.groupBy("partition_date").agg(F.count(F.lit(1)).alias("rows_before")), "partition_date", "left"
     )
+    for row in before.where("rows_before IS NULL").toLocalIterator():
+        write_date_partition(source.limit(0), out_path, row["partition_date"])
+    rows = partition_counts(spark, out_path, schema).withColumnRenamed("row_count", "rows_after")
+    after = _files_per_date(spark, out_path).join(rows, "partition_date", "left")
     return before.join(after, "partition_date", "full_outer").select(
         "partition_date",
         F.coalesce("rows_before", F.lit(0)).alias("rows_before"),

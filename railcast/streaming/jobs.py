@@ -29,13 +29,13 @@ SILVER_TABLE_OF_FEED = {"line_status": "line_status", "forecast": "weather_hourl
 
 def _paths(state_root: str) -> dict:
     root = state_root.rstrip("/")
-    return {name: f"{root}/{name}" for name in ("checkpoint", "log", "silver", "counts", "out", "rows")}
+    return {name: f"{root}/{name}" for name in ("checkpoint", "log", "silver", "counts", "out", "rows", "pending")}
 
 
 # --- Silver refresh -----------------------------------------------------------------------------
 
 
-def hourly_refresh(spark: SparkSession, landing_dir: str, state_root: str, as_of=None) -> None:
+def hourly_refresh(spark: SparkSession, landing_dir: str, state_root: str, as_of=None, max_files: int | None = None) -> None:
     """Keep both Silver tables current: every batch reruns the daily job for each date it
     touched, over all objects of that date consumed so far."""
     p = _paths(state_root)
@@ -55,7 +55,7 @@ def hourly_refresh(spark: SparkSession, landing_dir: str, state_root: str, as_of
                 spark, f"{p['counts']}/silver_table={table}/partition_date={date}", (count,), "row_count bigint"
             )
 
-    run_until_caught_up(landed_stream(spark, landing_dir, ("line_status", "forecast")), p["checkpoint"], handle)
+    run_until_caught_up(landed_stream(spark, landing_dir, ("line_status", "forecast"), max_files_per_trigger=max_files), p["checkpoint"], handle)
 
 
 def hourly_refresh_result(spark: SparkSession, state_root: str) -> DataFrame:
@@ -68,7 +68,7 @@ def hourly_refresh_result(spark: SparkSession, state_root: str) -> DataFrame:
 # --- status counts per network and hour -------------------------------------------------------
 
 
-def status_window_counts(spark: SparkSession, landing_dir: str, state_root: str) -> None:
+def status_window_counts(spark: SparkSession, landing_dir: str, state_root: str, max_files: int | None = None) -> None:
     """Hourly status and disrupted-row counts per network, exact under late and re-landed
     objects: each touched date's contribution is recomputed from its latest landings."""
     p = _paths(state_root)
@@ -83,7 +83,7 @@ def status_window_counts(spark: SparkSession, landing_dir: str, state_root: str)
             )
             partial.write.mode("overwrite").parquet(f"{p['rows']}/partition_date={date}")
 
-    run_until_caught_up(landed_stream(spark, landing_dir, ("line_status",)), p["checkpoint"], handle)
+    run_until_caught_up(landed_stream(spark, landing_dir, ("line_status",), max_files_per_trigger=max_files), p["checkpoint"], handle)
 
 
 def status_window_counts_result(spark: SparkSession, state_root: str) -> DataFrame:
@@ -101,12 +101,13 @@ def status_window_counts_result(spark: SparkSession, state_root: str) -> DataFra
 # --- newest forecast per point and hour ---------------------------------------------------------
 
 
-def weather_latest(spark: SparkSession, landing_dir: str, state_root: str, as_of=None) -> None:
+def weather_latest(spark: SparkSession, landing_dir: str, state_root: str, as_of=None, max_files: int | None = None) -> None:
     """Serve the newest forecast per point and hour, upserted as forecast objects land.
 
     A batch recomputes the Silver rows of each date it touched (its latest landings only) and
     stores them by run date and observation date. The serving table, partitioned by observation
-    date, is then rebuilt only for the observation dates whose rows changed.
+    date, is then rebuilt only for the observation dates whose rows changed. The dates that lose their
+    rows are noted first, so a batch that is repeated after a crash still clears them.
     """
     p = _paths(state_root)
     cutoff = silver.resolve_as_of(as_of)
@@ -116,13 +117,15 @@ def weather_latest(spark: SparkSession, landing_dir: str, state_root: str, as_of
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_to_log(batch, p["log"], batch_id)
+        pending = f"{p['pending']}/batch_id={batch_id}"
+        spark.createDataFrame([], "observation_date string").write.mode("append").parquet(pending)
         affected: set[str] = set()
         for (date,) in touched(batch):
             log = read_log(spark, p["log"], date)
             target = f"{p['rows']}/partition_date={date}"
             try:
                 before = spark.read.schema(rows_schema).option("basePath", target).parquet(target)
-                affected.update(r[0] for r in before.select("observation_date").distinct().collect())
+                before.select("observation_date").distinct().write.mode("append").parquet(pending)
             except AnalysisException:
                 pass  # first time this run date is seen: nothing stored yet
             rows = silver.weather_rows(obj.on_date(log, date), cutoff).withColumn(
@@ -131,6 +134,7 @@ def weather_latest(spark: SparkSession, landing_dir: str, state_root: str, as_of
             rows.write.mode("overwrite").partitionBy("observation_date").parquet(target)
             after = spark.read.schema(rows_schema).option("basePath", target).parquet(target)
             affected.update(r[0] for r in after.select("observation_date").distinct().collect())
+        affected.update(r[0] for r in spark.read.schema("observation_date string").parquet(pending).distinct().collect())
         if not affected:
             return
         stored = spark.read.schema(rows_schema).option("basePath", p["rows"]).parquet(p["rows"])
@@ -138,9 +142,11 @@ def weather_latest(spark: SparkSession, landing_dir: str, state_root: str, as_of
         serving = newest_per_hour(cells.select(*SILVER_WEATHER_COLUMNS)).withColumn(
             "observation_date", F.date_format("observation_time", "yyyy-MM-dd")
         )
-        write_date_partitions(serving, p["out"], column="observation_date")
+        filled = write_date_partitions(serving, p["out"], column="observation_date")
+        for date in sorted(affected.difference(filled)):
+            write_date_partition(serving.limit(0), p["out"], date, column="observation_date")
 
-    run_until_caught_up(landed_stream(spark, landing_dir, ("forecast",)), p["checkpoint"], handle)
+    run_until_caught_up(landed_stream(spark, landing_dir, ("forecast",), max_files_per_trigger=max_files), p["checkpoint"], handle)
 
 
 def weather_latest_result(spark: SparkSession, state_root: str) -> DataFrame:
@@ -164,7 +170,7 @@ def _key_bucket():
     return F.pmod(F.xxhash64("object_key"), F.lit(KEY_BUCKETS)).cast("int")
 
 
-def disruption_records_stream(spark: SparkSession, landing_dir: str, state_root: str) -> None:
+def disruption_records_stream(spark: SparkSession, landing_dir: str, state_root: str, max_files: int | None = None) -> None:
     """Flatten notices as disruption objects land; a re-landed key's rows are replaced.
 
     A key resolves to its latest landing over all its landings, whatever their partition
@@ -189,7 +195,7 @@ def disruption_records_stream(spark: SparkSession, landing_dir: str, state_root:
                 markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
         write_date_partitions(records.unionByName(markers), p["out"], column="bucket")
 
-    run_until_caught_up(landed_stream(spark, landing_dir, ("disruptions",)), p["checkpoint"], handle)
+    run_until_caught_up(landed_stream(spark, landing_dir, ("disruptions",), max_files_per_trigger=max_files), p["checkpoint"], handle)
 
 
 def disruption_records_result(spark: SparkSession, state_root: str) -> DataFrame:
@@ -205,7 +211,7 @@ def disruption_records_result(spark: SparkSession, state_root: str) -> DataFrame
 # --- disruption alerts ---------------------------------------------------------------------------
 
 
-def disruption_alerts(spark: SparkSession, landing_dir: str, state_root: str) -> None:
+def disruption_alerts(spark: SparkSession, landing_dir: str, state_root: str, max_files: int | None = None) -> None:
     """Keep every line's snapshot history (disrupted or not, worst severity) current as status
     objects land; alerts are derived from the whole history, so a late snapshot revises them."""
     p = _paths(state_root)
@@ -221,7 +227,7 @@ def disruption_alerts(spark: SparkSession, landing_dir: str, state_root: str) ->
             )
             snaps.write.mode("overwrite").parquet(f"{p['rows']}/partition_date={date}")
 
-    run_until_caught_up(landed_stream(spark, landing_dir, ("line_status",)), p["checkpoint"], handle)
+    run_until_caught_up(landed_stream(spark, landing_dir, ("line_status",), max_files_per_trigger=max_files), p["checkpoint"], handle)
 
 
 def disruption_alerts_result(spark: SparkSession, state_root: str) -> DataFrame:
@@ -247,7 +253,7 @@ def disruption_alerts_result(spark: SparkSession, state_root: str) -> DataFrame:
 # --- landing monitor ----------------------------------------------------------------------------
 
 
-def feed_monitor(spark: SparkSession, landing_dir: str, state_root: str, late_after: int = 3600) -> None:
+def feed_monitor(spark: SparkSession, landing_dir: str, state_root: str, late_after: int = 3600, max_files: int | None = None) -> None:
     """Ten-minute landing windows per feed: volume, distinct keys, unreadable and late rows.
 
     Each batch writes its partial counts per feed, window and key under its batch id; the
@@ -268,7 +274,7 @@ def feed_monitor(spark: SparkSession, landing_dir: str, state_root: str, late_af
         )
         partial.write.mode("overwrite").parquet(f"{p['rows']}/batch_id={batch_id}")
 
-    run_until_caught_up(landed_stream(spark, landing_dir), p["checkpoint"], handle)
+    run_until_caught_up(landed_stream(spark, landing_dir, max_files_per_trigger=max_files), p["checkpoint"], handle)
 
 
 def feed_monitor_result(spark: SparkSession, state_root: str) -> DataFrame:

@@ -26,14 +26,13 @@ LANDING_SCHEMA = T.StructType(
 )
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, feeds=None, max_files_per_trigger: int = 2) -> DataFrame:
-    """Stream of landed objects, oldest files first, optionally limited to some feeds."""
+def landed_stream(spark: SparkSession, landing_dir: str, feeds=None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of landed objects, oldest files first, optionally limited to some feeds and to so many files a batch."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    stream = (
-        spark.readStream.schema(LANDING_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
+    reader = spark.readStream.schema(LANDING_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(landing_dir)
     if feeds:
         stream = stream.where(F.col("feed").isin(*feeds))
     return stream

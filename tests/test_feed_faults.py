@@ -6,11 +6,13 @@ import os
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
+from railcast.functions.envelopes import is_json_object
 from railcast.functions.timeparse import only_instant, parse_instant
 from railcast.plans import silver, status_marts, weather_marts
 from railcast.sources import bronze, http
-from railcast.sources.parquet_store import read_partitioned, write_date_partitions
+from railcast.sources.parquet_store import read_partitioned, write_date_partition, write_date_partitions
 from railcast.schemas import SILVER_WEATHER_HOURLY
 
 from tests.helpers import forecast_object
@@ -103,3 +105,23 @@ def test_daily_command(spark, data_root, scratch, capsys):
     assert capsys.readouterr().out == f"line_status 2024-03-31: {rows} rows\n"
     with pytest.raises(SystemExit):
         daily.main(["line_status", "2024-3-x", objects, scratch])
+
+
+def test_valid_json_too_large_for_a_variant_fails_loudly(spark):
+    items = F.repeat(F.lit("1,"), (F.col("id") + 30_000_000).cast("int"))
+    body = spark.range(1).select(F.concat(F.lit('{"records":['), items, F.lit("1]}")).alias("body"))
+    with pytest.raises(Exception, match="too large to read"):
+        body.select(is_json_object(F.col("body"))).collect()
+    broken = body.select(F.concat("body", F.lit("{")).alias("body"))
+    assert broken.select(is_json_object(F.col("body"))).first()[0] is False
+
+
+def test_compaction_keeps_empty_partitions(spark, scratch):
+    fields = [SILVER_WEATHER_HOURLY["point_id"], SILVER_WEATHER_HOURLY["partition_date"]]
+    schema = SILVER_WEATHER_HOURLY.__class__(fields)
+    rows = spark.createDataFrame([(7, "2024-03-01"), (8, "2024-03-01")], schema)
+    write_date_partition(rows, f"{scratch}/c", "2024-03-01")
+    write_date_partition(rows.limit(0), f"{scratch}/c", "2024-03-02")
+    report = silver.compact_table(spark, f"{scratch}/c", schema, 1, f"{scratch}/d").orderBy("partition_date").collect()
+    assert [tuple(r)[:3] for r in report] == [("2024-03-01", 2, 2), ("2024-03-02", 0, 0)]
+    assert os.path.isdir(f"{scratch}/d/partition_date=2024-03-02")

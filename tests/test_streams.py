@@ -68,7 +68,8 @@ def test_relanded_forecast_replaces_served_values(spark, scratch):
     key = f"weather/forecast/point=7/year=2024/month=06/day=15/hour=08/{run:%Y%m%d_%H%M%S}.json"
 
     def land(landed, temps):
-        row = ("forecast", key, 1, 7, None, 2024, 6, 15, 8, landed, _forecast_body(run, temps))
+        body = _forecast_body(run, temps) if temps else "{"
+        row = ("forecast", key, 1, 7, None, 2024, 6, 15, 8, landed, body)
         spark.createDataFrame([row], LANDING_SCHEMA).write.mode("append").parquet(landing)
 
     land(run, [20.0, 21.0])
@@ -78,3 +79,7 @@ def test_relanded_forecast_replaces_served_values(spark, scratch):
     sj.weather_latest(spark, landing, state, as_of="2030-01-01T00:00:00")
     got = sorted((r.observation_time.hour, r.temperature_c) for r in sj.weather_latest_result(spark, state).collect())
     assert got == [(0, 5.0), (1, 6.0)]
+    # Re-landed broken: the date has no rows any more.
+    land(run + dt.timedelta(minutes=40), None)
+    sj.weather_latest(spark, landing, state, as_of="2030-01-01T00:00:00")
+    assert sj.weather_latest_result(spark, state).count() == 0
