@@ -24,12 +24,16 @@ from railcast.llm.tables import map_batches, read_table
 
 @dataclass(frozen=True)
 class Rule:
-    """``least``: matches whose ``group`` is shorter are dropped, and their text is not searched again."""
+    """``least``: matches whose ``group`` is shorter are dropped, and their text is not searched again.
+
+    ``rest`` is an ordinary regex for what belongs to the secret right after a match, if anything does.
+    """
 
     kind: str
     regex: str
     group: int = 0
     least: int = 0
+    rest: str = ""
 
 
 BASE_RULES = (
@@ -37,10 +41,18 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
+BETWEEN = r"(?:\\[nrt]|[^A-Za-z0-9+/=\x80-\xff-])"
+#: A key reaches to its END line, however its lines are quoted, escaped or indented. Where that line is missing, the key
+#: is its RFC 1421 headers and the long runs of base64, with a last short one if nothing follows it on its line.
+KEY_BODY = (
+    r"(?:[^-]|-(?!----))*+-{5,}END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{BETWEEN}*+(?:Proc-Type: ?4,ENCRYPTED|DEK-Info: ?[A-Z0-9-]+,[0-9A-Fa-f]+))*+"
+    rf"(?:(?:{BETWEEN}*+[A-Za-z0-9+/=]{{16,}}+)++(?:{BETWEEN}++[A-Za-z0-9+/=]++(?=[\x20\t\"',;]*(?:[\r\n\\]|\Z)))?)?"
+)
 RULES = BASE_RULES + (
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{20,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("private_key", r"-----BEGIN (RSA |EC |DSA |OPENSSH )?PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN (RSA |EC |DSA |OPENSSH )?PRIVATE KEY-----", rest=KEY_BODY),
 )
 END = 256  # the symbol after the last byte; no rule takes it
 
@@ -208,6 +220,7 @@ class Scanner:
         self.rules = rules
         self.back = [Nfa(r.regex).reversed() for r in rules]
         self.exact = [re.compile(r.regex.encode()) for r in rules]
+        self.rest = [re.compile(r.rest.encode()) if r.rest else None for r in rules]
         self.steps: list[dict] = [{} for _ in rules]
         rows = [[] for _ in automaton.following]
         self.start, self.stops = rows[0], {}
@@ -262,7 +275,8 @@ class Scanner:
             floors[rule] = end
             least = self.rules[rule].least
             if not least or len(self.exact[rule].fullmatch(data, start, end)[self.rules[rule].group]) >= least:
-                found.append((start, rule, end))
+                more = self.rest[rule] and self.rest[rule].match(data, end)
+                found.append((start, rule, more.end() if more else end))
         if found and len(data) != len(text):
             points = np.cumsum(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
             place = lambda at: int(points[at - 1]) if at else 0
