@@ -34,7 +34,8 @@ ROUNDS = (3, 48, None)
 #: So many coordinates shared with the most typical text of a posting: the first round tries that one alone.
 TYPICAL = 42
 CELLS = 1 << 17
-#: Rows of a posting that meet in a task. A larger one is dealt at random to parts, anew for each of a text's postings.
+#: Rows of a posting that meet in a task. A larger one is dealt to parts, and later rounds bring together the parts' rows
+#: that are not yet in one component.
 GROUP = 8192
 #: In postings up to this size every pair is compared at once.
 FEW = 6
@@ -102,10 +103,11 @@ def full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return written(map_batches(texts.dropDuplicates(["node"]), collect, "node binary, set binary"), "shingle-sets")
 
 
-def _postings(nodes: DataFrame) -> DataFrame:
-    """Every node under its PREFIX rarest values: posting, part, node, and the last byte of each value.
+def _postings(nodes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Every node under its PREFIX rarest values: posting, node, and the last byte of each value.
 
-    Rarity comes from a table of fixed size, which counts values by hash.
+    Rarity comes from a table of fixed size, which counts values by hash. Also returns the postings of more than GROUP
+    rows with their exact count, or None if that table rules them out.
     """
     cell = F.col("value").bitwiseXOR((F.col("pos") * F.lit(SPREAD)).cast("bigint")).bitwiseAND(F.lit(CELLS - 1))
     counted = nodes.select(F.posexplode("values").alias("pos", "value")).groupBy(cell.cast("int").alias("cell")).count().toArrow()
@@ -119,22 +121,50 @@ def _postings(nodes: DataFrame) -> DataFrame:
             cells = (values ^ place * SPREAD) & (CELLS - 1)
             keys = (values & 0xFFFFFFFF) | place << 32
             rare = np.lexsort((keys, load[cells]), axis=1)[:, :PREFIX]
-            parts = np.take_along_axis(load[cells], rare, 1) // GROUP + 1
             near = (values & 0xFF).astype(np.uint8)
-            salt = np.take_along_axis(np.abs(values), (rare + 1) % COORDINATES, 1) + np.random.default_rng(3).integers(0, 1 << 30, rare.shape)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.take_along_axis(keys, rare, 1).ravel()), pa.array((salt % parts).ravel().astype(np.int32)),
-                 batch.column("node").take(pa.array(np.repeat(np.arange(len(values)), PREFIX))), pa.array([x for row in near for x in [row.tobytes()] * PREFIX], pa.binary())],
-                ["posting", "part", "node", "near"],
+                [pa.array(np.take_along_axis(keys, rare, 1).ravel()), batch.column("node").take(pa.array(np.repeat(np.arange(len(values)), PREFIX))),
+                 pa.array([x for row in near for x in [row.tobytes()] * PREFIX], pa.binary())],
+                ["posting", "node", "near"],
             )
 
-    return map_batches(nodes.select("node", "values"), post, "posting bigint, part int, node binary, near binary")
+    postings = written(map_batches(nodes.select("node", "values"), post, "posting bigint, node binary, near binary"), "postings")
+    if load.max() <= GROUP:
+        return postings, None
+    return postings, written(postings.groupBy("posting").count().where(F.col("count") > GROUP), "large-postings")
 
 
-def _candidates(near: np.ndarray, label: np.ndarray, most: int | None) -> tuple[np.ndarray, np.ndarray, bool]:
+def _dealt(rows: DataFrame, large: DataFrame | None, first: bool) -> DataFrame:
+    """``rows`` of postings (with label) with the part in which they meet others, and whether they are guests there.
+
+    In the first round, a large posting's rows are dealt to parts once. Later, its rows outside its largest component
+    are guests that meet every row: hosts and guests are each dealt to groups, and each two groups share a part. So two
+    rows with different labels always meet, and no part has many more than two times GROUP rows.
+    """
+    if large is None:
+        return rows.withColumn("part", F.lit(0).cast("bigint")).withColumn("guest", F.lit(False))
+    groups = lambda count: F.ceil(F.col(count) / GROUP)
+    if first:
+        part = F.coalesce(F.pmod(F.xxhash64("node"), groups("count")), F.lit(0)).cast("bigint")
+        return rows.join(F.broadcast(large), "posting", "left").select(*rows.columns, part.alias("part"), F.lit(False).alias("guest"))
+    labels = rows.join(F.broadcast(large), "posting", "left_semi").groupBy("posting", "label").count()
+    sizes = labels.groupBy("posting").agg(F.sum("count").alias("hosts"), F.max(F.struct("count", "label")).alias("main"))
+    sizes = written(sizes.select("posting", "hosts", (F.col("hosts") - F.col("main.count")).alias("guests"), F.col("main.label").alias("main")), "posting-sizes")
+    numbers = lambda count: F.filter(F.sequence(F.lit(0).cast("bigint"), groups(count)), lambda i: i < groups(count))
+    place = lambda host, guest, is_guest: F.struct((host * groups("guests") + guest).alias("part"), F.lit(is_guest).alias("guest"))
+    as_host = F.transform(numbers("guests"), lambda j: place(F.pmod(F.xxhash64("node"), groups("hosts")), j, False))
+    as_guest = F.transform(numbers("hosts"), lambda i: place(i, F.pmod(F.xxhash64("node"), groups("guests")), True))
+    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("part"), F.lit(False).alias("guest")))
+    places = F.when(F.col("hosts").isNull(), whole).when(F.col("label") == F.col("main"), as_host).otherwise(F.concat(as_host, as_guest))
+    return rows.join(F.broadcast(sizes), "posting", "left").select(*rows.columns, F.explode(places).alias("place")).select(*rows.columns, "place.*")
+
+
+def _candidates(near: np.ndarray, label: np.ndarray, guest: np.ndarray, most: int | None) -> tuple[np.ndarray, np.ndarray, bool]:
     """Pairs of one posting's rows to compare, and whether some were put off."""
     wanted = np.arange(len(near))
-    if most != ROUNDS[0]:  # the largest component is asked by the others
+    if guest.any():
+        wanted = np.flatnonzero(guest)
+    elif most != ROUNDS[0]:  # the largest component is asked by the others
         names, sizes = np.unique(label, return_counts=True)
         wanted = np.flatnonzero(label != names[np.argmax(sizes)])
     left, right, more = [], [], False
@@ -142,7 +172,7 @@ def _candidates(near: np.ndarray, label: np.ndarray, most: int | None) -> tuple[
     typical = int(np.argmax((near[:, None, :] == some[None]).sum(axis=(1, 2))))
     for i in wanted:
         equal = (near == near[i]).sum(axis=1)
-        equal[label == label[i]] = 0
+        equal[(label == label[i]) | guest] = 0
         if most == ROUNDS[0] and equal[typical] >= TYPICAL:
             found, more = np.array([typical]), True
         else:
@@ -177,18 +207,20 @@ def _collisions(postings: DataFrame, most: int | None) -> DataFrame:
             keys, parts = rows.column("posting").to_numpy(), rows.column("part").to_numpy()
             starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (parts[1:] != parts[:-1])]))
             ends = np.append(starts[1:], len(keys))
-            sizes = np.repeat(ends - starts, ends - starts)
+            guest = rows.column("guest").to_numpy()
+            large = (ends - starts > FEW) | np.logical_or.reduceat(guest, starts)
+            small = np.repeat(~large, ends - starts)
             near = np.frombuffer(b"".join(rows.column("near").to_pylist()), np.uint8).reshape(-1, COORDINATES)
             left, right, put_off = [np.empty(0, int)], [np.empty(0, int)], []
             for step in range(1, FEW):
-                i = np.flatnonzero((sizes[:-step] <= FEW) & (keys[:-step] == keys[step:]) & (parts[:-step] == parts[step:]))
+                i = np.flatnonzero(small[:-step] & (keys[:-step] == keys[step:]) & (parts[:-step] == parts[step:]))
                 i = i[(near[i] == near[i + step]).sum(axis=1) >= MATCHES]
                 left.append(i)
                 right.append(i + step)
-            if (large := ends - starts > FEW).any():
+            if large.any():
                 label = np.unique(np.array(rows.column("label").to_pylist(), object), return_inverse=True)[1]
                 for start, end in zip(starts[large], ends[large]):
-                    a, b, more = _candidates(near[start:end], label[start:end], most)
+                    a, b, more = _candidates(near[start:end], label[start:end], guest[start:end], most)
                     left.append(a + start)
                     right.append(b + start)
                     if more:
@@ -230,11 +262,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE) -> DataFrame:
     rows = signatures(docs, width)
     nodes = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("value"), F.min(F.struct("row_key", "values")).alias("r"))
     nodes = written(nodes.select("node", "value", "r.*"), "nodes")
-    postings = written(_postings(nodes), "postings")
+    postings, large = _postings(nodes)
     left, links, sets = postings.withColumn("label", F.col("node")), None, None
     for most in ROUNDS:
-        found = _collisions(left, most)
-        put_off = found.where("a = b").select("posting").distinct()
+        found = _collisions(_dealt(left, large, most == ROUNDS[0]), most)
+        put_off = found.where("a = b").select("posting")
+        if large is not None and most == ROUNDS[0]:
+            put_off = put_off.union(large.select("posting"))
+        put_off = put_off.distinct()
         if sets is None:
             later = postings.join(put_off, "posting", "left_semi").select("node")
             some = found.select(F.col("a").alias("node")).union(found.select("b")).union(later).distinct()
