@@ -21,16 +21,19 @@ def strip_ws(c: Column) -> Column:
     return F.trim(c, F.lit(JSON_WHITESPACE))
 
 
-# Texts below this size always fit into a variant, which holds 128 MiB.
-SURE_TO_FIT = 16 << 20
+# Texts up to this size are parsed into a variant, which takes many times their size in memory and holds 128 MiB at most.
+LARGEST = 16 << 20
 
 
 def _wrapped(text: Column) -> Column:
-    """``[text]`` as a variant, null if it is not JSON. Valid JSON too large for a variant is an error, not null."""
+    """``[text]`` as a variant, null if it is not JSON. Valid JSON over LARGEST bytes is an error, not null.
+
+    Larger texts are only read through once, which takes no memory: a large file of many lines is no error.
+    """
     array = F.concat(F.lit("["), text, F.lit("]"))
-    too_large = (F.octet_length(text) > SURE_TO_FIT) & (F.json_array_length(array) == 1)
     message = F.concat(F.lit("JSON text too large to read: "), F.octet_length(text).cast("string"), F.lit(" bytes"))
-    return F.coalesce(F.try_parse_json(array), F.when(too_large, F.raise_error(message)))
+    refused = F.when(F.json_array_length(array) == 1, F.raise_error(message).cast("variant"))
+    return F.when(F.octet_length(text) > LARGEST, refused).otherwise(F.try_parse_json(array))
 
 
 def _single_object(text: Column, wrapped: Column) -> Column:

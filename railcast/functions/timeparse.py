@@ -22,8 +22,10 @@ def parse_instant(c: Column) -> Column:
     return F.when(c.rlike(DATE_TIME_PATTERN), c.try_cast("timestamp"))
 
 
-def utc_literal(moment: dt.datetime) -> Column:
-    """A constant instant. A naive value is UTC; the Python process's own time zone does not matter."""
+def utc_literal(moment: dt.datetime | str) -> Column:
+    """A constant instant, given as such or as ISO-8601 text. A value without an offset is UTC, wherever Python runs."""
+    if isinstance(moment, str):
+        moment = dt.datetime.fromisoformat(moment)
     if moment.tzinfo is not None:
         moment = moment.astimezone(dt.timezone.utc)
     return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%fZ")).cast("timestamp")
