@@ -118,6 +118,13 @@ def silver_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def silver_rerun_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dates of both Silver tables that late landings have changed since the date's last hourly run."""
+    from railcast.plans import reruns
+
+    return reruns.silver_rerun_dates(obj.read_objects(spark, base_dir, "line_status"), obj.read_objects(spark, base_dir, "forecast"))
+
+
 # --- Bronze reports ------------------------------------------------------------------------
 
 

@@ -81,7 +81,12 @@ def line_status_rows(objects: DataFrame, keep=()) -> DataFrame:
     """
     # The daily job resolves keys within its date, so several dates resolve a key per date.
     latest = obj.latest_landings(objects.select(*obj.OBJECT_COLUMNS), keys=obj.DATED_KEY)
-    envelopes = obj.explode_envelopes(obj.with_partition_date(latest).drop("year", "month", "day", "hour"))
+    return resolved_status_rows(obj.with_partition_date(latest), keep)
+
+
+def resolved_status_rows(latest: DataFrame, keep=()) -> DataFrame:
+    """Silver line-status rows of objects that are the only ones of their key (network_id, partition_date, body)."""
+    envelopes = obj.explode_envelopes(latest.select("network_id", "partition_date", *keep, "body"))
     entries = status_entries(envelopes, keep=("partition_date", *keep))
     severity = integer_from_text(F.col("s.statusSeverity"), "int")
     typed = entries.select(
@@ -185,8 +190,14 @@ def weather_rows(
     table) rows also get ``observation_utc``, the wall clock read in the point's time zone; the
     cutoff then compares that instant, and rows of unknown points are dropped.
     """
+    latest = obj.latest_landings(objects.select(*obj.OBJECT_COLUMNS, "point_id"), keys=obj.DATED_KEY)
+    return resolved_weather_rows(obj.with_partition_date(latest), as_of, with_humidity, points, keep)
+
+
+def resolved_weather_rows(latest: DataFrame, as_of=None, with_humidity: bool = False, points: DataFrame | None = None, keep=()) -> DataFrame:
+    """Silver weather rows of objects that are the only ones of their key (point_id, partition_date, body)."""
     cutoff = _as_of_literal(resolve_as_of(as_of))
-    envelopes = forecast_envelopes(objects)
+    envelopes = obj.explode_envelopes(latest.select("point_id", "partition_date", *keep, "body"))
     hours = forecast_hours(envelopes, keep=("point_id", "partition_date", *keep))
     rows = hours.select(
         *keep,
@@ -212,6 +223,24 @@ def weather_rows(
     return _weather_features(rows).select(*keep, *columns)
 
 
+# --- from files ----------------------------------------------------------------------------
+
+
+def status_rows_from_files(files: DataFrame) -> DataFrame:
+    """Silver line-status rows of landed files (``landed_files.read_landed_files``), each with its file's object_key.
+
+    Files don't say which network's catalog id they belong to, so there is no network_id.
+    """
+    rows = resolved_status_rows(files.withColumn("network_id", F.lit(None).cast("bigint")), keep=("object_key",))
+    return rows.drop("network_id")
+
+
+def weather_rows_from_files(files: DataFrame, as_of=None) -> DataFrame:
+    """Silver weather rows of landed forecast files; the point is the one that the key names."""
+    point = F.regexp_extract("object_key", r"point=(\d+)/", 1).try_cast("bigint")
+    return resolved_weather_rows(files.withColumn("point_id", point), as_of, keep=("object_key",))
+
+
 def silver_weather_rows(objects: DataFrame, date: str, as_of=None, **kwargs) -> DataFrame:
     return weather_rows(obj.on_date(objects, date), as_of, **kwargs)
 

@@ -106,5 +106,5 @@ def land_responses(responses: DataFrame, bronze_root: str, manifest_path: str) -
 
 
 def read_bronze_json(spark, bronze_root: str, feed_prefix: str, schema: str) -> DataFrame:
-    """Read landed envelopes back with a fixed schema (JSON Lines, one envelope per line)."""
+    """Read landed envelopes of one line each back with a fixed schema; ``landed_files`` reads files of any form."""
     return spark.read.schema(schema).json(f"{bronze_root.rstrip('/')}/{feed_prefix}")
