@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railcast.llm.components import smallest_reachable
-from railcast.llm.tables import map_batches, read_table, written
+from railcast.llm.tables import map_batches, read_table, slices, written
 
 SHINGLE = 2
 PERCENT = 80
@@ -70,8 +70,7 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
 
     def sign(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, STEP):
-                part = batch.slice(at, STEP)
+            for part in slices(batch, STEP):
                 hashes, starts = shingle_sets(part.column("text").to_pylist(), width)
                 sizes = np.diff(starts)
                 full = np.flatnonzero(sizes)
@@ -94,8 +93,7 @@ def full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
     def collect(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, STEP):
-                part = batch.slice(at, STEP)
+            for part in slices(batch, STEP):
                 hashes, starts = shingle_sets(part.column("text").to_pylist(), width)
                 yield pa.RecordBatch.from_arrays([part.column("node"), pa.array([hashes[a:b].tobytes() for a, b in zip(starts, starts[1:])], pa.binary())], ["node", "set"])
 
@@ -146,8 +144,8 @@ def _dealt(rows: DataFrame, large: DataFrame | None, first: bool) -> DataFrame:
     groups = lambda count: F.ceil(F.col(count) / GROUP)
     if first:
         part = F.coalesce(F.pmod(F.xxhash64("node"), groups("count")), F.lit(0)).cast("bigint")
-        return rows.join(F.broadcast(large), "posting", "left").select(*rows.columns, part.alias("part"), F.lit(False).alias("guest"))
-    labels = rows.join(F.broadcast(large), "posting", "left_semi").groupBy("posting", "label").count()
+        return rows.join(large, "posting", "left").select(*rows.columns, part.alias("part"), F.lit(False).alias("guest"))
+    labels = rows.join(large, "posting", "left_semi").groupBy("posting", "label").count()
     sizes = labels.groupBy("posting").agg(F.sum("count").alias("hosts"), F.max(F.struct("count", "label")).alias("main"))
     sizes = written(sizes.select("posting", "hosts", (F.col("hosts") - F.col("main.count")).alias("guests"), F.col("main.label").alias("main")), "posting-sizes")
     numbers = lambda count: F.filter(F.sequence(F.lit(0).cast("bigint"), groups(count)), lambda i: i < groups(count))
@@ -156,7 +154,7 @@ def _dealt(rows: DataFrame, large: DataFrame | None, first: bool) -> DataFrame:
     as_guest = F.transform(numbers("hosts"), lambda i: place(i, F.pmod(F.xxhash64("node"), groups("guests")), True))
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("part"), F.lit(False).alias("guest")))
     places = F.when(F.col("hosts").isNull(), whole).when(F.col("label") == F.col("main"), as_host).otherwise(F.concat(as_host, as_guest))
-    return rows.join(F.broadcast(sizes), "posting", "left").select(*rows.columns, F.explode(places).alias("place")).select(*rows.columns, "place.*")
+    return rows.join(sizes, "posting", "left").select(*rows.columns, F.explode(places).alias("place")).select(*rows.columns, "place.*")
 
 
 def _candidates(near: np.ndarray, label: np.ndarray, guest: np.ndarray, most: int | None) -> tuple[np.ndarray, np.ndarray, bool]:

@@ -19,8 +19,8 @@ SKETCH_SIZE = 800
 SLACK = {"symbol_share": 0.1, "dup_line_share": 0.5, "repeat_share": 0.2, "word_length": 3.0}
 #: Interquartile ranges above the upper quartile.
 FENCE = 6.0
-#: A source with fewer documents in a language uses the limits of the whole language.
-LEAST_GROUP = 200
+#: So many documents of a group have limits twice as wide as the group's spread alone would give.
+FEW = 20
 
 
 def repeated_words(words: Column) -> Column:
@@ -80,25 +80,17 @@ def with_measures(docs: DataFrame, keep: Column) -> DataFrame:
 def group_limits(measured: DataFrame) -> DataFrame:
     """Per language and source the highest usual value of each measure, from documents that pass the plain rules.
 
-    Sketches are merged: those of a language's sources make up the language's own, which stands in for
-    a source with fewer than ``LEAST_GROUP`` documents.
+    The fewer documents a group has, the less its quantiles say, and the wider its limits are: twice as wide for
+    ``FEW`` documents, and hardly wider for thousands.
     """
-    sketches = written(
-        measured.where(~F.col("base_failed")).groupBy("lang", "source")
-        .agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(m, F.lit(SKETCH_SIZE)).alias(m) for m in SLACK)),
-        "quality-sketches",
-    )
-
     def limit(sketch: Column, slack: float) -> Column:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return high + F.greatest(F.lit(slack), FENCE * (high - low))
+        return high + F.greatest(F.lit(slack), FENCE * (high - low)) * (1 + FEW / F.col("n"))
 
-    by_lang = sketches.groupBy(F.col("lang").alias("of")).agg(*(F.kll_merge_agg_double(m, F.lit(SKETCH_SIZE)).alias(f"{m}_all") for m in SLACK))
-    own = F.col("n") >= LEAST_GROUP
-    limits = sketches.join(by_lang, F.col("lang").eqNullSafe(F.col("of"))).select(
-        "lang", "source", *(limit(F.when(own, F.col(m)).otherwise(F.col(f"{m}_all")), slack).alias(m) for m, slack in SLACK.items())
+    sketches = measured.where(~F.col("base_failed")).groupBy("lang", "source").agg(
+        F.count("*").alias("n"), *(F.kll_sketch_agg_double(m, F.lit(SKETCH_SIZE)).alias(m) for m in SLACK)
     )
-    return written(limits, "quality-limits")
+    return written(sketches.select("lang", "source", *(limit(F.col(m), slack).alias(m) for m, slack in SLACK.items())), "quality-limits")
 
 
 def judged(docs: DataFrame, keep: Column) -> DataFrame:

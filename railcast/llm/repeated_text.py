@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railcast.llm.tables import map_batches, read_table, written
+from railcast.llm.tables import map_batches, read_table, slices, written
 
 LENGTH = 400
 ANCHOR = LENGTH // 2
@@ -99,28 +99,22 @@ def equal_strings(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, leng
 
 
 def _scan(docs: DataFrame) -> DataFrame:
-    """A row per window; and one per text, without anchor, that has its size as ``start`` and its digest."""
+    """A row per window of every text."""
 
     def scan(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
+            for part in slices(batch, 200):
                 texts = [(t or "").encode("utf-8", "surrogatepass") for t in part.column("text").to_pylist()]
-                sizes = pa.array([len(t) for t in texts], pa.int64())
-                none = lambda kind, n=len(texts): pa.nulls(n, kind)
-                names = ["doc_id", "row_key", "start", "n_starts", "place", "anchor", "content", "sha256"]
-                shas = pa.array([hashlib.sha256(t).hexdigest() for t in texts])
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("row_key"), sizes, none(pa.int64()), none(pa.int64()), none(pa.int64()), none(pa.int64()), shas], names)
                 found = [(key, t, *w) for key, t in zip(part.column("row_key").to_pylist(), texts) for w in windows(t)]
                 if found:
                     keys = np.concatenate([np.full(len(f[2]), f[0]) for f in found])
                     content = [xxhash.xxh3_64_intdigest(t[s : s + n + LENGTH - 1]) for _, t, ss, ns, _, _ in found for s, n in zip(ss.tolist(), ns.tolist())]
                     start, n_starts, place, anchor = (np.concatenate([f[i] for f in found]) for i in range(2, 6))
-                    columns = [none(pa.int64(), len(keys)), *map(pa.array, (keys, start, n_starts, place - start, anchor, np.array(content, np.uint64).view(np.int64))), none(pa.string(), len(keys))]
-                    yield pa.RecordBatch.from_arrays(columns, names)
+                    columns = keys, start, n_starts, place - start, anchor, np.array(content, np.uint64).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["row_key", "start", "n_starts", "place", "anchor", "content"])
 
-    fields = "doc_id bigint, row_key bigint, start bigint, n_starts bigint, place bigint, anchor bigint, content bigint, sha256 string"
-    return written(map_batches(docs, scan, fields), "windows")
+    fields = "row_key bigint, start bigint, n_starts bigint, place bigint, anchor bigint, content bigint"
+    return written(map_batches(docs.select("row_key", "text"), scan, fields), "windows")
 
 
 def _repeated_starts(members: DataFrame) -> DataFrame:
@@ -166,14 +160,14 @@ def _repeated_starts(members: DataFrame) -> DataFrame:
 
 
 def remove_repeated(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): its size in UTF-8 bytes, the bytes and runs removed, and the rest's SHA-256.
+    """Per row of ``docs`` (doc_id, text): its size in UTF-8 bytes, the bytes and runs removed, the rest's SHA-256, and its text.
 
     A byte goes if a 400-byte string over it also starts anywhere else, in the same text or another. Null counts
-    as empty, shorter texts stay whole, and repeated rows count as texts of their own.
+    as empty, shorter texts stay whole, and repeated rows count as texts of their own. Where a cut parts the bytes of
+    a character, ``text`` leaves out what remains of it.
     """
     keyed = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row_key"), "text")
-    scanned = _scan(keyed)
-    places = scanned.where("anchor is not null").drop("doc_id", "sha256")
+    places = _scan(keyed)
     shared = places.groupBy(F.col("anchor").alias("a")).agg(F.count("*").alias("all"), (F.min("content") != F.max("content")).alias("mixed")).where("all > 1").drop("all")
     suspects = written(places.join(shared, F.col("anchor") == F.col("a")).drop("a"), "repeated-anchors")
     texts = written(keyed.select("row_key", "text").join(suspects.select("row_key").distinct(), "row_key", "left_semi"), "repeated-texts").withColumnRenamed("row_key", "key")
@@ -211,17 +205,18 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
                         runs += 1
                     at = max(at, span["last"] + LENGTH)
                 rest = b"".join([*kept, data[at:]])
-                rows.append((key.as_py(), len(data) - len(rest), runs, hashlib.sha256(rest).hexdigest()))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["key", "n_removed", "n_spans", "rest"])
+                rows.append((key.as_py(), len(data) - len(rest), runs, hashlib.sha256(rest).hexdigest(), rest.decode("utf-8", "ignore")))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["key", "n_removed", "n_spans", "sha256", "rest"])
 
     stripped = map_batches(
         by_text.join(texts.dropDuplicates(["key"]), F.col("row_key") == F.col("key")).select("row_key", "text", "spans"), strip,
-        "key bigint, n_removed bigint, n_spans bigint, rest string",
+        "key bigint, n_removed bigint, n_spans bigint, sha256 string, rest string",
     )
-    every = scanned.where("anchor is null").select("doc_id", "row_key", F.col("start").alias("n_bytes"), "sha256")
+    whole = F.coalesce("text", F.lit(""))
     count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
-    return every.join(stripped, F.col("row_key") == F.col("key"), "left").select(
-        "doc_id", "n_bytes", count("n_removed"), count("n_spans"), F.coalesce("rest", "sha256").alias("kept_sha256")
+    return keyed.join(stripped, F.col("row_key") == F.col("key"), "left").select(
+        "doc_id", F.octet_length(whole).cast("long").alias("n_bytes"), count("n_removed"), count("n_spans"),
+        F.coalesce("sha256", F.sha2(whole, 256)).alias("kept_sha256"), F.coalesce("rest", whole).alias("text"),
     )
 
 

@@ -8,6 +8,7 @@ import zipfile
 from collections.abc import Callable
 from functools import lru_cache
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,5 +61,18 @@ def map_batches(df: DataFrame, work: Callable, schema: str) -> DataFrame:
     return df.mapInArrow(work, schema)
 
 
+def slices(batch, most_rows: int, most_bytes: int = 2 << 20):
+    """An Arrow batch in parts of so many rows and bytes at most; a larger row is a part of its own."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0)
+    start = held = 0
+    for row, size in enumerate(sizes.to_pylist()):
+        if row > start and (row - start == most_rows or held + size > most_bytes):
+            yield batch.slice(start, row - start)
+            start, held = row, 0
+        held += size
+    if start < batch.num_rows:
+        yield batch.slice(start)
+
+
 def read_table(spark, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")

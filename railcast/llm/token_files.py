@@ -86,8 +86,11 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
 
 def train_dictionary(docs: DataFrame, tokenizer_json: str) -> bytes:
     """The shared dictionary; empty where there is too little text to learn from."""
-    short = docs.where(F.length("text").between(1, SAMPLE_CHARS)).select("text").orderBy(F.xxhash64("text")).limit(SAMPLE_DOCS)
-    texts = [r.text for r in short.collect()]
+    short = docs.where(F.length("text").between(1, SAMPLE_CHARS)).select("text", F.xxhash64("text").alias("hash"))
+    # About twice the sample leaves the executors, however many partitions there are.
+    share = min(1.0, 2 * SAMPLE_DOCS / max(1, short.count()))
+    few = short.where(F.col("hash") <= int(-(2**63) + share * (2**64 - 1025)))
+    texts = [r.text for r in few.dropDuplicates(["hash"]).orderBy("hash").limit(SAMPLE_DOCS).collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, list(map(_encoder(tokenizer_json).encode, texts))).as_bytes()
     except zstandard.ZstdError:
