@@ -65,7 +65,7 @@ def _records_lengths(feed: Column, envelopes: Column) -> Column:
     lengths = F.transform(
         envelopes,
         lambda e: F.coalesce(
-            F.size(F.from_json(e["envelope"], "records array<struct<_unused string>>")["records"]),
+            F.size(F.from_json(e["envelope"], "records array<string>")["records"]),
             F.lit(0),
         ),
     )

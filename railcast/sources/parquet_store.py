@@ -37,6 +37,13 @@ def write_date_partitions(df: DataFrame, table_path: str, column: str = "partiti
     return sorted(observation.get.get("values") or [])
 
 
+def replace_dates(df: DataFrame, table_path: str, dates, column: str = "partition_date") -> None:
+    """Replace the partitions ``dates`` with ``df`` in one job. Those that ``df`` has no rows for become empty."""
+    filled = write_date_partitions(df, table_path, column)
+    for date in sorted(set(dates).difference(filled)):
+        write_date_partition(df.limit(0), table_path, date, column)
+
+
 def read_partitioned(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned table with its fixed schema, so the partition column stays text."""
     return spark.read.schema(schema).option("basePath", table_path).parquet(table_path)

@@ -12,8 +12,7 @@ from railcast.functions.timeparse import run_time_from_key
 from railcast.plans import notices, silver
 from railcast.plans.weather_marts import newest_per_hour
 from railcast.schemas import SILVER_WEATHER_COLUMNS
-from railcast.sources import objects as obj
-from railcast.sources.parquet_store import write_date_partition, write_date_partitions
+from railcast.sources.parquet_store import read_partitioned, replace_dates, write_date_partitions
 from railcast.streaming.landing import (
     LANDING_SCHEMA,
     append_to_log,
@@ -21,7 +20,6 @@ from railcast.streaming.landing import (
     read_log,
     run_until_caught_up,
     touched,
-    write_one_row,
 )
 
 SILVER_TABLE_OF_FEED = {"line_status": "line_status", "forecast": "weather_hourly"}
@@ -36,24 +34,25 @@ def _paths(state_root: str) -> dict:
 
 
 def hourly_refresh(spark: SparkSession, landing_dir: str, state_root: str, as_of=None, max_files: int | None = None) -> None:
-    """Keep both Silver tables current: every batch reruns the daily job for each date it
-    touched, over all objects of that date consumed so far."""
+    """Keep both Silver tables current: every batch rebuilds the dates it touched, all in one job
+    per table, from all objects of those dates consumed so far."""
     p = _paths(state_root)
     cutoff = silver.resolve_as_of(as_of)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_to_log(batch, p["log"], batch_id)
-        for date, feed in touched(batch, "feed"):
-            table = SILVER_TABLE_OF_FEED[feed]
-            objects = obj.on_date(read_log(spark, p["log"], date).where(F.col("feed") == feed), date)
-            if feed == "line_status":
-                rows = silver.line_status_rows(objects)
-            else:
-                rows = silver.weather_rows(objects, cutoff)
-            count = write_date_partition(rows, f"{p['silver']}/{table}", date)
-            write_one_row(
-                spark, f"{p['counts']}/silver_table={table}/partition_date={date}", (count,), "row_count bigint"
-            )
+        seen = touched(batch, "feed")
+        for feed, table in SILVER_TABLE_OF_FEED.items():
+            dates = [date for date, of in seen if of == feed]
+            if not dates:
+                continue
+            objects = read_log(spark, p["log"], dates).where(F.col("feed") == feed)
+            rows = silver.line_status_rows(objects) if feed == "line_status" else silver.weather_rows(objects, cutoff)
+            replace_dates(rows, f"{p['silver']}/{table}", dates)
+            stored = read_partitioned(spark, f"{p['silver']}/{table}", rows.schema).where(F.col("partition_date").isin(dates))
+            counts = stored.groupBy("partition_date").agg(F.count(F.lit(1)).alias("row_count"))
+            every = spark.createDataFrame([(date,) for date in dates], "partition_date string").join(counts, "partition_date", "left")
+            write_date_partitions(every.na.fill(0), f"{p['counts']}/silver_table={table}")
 
     run_until_caught_up(landed_stream(spark, landing_dir, ("line_status", "forecast"), max_files_per_trigger=max_files), p["checkpoint"], handle)
 
@@ -75,13 +74,14 @@ def status_window_counts(spark: SparkSession, landing_dir: str, state_root: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_to_log(batch, p["log"], batch_id)
-        for (date,) in touched(batch):
-            log = read_log(spark, p["log"], date)
-            rows = silver.line_status_rows(obj.on_date(log, date)).where(F.col("ingested_at").isNotNull())
-            partial = rows.groupBy("network_id", F.date_trunc("hour", "ingested_at").alias("window_start")).agg(
-                F.count(F.lit(1)).alias("status_rows"), F.count_if("is_disrupted").alias("disrupted_rows")
-            )
-            partial.write.mode("overwrite").parquet(f"{p['rows']}/partition_date={date}")
+        dates = [date for (date,) in touched(batch)]
+        if not dates:
+            return
+        rows = silver.line_status_rows(read_log(spark, p["log"], dates)).where(F.col("ingested_at").isNotNull())
+        partial = rows.groupBy("partition_date", "network_id", F.date_trunc("hour", "ingested_at").alias("window_start")).agg(
+            F.count(F.lit(1)).alias("status_rows"), F.count_if("is_disrupted").alias("disrupted_rows")
+        )
+        replace_dates(partial, p["rows"], dates)
 
     run_until_caught_up(landed_stream(spark, landing_dir, ("line_status",), max_files_per_trigger=max_files), p["checkpoint"], handle)
 
@@ -104,9 +104,9 @@ def status_window_counts_result(spark: SparkSession, state_root: str) -> DataFra
 def weather_latest(spark: SparkSession, landing_dir: str, state_root: str, as_of=None, max_files: int | None = None) -> None:
     """Serve the newest forecast per point and hour, upserted as forecast objects land.
 
-    A batch recomputes the Silver rows of each date it touched (its latest landings only) and
-    stores them by run date and observation date. The serving table, partitioned by observation
-    date, is then rebuilt only for the observation dates whose rows changed. The dates that lose their
+    A batch recomputes the Silver rows of the dates it touched (their latest landings only) and
+    stores them by run date. The serving table, partitioned by observation date, is then rebuilt only
+    for the observation dates whose rows changed. The dates that lose their
     rows are noted first, so a batch that is repeated after a crash still clears them.
     """
     p = _paths(state_root)
@@ -119,32 +119,25 @@ def weather_latest(spark: SparkSession, landing_dir: str, state_root: str, as_of
         append_to_log(batch, p["log"], batch_id)
         pending = f"{p['pending']}/batch_id={batch_id}"
         spark.createDataFrame([], "observation_date string").write.mode("append").parquet(pending)
-        affected: set[str] = set()
-        for (date,) in touched(batch):
-            log = read_log(spark, p["log"], date)
-            target = f"{p['rows']}/partition_date={date}"
-            try:
-                before = spark.read.schema(rows_schema).option("basePath", target).parquet(target)
-                before.select("observation_date").distinct().write.mode("append").parquet(pending)
-            except AnalysisException:
-                pass  # first time this run date is seen: nothing stored yet
-            rows = silver.weather_rows(obj.on_date(log, date), cutoff).withColumn(
-                "observation_date", F.date_format("observation_time", "yyyy-MM-dd")
-            ).drop("partition_date")
-            rows.write.mode("overwrite").partitionBy("observation_date").parquet(target)
-            after = spark.read.schema(rows_schema).option("basePath", target).parquet(target)
-            affected.update(r[0] for r in after.select("observation_date").distinct().collect())
-        affected.update(r[0] for r in spark.read.schema("observation_date string").parquet(pending).distinct().collect())
+        dates = [date for (date,) in touched(batch)]
+        if not dates:
+            return
+        of_dates = lambda: spark.read.schema(rows_schema).parquet(p["rows"]).where(F.col("partition_date").isin(dates)).select("observation_date").distinct()
+        try:
+            of_dates().write.mode("append").parquet(pending)
+        except AnalysisException:
+            pass  # nothing is stored yet
+        rows = silver.weather_rows(read_log(spark, p["log"], dates), cutoff)
+        replace_dates(rows.withColumn("observation_date", F.date_format("observation_time", "yyyy-MM-dd")), p["rows"], dates)
+        affected = {r[0] for r in of_dates().union(spark.read.schema("observation_date string").parquet(pending)).distinct().collect()}
         if not affected:
             return
-        stored = spark.read.schema(rows_schema).option("basePath", p["rows"]).parquet(p["rows"])
+        stored = spark.read.schema(rows_schema).parquet(p["rows"])
         cells = stored.where(F.col("observation_date").isin(sorted(affected)))
         serving = newest_per_hour(cells.select(*SILVER_WEATHER_COLUMNS)).withColumn(
             "observation_date", F.date_format("observation_time", "yyyy-MM-dd")
         )
-        filled = write_date_partitions(serving, p["out"], column="observation_date")
-        for date in sorted(affected.difference(filled)):
-            write_date_partition(serving.limit(0), p["out"], date, column="observation_date")
+        replace_dates(serving, p["out"], affected, column="observation_date")
 
     run_until_caught_up(landed_stream(spark, landing_dir, ("forecast",), max_files_per_trigger=max_files), p["checkpoint"], handle)
 
@@ -218,14 +211,15 @@ def disruption_alerts(spark: SparkSession, landing_dir: str, state_root: str, ma
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_to_log(batch, p["log"], batch_id)
-        for (date,) in touched(batch):
-            log = read_log(spark, p["log"], date)
-            rows = silver.line_status_rows(obj.on_date(log, date)).where(F.col("ingested_at").isNotNull())
-            snaps = rows.groupBy("line_id", "ingested_at").agg(
-                F.max("is_disrupted").alias("disrupted"),
-                F.min(F.when(F.col("is_disrupted"), F.col("severity"))).alias("severity"),
-            )
-            snaps.write.mode("overwrite").parquet(f"{p['rows']}/partition_date={date}")
+        dates = [date for (date,) in touched(batch)]
+        if not dates:
+            return
+        rows = silver.line_status_rows(read_log(spark, p["log"], dates)).where(F.col("ingested_at").isNotNull())
+        snaps = rows.groupBy("partition_date", "line_id", "ingested_at").agg(
+            F.max("is_disrupted").alias("disrupted"),
+            F.min(F.when(F.col("is_disrupted"), F.col("severity"))).alias("severity"),
+        )
+        replace_dates(snaps, p["rows"], dates)
 
     run_until_caught_up(landed_stream(spark, landing_dir, ("line_status",), max_files_per_trigger=max_files), p["checkpoint"], handle)
 

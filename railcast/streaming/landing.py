@@ -56,15 +56,19 @@ LOG_SCHEMA = T.StructType(
 
 
 def append_to_log(batch: DataFrame, log_path: str, batch_id: int) -> None:
-    """Store a batch under its id, split by partition date so later reads prune by date."""
+    """Store a batch by partition date, then batch, so later reads list only the dates they need.
+
+    A repeated batch replaces what it stored before.
+    """
     dated = batch.withColumn("partition_date", partition_date_string(F.col("year"), F.col("month"), F.col("day")))
-    dated.write.mode("overwrite").partitionBy("partition_date").parquet(f"{log_path.rstrip('/')}/batch_id={batch_id}")
+    stored = dated.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+    stored.option("partitionOverwriteMode", "dynamic").partitionBy("partition_date", "batch_id").parquet(log_path)
 
 
-def read_log(spark: SparkSession, log_path: str, date: str) -> DataFrame:
-    """Every logged object of partition date ``date``, across all batches so far."""
-    log = spark.read.schema(LOG_SCHEMA).option("basePath", log_path).parquet(log_path)
-    return log.where(F.col("partition_date") == date).select(*LANDING_SCHEMA.fieldNames())
+def read_log(spark: SparkSession, log_path: str, dates: list[str]) -> DataFrame:
+    """Every logged object of the partition dates ``dates``, across all batches so far."""
+    folders = [f"{log_path.rstrip('/')}/partition_date={date}" for date in dates]
+    return spark.read.schema(LOG_SCHEMA).option("basePath", log_path).parquet(*folders).select(*LANDING_SCHEMA.fieldNames())
 
 
 def touched(batch: DataFrame, *extra) -> list:
@@ -72,7 +76,3 @@ def touched(batch: DataFrame, *extra) -> list:
     dates = partition_date_string(F.col("year"), F.col("month"), F.col("day")).alias("partition_date")
     rows = batch.select(dates, *extra).distinct().collect()
     return sorted(tuple(r) for r in rows)
-
-
-def write_one_row(spark: SparkSession, path: str, row: tuple, schema: str) -> None:
-    spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").parquet(path)
