@@ -11,6 +11,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from operator import sub
 
 import ahocorasick
 import numpy as np
@@ -26,6 +27,8 @@ LIMIT = 512
 #: Words and pairs of tokens that a Python worker remembers; then it starts afresh.
 KNOWN_WORDS = 1_000_000
 KNOWN_PAIRS = 600_000
+#: Two token ids as one number: an odd factor above all ids, so that the numbers' low bits differ.
+PAIR = 16_777_259
 
 # The tokenizer's white space: Python's without four control characters.
 SPACE, OTHER = r"[^\S\x1c-\x1f]", r"(?:[^\s\w]|[_\x1c-\x1f])"
@@ -54,7 +57,7 @@ class TokenCounter:
         alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
         further = iter(c for c in alphabet if ord(c) > 255)
         self.letters = {b: b if chr(b) in alphabet else next(further) for b in range(256)}
-        self.pairs: dict[int, bool] = {}
+        self.apart, self.merging = set(), set()
         # A contraction's first two letters alone are two words.
         self.start = {w: np.array([1, 1, -1], "<i2").tobytes() for w in ("'re", "'ve", "'ll")}
         self.words = dict(self.start)
@@ -62,31 +65,27 @@ class TokenCounter:
 
     def _stay_apart(self, pair: int) -> bool:
         """Whether merging leaves two tokens as they are when they stand side by side."""
-        both = [self.names[i] for i in divmod(pair, 1 << 24)]
-        apart = self.pairs[pair] = [t.value for t in self.merge("".join(both))] == both
+        both = [self.names[i] for i in divmod(pair, PAIR)]
+        apart = [t.value for t in self.merge("".join(both))] == both
+        (self.apart if apart else self.merging).add(pair)
         return apart
 
     def _learn(self, word: str) -> None:
         """By how much each letter of a new word changes the number of tokens of the prefix that it ends."""
         data = word.encode("utf-8", "surrogatepass")
-        pairs, last, counts, steps = self.pairs, [0], [0], array("h")
+        apart, last, counts, done = self.apart, [0], [0], 0
         for end, (size, token) in self.endings.iter(data.decode("latin-1").translate(self.letters)):  # by end, longest first
-            if end + 1 < len(last):
+            if end < done:
                 continue
             start = end + 1 - size
-            if start:
-                pair = last[start] << 24 | token
-                apart = pairs.get(pair)
-                if not (self._stay_apart(pair) if apart is None else apart):
-                    continue
-            count = counts[start] + 1
-            steps.append(count - counts[-1])
+            if start and (pair := last[start] * PAIR + token) not in apart and (pair in self.merging or not self._stay_apart(pair)):
+                continue
             last.append(token)
-            counts.append(count)
+            counts.append(counts[start] + 1)
+            done = end + 1
         if len(data) > len(word):  # at the last byte of each letter
-            first = (np.frombuffer(data, np.uint8) & 0xC0) != 0x80
-            steps = np.diff(np.array(counts)[np.append(np.flatnonzero(first), len(data))]).astype("<i2")
-        self.words[word] = steps.tobytes()
+            counts = [counts[at] for at, byte in enumerate(data) if byte & 0xC0 != 0x80] + counts[-1:]
+        self.words[word] = array("h", map(sub, counts[1:], counts)).tobytes()
 
     def _split(self, text: str) -> list[str]:
         if not text.isascii():
@@ -125,8 +124,8 @@ class TokenCounter:
             parts.append(self._ordinary(text[at:]) + total)
         if len(self.words) > KNOWN_WORDS:
             self.words = dict(self.start)
-        if len(self.pairs) > KNOWN_PAIRS:
-            self.pairs = {}
+        if len(self.apart) + len(self.merging) > KNOWN_PAIRS:
+            self.apart, self.merging = set(), set()
         return np.concatenate(parts)
 
 
