@@ -1,23 +1,25 @@
 """Near-duplicate documents, found by counting equal MinHash values.
 
-A document's signature has one MinHash value per coordinate. Documents are posted under coordinate and value, and
-two that agree in ``MATCHES`` coordinates are compared on their full sets of two-word shingles. Such a pair also
-agrees in one of the first ``PREFIX`` coordinates of both, in any order that all documents share. The order used puts
-rare values first, so most documents are never posted under the values that many have.
-
-Texts with equal sets are one node of the graph of links. Where many texts are alike, not every pair is compared:
-each text is compared with the best candidates outside its component, with more of them in each round, until no
-candidate outside is left. So large groups of copies cost little, and no link between components is missed.
+A document's signature has one MinHash value per coordinate. Documents are posted under coordinate and value, and two
+that agree in ``MATCHES`` coordinates are candidates. Such a pair also agrees in one of the first ``PREFIX`` coordinates
+of both, in any order that all documents share. The order used puts rare values first, so most documents are never
+posted under the values that many have. Within a posting, documents that are already joined are skipped, so each one
+brings a single row: the first document that candidates lead to.
+
+Documents that candidates lead to form a family. A family's texts meet in one task, or in several if they are long or
+many, and are compared there on their full sets of shingles, again without those already joined. So no pair of texts
+travels, and no link between groups is missed.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railcast.llm.components import smallest_reachable
@@ -29,16 +31,13 @@ COORDINATES = 48
 #: Texts of similarity 0.8 agree in 38 coordinates on average; in fewer than 27 once in 100,000 pairs.
 MATCHES = 27
 PREFIX = COORDINATES - MATCHES + 1
-#: Candidates outside its component that a text is compared with in each round; the last round takes all.
-ROUNDS = (3, 48, None)
-#: So many coordinates shared with the most typical text of a posting: the first round tries that one alone.
-TYPICAL = 42
 CELLS = 1 << 17
-#: Rows of a posting that meet in a task. A larger one is dealt to parts, and later rounds bring together the parts' rows
-#: that are not yet in one component.
+#: Rows of a posting that are compared in a task. All rows of a larger posting are one family without that comparison.
 GROUP = 8192
 #: In postings up to this size every pair is compared at once.
 FEW = 6
+#: Shingles of a family that meet in a task, about.
+BLOCK = 1 << 21
 STEP = 500
 FACTORS = np.random.default_rng(7).integers(1, 2**63, COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)
 SPREAD = 0x9E3779B1
@@ -88,24 +87,51 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
     return written(map_batches(docs, sign, "doc_id bigint, row_key bigint, n_shingles bigint, node binary, values array<int>"), "signatures")
 
 
-def full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The shingle hashes of the ``wanted`` nodes (node, row_key), each from the text of one row."""
+def joined(count: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each of ``count`` items, the first item that links lead to.
 
-    def collect(batches):
-        for batch in batches:
-            for part in slices(batch, STEP):
-                hashes, starts = shingle_sets(part.column("text").to_pylist(), width)
-                yield pa.RecordBatch.from_arrays([part.column("node"), pa.array([hashes[a:b].tobytes() for a, b in zip(starts, starts[1:])], pa.binary())], ["node", "set"])
+    ``alike(i, others)`` tells which of the others item i is linked with. Others that are joined already are left out.
+    """
+    first, rest = np.arange(count), np.arange(count)
+    while len(rest) > 1:
+        start, rest = rest[0], rest[1:]
+        reached = [start]
+        while reached and len(rest):
+            linked = alike(reached.pop(), rest)
+            first[rest[linked]] = start
+            reached.extend(rest[linked].tolist())
+            rest = rest[~linked] if linked.any() else rest
+    return first
+
+
+def _whole_groups(batches, keys: list[str]):
+    """The rows, sorted by ``keys``, as tables that end where a group of equal keys ends."""
+    rest = None
+    for batch in batches:
+        batch = pa.Table.from_batches([batch])
+        rest = batch if rest is None else pa.concat_tables([rest, batch])
+        if len(rest):
+            columns = [rest.column(k).to_numpy() for k in keys]
+            last = int(np.argmax(np.logical_and.reduce([c == c[-1] for c in columns])))
+            if last:
+                yield rest.slice(0, last)
+                rest = rest.slice(last)
+    if rest is not None and len(rest):
+        yield rest
 
-    texts = docs.select(F.col("row_key").alias("key"), "text").join(wanted, F.col("key") == F.col("row_key")).select("node", "text")
-    return written(map_batches(texts.dropDuplicates(["node"]), collect, "node binary, set binary"), "shingle-sets")
 
+def _bounds(rows: pa.Table, keys: list[str]) -> np.ndarray:
+    """Where groups of equal ``keys`` begin, and the number of rows."""
+    columns = [rows.column(k).to_numpy() for k in keys]
+    changes = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return np.concatenate([[0], np.flatnonzero(changes) + 1, [len(rows)]])
 
-def _postings(nodes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+
+def _postings(nodes: DataFrame) -> tuple[DataFrame, bool]:
     """Every node under its PREFIX rarest values: posting, node, and the last byte of each value.
 
-    Rarity comes from a table of fixed size, which counts values by hash. Also returns the postings of more than GROUP
-    rows with their exact count, or None if that table rules them out.
+    Rarity comes from a table of fixed size, which counts values by hash. Also tells whether any posting can have more
+    than GROUP rows.
     """
     cell = F.col("value").bitwiseXOR((F.col("pos") * F.lit(SPREAD)).cast("bigint")).bitwiseAND(F.lit(CELLS - 1))
     counted = nodes.select(F.posexplode("values").alias("pos", "value")).groupBy(cell.cast("int").alias("cell")).count().toArrow()
@@ -126,127 +152,104 @@ def _postings(nodes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
                 ["posting", "node", "near"],
             )
 
-    postings = written(map_batches(nodes.select("node", "values"), post, "posting bigint, node binary, near binary"), "postings")
-    if load.max() <= GROUP:
-        return postings, None
-    return postings, written(postings.groupBy("posting").count().where(F.col("count") > GROUP), "large-postings")
+    return map_batches(nodes.select("node", "values"), post, "posting bigint, node binary, near binary"), bool(load.max() > GROUP)
 
 
-def _dealt(rows: DataFrame, large: DataFrame | None, first: bool) -> DataFrame:
-    """``rows`` of postings (with label) with the part in which they meet others, and whether they are guests there.
-
-    In the first round, a large posting's rows are dealt to parts once. Later, its rows outside its largest component
-    are guests that meet every row: hosts and guests are each dealt to groups, and each two groups share a part. So two
-    rows with different labels always meet, and no part has many more than two times GROUP rows.
-    """
-    if large is None:
-        return rows.withColumn("part", F.lit(0).cast("bigint")).withColumn("guest", F.lit(False))
-    groups = lambda count: F.ceil(F.col(count) / GROUP)
-    if first:
-        part = F.coalesce(F.pmod(F.xxhash64("node"), groups("count")), F.lit(0)).cast("bigint")
-        return rows.join(large, "posting", "left").select(*rows.columns, part.alias("part"), F.lit(False).alias("guest"))
-    labels = rows.join(large, "posting", "left_semi").groupBy("posting", "label").count()
-    sizes = labels.groupBy("posting").agg(F.sum("count").alias("hosts"), F.max(F.struct("count", "label")).alias("main"))
-    sizes = written(sizes.select("posting", "hosts", (F.col("hosts") - F.col("main.count")).alias("guests"), F.col("main.label").alias("main")), "posting-sizes")
-    numbers = lambda count: F.filter(F.sequence(F.lit(0).cast("bigint"), groups(count)), lambda i: i < groups(count))
-    place = lambda host, guest, is_guest: F.struct((host * groups("guests") + guest).alias("part"), F.lit(is_guest).alias("guest"))
-    as_host = F.transform(numbers("guests"), lambda j: place(F.pmod(F.xxhash64("node"), groups("hosts")), j, False))
-    as_guest = F.transform(numbers("hosts"), lambda i: place(i, F.pmod(F.xxhash64("node"), groups("guests")), True))
-    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("part"), F.lit(False).alias("guest")))
-    places = F.when(F.col("hosts").isNull(), whole).when(F.col("label") == F.col("main"), as_host).otherwise(F.concat(as_host, as_guest))
-    return rows.join(sizes, "posting", "left").select(*rows.columns, F.explode(places).alias("place")).select(*rows.columns, "place.*")
-
-
-def _candidates(near: np.ndarray, label: np.ndarray, guest: np.ndarray, most: int | None) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Pairs of one posting's rows to compare, and whether some were put off."""
-    wanted = np.arange(len(near))
-    if guest.any():
-        wanted = np.flatnonzero(guest)
-    elif most != ROUNDS[0]:  # the largest component is asked by the others
-        names, sizes = np.unique(label, return_counts=True)
-        wanted = np.flatnonzero(label != names[np.argmax(sizes)])
-    left, right, more = [], [], False
-    some = near[:: max(1, len(near) // 64)]
-    typical = int(np.argmax((near[:, None, :] == some[None]).sum(axis=(1, 2))))
-    for i in wanted:
-        equal = (near == near[i]).sum(axis=1)
-        equal[(label == label[i]) | guest] = 0
-        if most == ROUNDS[0] and equal[typical] >= TYPICAL:
-            found, more = np.array([typical]), True
-        else:
-            found = np.flatnonzero(equal >= MATCHES)
-            if most and len(found) > most:
-                found, more = found[np.argpartition(-equal[found], most - 1)[:most]], True
-        left.append(np.full(len(found), i))
-        right.append(found)
-    return np.concatenate([*left, wanted[:0]]), np.concatenate([*right, wanted[:0]]), more
-
-
-def _whole_postings(batches):
-    """The rows as tables that end where a posting's part ends."""
-    rest = None
-    for batch in batches:
-        batch = pa.Table.from_batches([batch])
-        rest = batch if rest is None else pa.concat_tables([rest, batch])
-        keys, parts = rest.column("posting").to_numpy(), rest.column("part").to_numpy()
-        last = int(np.argmax((keys == keys[-1]) & (parts == parts[-1])))
-        if last:
-            yield rest.slice(0, last)
-            rest = rest.slice(last)
-    if rest is not None:
-        yield rest
-
-
-def _collisions(postings: DataFrame, most: int | None) -> DataFrame:
-    """Counts equal values within postings: pairs (a, b) to compare. Rows (a, a) name postings with more to compare."""
+def _collisions(postings: DataFrame) -> DataFrame:
+    """Pairs (a, b) that connect all nodes of a posting that enough equal values connect."""
 
     def collide(batches):
-        for rows in _whole_postings(batches):
-            keys, parts = rows.column("posting").to_numpy(), rows.column("part").to_numpy()
-            starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (parts[1:] != parts[:-1])]))
-            ends = np.append(starts[1:], len(keys))
-            guest = rows.column("guest").to_numpy()
-            large = (ends - starts > FEW) | np.logical_or.reduceat(guest, starts)
-            small = np.repeat(~large, ends - starts)
+        for rows in _whole_groups(batches, ["posting"]):
+            keys, bounds = rows.column("posting").to_numpy(), _bounds(rows, ["posting"])
+            sizes = np.diff(bounds)
+            small = np.repeat(sizes <= FEW, sizes)
             near = np.frombuffer(b"".join(rows.column("near").to_pylist()), np.uint8).reshape(-1, COORDINATES)
-            left, right, put_off = [np.empty(0, int)], [np.empty(0, int)], []
+            left, right = [np.empty(0, int)], [np.empty(0, int)]
             for step in range(1, FEW):
-                i = np.flatnonzero(small[:-step] & (keys[:-step] == keys[step:]) & (parts[:-step] == parts[step:]))
+                i = np.flatnonzero(small[:-step] & (keys[:-step] == keys[step:]))
                 i = i[(near[i] == near[i + step]).sum(axis=1) >= MATCHES]
-                left.append(i)
-                right.append(i + step)
-            if large.any():
-                label = np.unique(np.array(rows.column("label").to_pylist(), object), return_inverse=True)[1]
-                for start, end in zip(starts[large], ends[large]):
-                    a, b, more = _candidates(near[start:end], label[start:end], guest[start:end], most)
-                    left.append(a + start)
-                    right.append(b + start)
-                    if more:
-                        put_off.append(start)
-            node, a, b = rows.column("node").combine_chunks(), np.concatenate(left), np.concatenate(right)
-            a, b = np.unique(np.sort(np.column_stack([a, b]), axis=1), axis=0).T
-            a, b = np.append(a, put_off).astype(int), np.append(b, put_off).astype(int)
-            yield pa.RecordBatch.from_arrays([node.take(pa.array(a)), node.take(pa.array(b)), pa.array(keys[a])], ["a", "b", "posting"])
-
-    placed = postings.repartition("posting", "part").sortWithinPartitions("posting", "part", "node")
-    return written(map_batches(placed, collide, "a binary, b binary, posting bigint"), "collisions")
-
-
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
+                left.append(i + step)
+                right.append(i)
+            for k in np.flatnonzero(sizes > FEW):
+                some = near[bounds[k] : bounds[k + 1]]
+                first = joined(len(some), lambda i, rest: (some[rest] == some[i]).sum(axis=1) >= MATCHES)
+                others = np.flatnonzero(first != np.arange(len(some)))
+                left.append(others + bounds[k])
+                right.append(first[others] + bounds[k])
+            node = rows.column("node").combine_chunks()
+            yield pa.RecordBatch.from_arrays([node.take(pa.array(np.concatenate(x))) for x in (left, right)], ["a", "b"])
+
+    return map_batches(postings.repartition("posting").sortWithinPartitions("posting", "node"), collide, "a binary, b binary")
+
+
+def _families(nodes: DataFrame) -> DataFrame:
+    """The nodes that have candidates, with the family that candidates lead to: node, row_key, size, family."""
+    postings, some_large = _postings(nodes)
+    if some_large:
+        large = written(postings.groupBy("posting").agg(F.count("*").alias("rows"), F.min("node").alias("b")).where(F.col("rows") > GROUP), "large-postings")
+        whole = postings.join(large, "posting").select(F.col("node").alias("a"), "b").where("a != b")
+        pairs = _collisions(postings.join(large, "posting", "left_anti")).union(whole)
+    else:
+        pairs = _collisions(postings)
+    reached = smallest_reachable(written(pairs.distinct(), "candidates"), nodes.select("node", "value"))
+    family = reached.select(F.col("node").alias("n"), F.xxhash64("root").alias("family"))
+    return written(nodes.select("node", "row_key", "size").join(family, F.col("node") == F.col("n")).drop("n"), "families")
+
+
+def _links(docs: DataFrame, placed: DataFrame, width: int) -> DataFrame:
+    """Pairs (a, b) that connect all nodes of a family's part (row_key, node, family, part) that links connect."""
 
     def compare(batches):
-        for batch in batches:
-            keep = []
-            for one, other in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist()):
-                one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
-                both, total = len(np.intersect1d(one, other, assume_unique=True)), len(one) + len(other)
-                keep.append(100 * both >= PERCENT * (total - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
-
-    one, other = (sets.select(F.col("node").alias(n), F.col("set").alias(s)) for n, s in (("n1", "one"), ("n2", "other")))
-    full = pairs.join(one, F.col("a") == F.col("n1")).join(other, F.col("b") == F.col("n2")).select("a", "b", "one", "other")
-    return written(map_batches(full, compare, "a binary, b binary"), "linked")
+        for rows in _whole_groups(batches, ["family", "part"]):
+            bounds, node = _bounds(rows, ["family", "part"]), rows.column("node").combine_chunks()
+            left, right = [], []
+            for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                if end - begin < 2:
+                    continue
+                parts = [shingle_sets(p.column("text").to_pylist(), width) for b in rows.slice(begin, end - begin).select(["text"]).to_batches() for p in slices(b, STEP)]
+                sizes = np.concatenate([np.diff(starts) for _, starts in parts])
+                codes = np.unique(np.concatenate([hashes for hashes, _ in parts]), return_inverse=True)[1].astype(np.int32)
+                sets, has = np.split(codes, np.cumsum(sizes)[:-1]), np.zeros(codes.max() + 1, bool)
+
+                def similar(i, rest):
+                    has[sets[i]] = True
+                    both = np.add.reduceat(has[np.concatenate([sets[k] for k in rest])], np.cumsum(sizes[rest]) - sizes[rest], dtype=np.int64)
+                    has[sets[i]] = False
+                    return 100 * both >= PERCENT * (sizes[i] + sizes[rest] - both)
+
+                first = joined(len(sets), similar)
+                others = np.flatnonzero(first != np.arange(len(sets)))
+                left.extend((others + begin).tolist())
+                right.extend((first[others] + begin).tolist())
+            yield pa.RecordBatch.from_arrays([node.take(pa.array(x, pa.int64())) for x in (left, right)], ["a", "b"])
+
+    texts = docs.select(F.col("row_key").alias("key"), "text").join(placed, F.col("key") == F.col("row_key")).dropDuplicates(["row_key", "part"])
+    met = texts.select("family", "part", "node", "text").repartition("family", "part").sortWithinPartitions("family", "part", "node")
+    return written(map_batches(met, compare, "a binary, b binary"), "links")
+
+
+def _blocks(size: str) -> Column:
+    return F.ceil(F.col(size) / BLOCK)
+
+
+def _second_meeting(families: DataFrame, large: DataFrame, labels: DataFrame) -> DataFrame:
+    """Places where texts of ``large`` families meet all those that the first meeting left in other groups.
+
+    Texts outside a family's largest group are guests. All texts are dealt to blocks, guests also to blocks of their
+    own, and each two blocks share a part.
+    """
+    roots = labels.select(F.col("node").alias("n"), "root")
+    rows = families.join(large.select("family"), "family").join(roots, F.col("node") == F.col("n"), "left")
+    rows = written(rows.select("node", "row_key", "size", "family", F.coalesce("root", "node").alias("label")), "large-families")
+    groups = rows.groupBy("family", "label").agg(F.sum("size").alias("size"))
+    sizes = groups.groupBy("family").agg(F.sum("size").alias("all"), F.max(F.struct("size", "label")).alias("main"))
+    sizes = sizes.select("family", "all", (F.col("all") - F.col("main.size")).alias("guests"), F.col("main.label").alias("main")).where("guests > 0")
+    numbers = lambda size: F.sequence(F.lit(0).cast("bigint"), _blocks(size) - 1)
+    block = lambda size: F.pmod(F.xxhash64("node"), _blocks(size))
+    as_host = F.transform(numbers("guests"), lambda guest: block("all") * _blocks("guests") + guest)
+    as_guest = F.transform(numbers("all"), lambda host: host * _blocks("guests") + block("guests"))
+    places = F.when(F.col("label") == F.col("main"), as_host).otherwise(F.array_union(as_host, as_guest))
+    return rows.join(sizes, "family").select("row_key", "node", "family", F.explode(places).alias("part"))
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE) -> DataFrame:
@@ -258,29 +261,18 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(F.col("doc_id").cast("bigint"), "text").alias("row_key"), "text")
     rows = signatures(docs, width)
-    nodes = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("value"), F.min(F.struct("row_key", "values")).alias("r"))
-    nodes = written(nodes.select("node", "value", "r.*"), "nodes")
-    postings, large = _postings(nodes)
-    left, links, sets = postings.withColumn("label", F.col("node")), None, None
-    for most in ROUNDS:
-        found = _collisions(_dealt(left, large, most == ROUNDS[0]), most)
-        put_off = found.where("a = b").select("posting")
-        if large is not None and most == ROUNDS[0]:
-            put_off = put_off.union(large.select("posting"))
-        put_off = put_off.distinct()
-        if sets is None:
-            later = postings.join(put_off, "posting", "left_semi").select("node")
-            some = found.select(F.col("a").alias("node")).union(found.select("b")).union(later).distinct()
-            sets = full_sets(docs, nodes.select("node", "row_key").join(some, "node", "left_semi"), width)
-        linked = _linked(found.where("a != b").select("a", "b").distinct(), sets)
-        links = linked if links is None else links.union(linked)
+    nodes = rows.where("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("value"), F.first("n_shingles").alias("size"), F.min(F.struct("row_key", "values")).alias("r")
+    )
+    nodes = written(nodes.select("node", "value", "size", "r.*"), "nodes")
+    families = _families(nodes)
+    large = written(families.groupBy("family").agg(F.sum("size").alias("all")).where(F.col("all") > BLOCK), "large-families")
+    part = F.coalesce(F.pmod(F.xxhash64("node"), _blocks("all")), F.lit(0)).cast("bigint").alias("part")
+    links = _links(docs, families.join(large, "family", "left").select("row_key", "node", "family", part), width)
+    labels = smallest_reachable(links, nodes.select("node", "value"))
+    if not large.isEmpty():
+        links = links.union(_links(docs, _second_meeting(families, large, labels), width))
         labels = smallest_reachable(links, nodes.select("node", "value"))
-        if put_off.isEmpty():
-            break
-        roots = labels.select(F.col("node").alias("n"), "root")
-        left = postings.join(put_off, "posting", "left_semi").join(roots, F.col("node") == F.col("n"), "left").select(
-            *postings.columns, F.coalesce("root", "node").alias("label")
-        )
     own = nodes.select("node", F.col("value").alias("own")).join(labels.select("node", "value"), "node", "left")
     result = rows.select("doc_id", "row_key", "n_shingles", F.col("node").alias("of")).join(
         own.select("node", F.coalesce("value", "own").alias("least")), F.col("of") == F.col("node"), "left"
