@@ -5,6 +5,9 @@ that number is certain. The fraction is rounded pair by pair: mass, counted in w
 from one document to another until one of them is whole, so a pair's words stay the same in sum. Groups
 of documents do this independently and leave one fractional document each; these meet in the next level
 of a tree, up to one per source.
+
+A document of over 1 % of its source would often be that last one. So such documents, fewer than 100 per source, are
+rounded first, the longest before the others. Each is paired with the rest of its source, which takes up the difference.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ MOST_COPIES = 2.0
 GROUP = 64
 SEED = 17
 WHOLE = 1e-9
+#: A document is long if this many times its size is more than its source's size.
+LONG = 100
 
 
 def source_targets(sized: DataFrame, weights=WEIGHTS, share=SHARE, most=MOST_COPIES) -> DataFrame:
@@ -59,6 +64,31 @@ def _uniform(*parts) -> Column:
     return F.pmod(F.xxhash64(*parts), F.lit(1 << 40)) / F.lit(float(1 << 40))
 
 
+def _round_long(members: Column, most: float) -> Column:
+    """The long documents with whole copies (done), and the target (left) and size (rest) of their source without them."""
+
+    def add(state: Column, doc: Column) -> Column:
+        def choose(rate: Column) -> Column:
+            low = F.floor(rate).cast("double")
+            high = F.least(low + 1, F.lit(float(most)))
+            rises = _uniform(doc["row_key"], state["rest"], F.lit(SEED)) < rate - low
+            miss = lambda copies: let(state["left"] - copies * doc["size"], lambda left: F.greatest(
+                -left, left - most * (state["rest"] - doc["size"]), F.lit(0.5)))  # half a word is no miss
+            first, second = F.when(rises, high).otherwise(low), F.when(rises, low).otherwise(high)
+            return F.when(miss(first) <= miss(second), first).otherwise(second)
+
+        rate = F.greatest(F.lit(0.0), F.least(F.lit(float(most)), state["left"] / state["rest"]))
+        return let(let(rate, choose), lambda copies: F.struct(
+            (state["left"] - copies * doc["size"]).alias("left"),
+            (state["rest"] - doc["size"]).alias("rest"),
+            F.concat(state["done"], F.array(doc.withField("copies", copies))).alias("done"),
+        ))
+
+    none = F.array().cast("array<struct<size:bigint,row_key:bigint,doc_id:bigint,copies:double>>")
+    start = F.struct(F.col("target").alias("left"), F.col("source_size").alias("rest"), none.alias("done"))
+    return F.aggregate(members, start, add)
+
+
 def _settle(held: Column, other: Column, level: int) -> Column:
     """Moves words between two fractional documents until one is whole: (the other, the whole one)."""
 
@@ -116,7 +146,8 @@ def mixing_plan(docs: DataFrame, weights=WEIGHTS, share=SHARE, most=MOST_COPIES,
 
     ``docs`` has doc_id, text and source. One row comes back per input row, repeated ones included. Null
     text and text without words have size 0 and are never taken. The same input gives the same mix.
-    A source misses its target by less than one of its documents.
+    A source misses its target by less than one of its documents, and by less than 1 % of its size if other documents
+    can make up for the long ones.
     """
     sized = written(
         docs.select(
@@ -126,21 +157,28 @@ def mixing_plan(docs: DataFrame, weights=WEIGHTS, share=SHARE, most=MOST_COPIES,
         "mix-sizes",
     )
     targets = written(source_targets(sized, weights, share, most), "mix-targets")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    known = sized.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    is_long = F.col("size") * LONG > F.col("source_size")
+    longest_first = F.reverse(F.sort_array(F.collect_list(F.struct("size", "row_key", F.col("doc_id").cast("bigint").alias("doc_id")))))
+    long = known.where(is_long).groupBy("source", "source_size", "target").agg(longest_first.alias("members"))
+    long = written(long.select("source", "source_size", "target", _round_long(F.col("members"), most).alias("s")), "mix-long")
+    others = long.select(F.col("source").alias("of"), "s.left", "s.rest", F.lit(True).alias("some"))
+    left, rest = (F.when(F.col("some"), F.col(a)).otherwise(F.col(b)) for a, b in (("left", "target"), ("rest", "source_size")))
+    rate = F.when(rest > 0, F.greatest(F.lit(0.0), F.least(F.lit(float(most)), left / rest))).otherwise(0.0)
+    unit = lambda base, part: F.struct(
+        F.col("row_key").alias("key"), "doc_id", "size", "source_size", "target", base.cast("long").alias("base"), part.alias("part")
+    ).alias("unit")
     planned = (
-        sized.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("rate", F.when(F.abs(rate - F.round(rate)) < WHOLE, F.round(rate)).otherwise(rate))
-        .select(
-            "source",
-            F.ceil(F.col("n_docs") / group).cast("long").alias("n_groups"),
-            F.struct(
-                F.col("row_key").alias("key"), "doc_id", "size", "source_size", "target",
-                F.floor("rate").cast("long").alias("base"), (F.col("rate") - F.floor("rate")).alias("part"),
-            ).alias("unit"),
-        )
+        known.where(~is_long)
+        .join(others, F.col("source").eqNullSafe(F.col("of")), "left")
+        .withColumn("rate", rate)
+        .withColumn("rate", F.when(F.abs(F.col("rate") - F.round("rate")) < WHOLE, F.round("rate")).otherwise(F.col("rate")))
+        .select("source", F.ceil(F.col("n_docs") / group).cast("long").alias("n_groups"), unit(F.floor("rate"), F.col("rate") - F.floor("rate")))
     )
+    whole = long.select("source", "source_size", "target", F.explode("s.done").alias("d")).select("source", "source_size", "target", "d.*")
+    whole = whole.select("source", F.lit(1).cast("long").alias("n_groups"), unit(F.col("copies"), F.lit(0.0)))
     open_part = (F.col("unit.part") > 0) & (F.col("unit.part") < 1) & (F.col("unit.size") > 0)
-    results = [planned.where(~open_part)]
+    results = [whole, planned.where(~open_part)]
     left, level = planned.where(open_part), 0
     widest = targets.agg(F.max("n_docs")).first()[0] or 0
     while widest > 0:
