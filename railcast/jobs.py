@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railcast.plans import bronze_reports as br
-from railcast.plans import notices, silver, status_marts as sm, status_weather as sw, weather_marts as wm
+from railcast.plans import co_disruption, notices, silver, status_marts as sm, status_weather as sw, weather_marts as wm
 from railcast.schemas import SILVER_LINE_STATUS, SILVER_WEATHER_HOURLY
 from railcast.session import new_run_dir
 from railcast.sources import objects as obj
@@ -499,3 +499,8 @@ def line_weather_exposure_daily(spark, base_dir):
     return sw.line_weather_exposure_daily(
         status_rows(spark, base_dir), latest_weather(spark, base_dir), lines(spark, base_dir), points(spark, base_dir)
     )
+
+
+def co_disruption_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of a network that are disrupted in the same hours, at least three, as components."""
+    return co_disruption.co_disruption_components(status_rows(spark, base_dir))
