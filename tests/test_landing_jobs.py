@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from railcast.functions.json_text import member_text
 from railcast.plans import archive, reruns, silver
-from railcast.sources import http, ingest
+from railcast.sources import http, ingest, landed_files
 from railcast.sources import objects as obj
 from railcast.sources.landed_files import read_landed_files, write_files
 from tests.helpers import forecast_object, status_object
@@ -47,6 +47,18 @@ def test_files_of_any_form_become_silver_rows(spark, scratch):
     assert read_landed_files(spark, f"{scratch}/b", "transit/one*/year=2024").count() == 1
 
 
+@pytest.mark.parametrize("start_folders", [1, 8, 256])
+def test_many_small_files_are_read_by_few_tasks(spark, scratch, monkeypatch, start_folders):
+    monkeypatch.setattr(landed_files, "START_FOLDERS", start_folders)
+    keys = {f"transit/n{i % 5}/year=2024/month=03/day={i % 28 + 1:02d}/hour={i % 24:02d}/{i}.json": f"é{i}" for i in range(300)}
+    hidden = {"_old/year=2024/month=03/day=01/x.json": "", "transit/n1/year=2024/month=03/day=02/.x.json": ""}
+    write_files(spark.createDataFrame(list((keys | hidden).items()), "path string, body string"), f"file://{scratch}/b", f"{scratch}/written")
+    files = read_landed_files(spark, f"file://{scratch}/b")
+    assert sorted((r.object_key, r.body) for r in files.collect()) == sorted(keys.items())
+    assert files.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert read_landed_files(spark, f"{scratch}/b", "transit/n[12]/*/month=03/day=0?").count() == sum(k[8:10] in ("n1", "n2") and "/day=0" in k for k in keys)
+
+
 def requests_for(spark, names):
     rows = [("line_status", f"transit/{n}/20240301_100000.json", f"/{n}", {}, None, "s", RUN) for n in names]
     return spark.createDataFrame(rows, "feed string, object_key string, url string, params map<string,string>, timeout_s int, source string, run_time timestamp")
