@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from railcast.plans import bronze_reports as br
 from railcast.plans import co_disruption, notices, silver, status_marts as sm, status_weather as sw, weather_marts as wm
 from railcast.schemas import SILVER_LINE_STATUS, SILVER_WEATHER_HOURLY
-from railcast.session import new_run_dir
+from railcast.session import new_run_dir, shared_root
 from railcast.sources import objects as obj
 from railcast.sources.parquet_store import read_partitioned, write_date_partitions
 
@@ -478,6 +478,7 @@ def weather_regime_clusters(spark, base_dir):
     """Weather regimes (wet, windy, dry, mixed) of point-days, for use as model features."""
     from railcast.plans import models
 
+    shared_root(spark)
     return models.weather_regimes(wm.weather_daily_summary(latest_weather(spark, base_dir)))
 
 

@@ -107,6 +107,7 @@ def weather_regimes(daily: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     ``windy``, the driest of the rest ``dry``; any other is ``mixed``.
     """
     days = daily.select("point_id", "local_date", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in REGIME_FEATURES])
+    days = days.checkpoint()  # scaling, clustering, naming and the result each read the days, which come from every forecast
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(REGIME_FEATURES), outputCol="raw"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from railcast import jobs
 from railcast.plans import bronze_reports as br
+from railcast.plans import models
 from railcast.plans import weather_marts as wm
 
 
@@ -74,6 +75,19 @@ def test_classifier_held_out_accuracy(spark, data_root):
     assert scored.hour.min() > pd.Timestamp(hours.ingested_at.min())
 
 
+def test_regimes_read_the_days_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    days = spark.range(40).selectExpr("id AS point_id", "DATE'2024-03-01' AS local_date", *(f"CAST(id % {n} AS DOUBLE) AS {c}" for n, c in enumerate(models.REGIME_FEATURES, 5)))
+    assert models.weather_regimes(days.mapInPandas(counted, days.schema)).count() == 40
+    assert read.value == 40
+
+
 def test_regimes_cover_every_point_day(spark, data_root):
     base = f"{data_root}/sf0.01"
     regimes = jobs.weather_regime_clusters(spark, base).toPandas()
