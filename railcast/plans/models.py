@@ -86,9 +86,22 @@ def _classifier_pipeline() -> Pipeline:
     )
 
 
+def in_even_tasks(rows: DataFrame, keys, at_most: int = 25_000) -> DataFrame:
+    """``rows``, dealt anew by ``keys`` if a task holds over ``at_most`` of them; a task then has about that many.
+
+    Training keeps a task's examples in memory and reads them again for each level of each tree.
+    """
+    per_task = rows.groupBy(F.spark_partition_id().alias("task")).count()
+    total, most = per_task.agg(F.sum("count"), F.max("count")).first()
+    if (most or 0) <= at_most:
+        return rows
+    return rows.repartition(-(-total // at_most), *keys).checkpoint()
+
+
 def train_and_score(features: DataFrame, cutoff: dt.datetime | None, model_path: str) -> DataFrame:
     """Train on examples before ``cutoff``, save the fitted pipeline to ``model_path`` and
     score every example from the cutoff on."""
+    features = in_even_tasks(features, ["line_id", "hour"])
     cut = cutoff or default_cutoff(features)
     cut_lit = F.lit(cut).cast("timestamp")
     model = _classifier_pipeline().fit(features.where(F.col("hour") < cut_lit))

@@ -75,6 +75,15 @@ def test_classifier_held_out_accuracy(spark, data_root):
     assert scored.hour.min() > pd.Timestamp(hours.ingested_at.min())
 
 
+def test_training_examples_are_spread_as_they_grow(spark):
+    for rows in (400, 4000):
+        one_task = spark.range(rows, numPartitions=1)
+        spread = models.in_even_tasks(one_task, ["id"], at_most=100)
+        sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == rows and max(sizes) < 200
+    assert models.in_even_tasks(one_task, ["id"], at_most=4000) is one_task
+
+
 def test_regimes_read_the_days_once(spark):
     read = spark.sparkContext.accumulator(0)
 
