@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railcast.llm.tables import map_batches, read_table
+from railcast.llm.tables import map_batches, read_table, slices
 
 
 @dataclass(frozen=True)
@@ -334,7 +334,7 @@ def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     def scan(batches):
         scanner = _scanner(*shipped)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 500)):
             yield pa.RecordBatch.from_arrays([pa.array([masked(scanner, t) for t in batch.column(0).to_pylist()], pa.string()), batch.column(1)], ["text", "doc"])
 
     whole = docs.select("text", F.struct("*").alias("doc"))

@@ -18,10 +18,12 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railcast.llm.tables import map_batches, read_table
+from railcast.llm.tables import map_batches, read_table, slices
 
 MARK = "▁"
-KNOWN_WORDS = 1_000_000
+#: Words whose ids are kept before the older ones are looked through, and neighbours known to be stable or not.
+KNOWN_WORDS = 200_000
+KNOWN_PAIRS = 250_000
 #: Texts whose new words are encoded together.
 STEP = 500
 WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
@@ -55,7 +57,7 @@ class PieceLattice:
         return parts
 
     def _fits(self, before: str, piece: str) -> bool:
-        if len(self.stable) > KNOWN_WORDS:
+        if len(self.stable) >= KNOWN_PAIRS:
             self.stable.clear()
         fits = self.stable[before, piece] = self.merged(before + piece) == ([before, piece] if before else [piece])
         return fits
@@ -122,6 +124,7 @@ class PieceModel:
         self.lattice = PieceLattice(scores, merges=all(float(s).is_integer() for s in scores.values()))
         self.pairs = {p[i : i + 2] for p in scores for i in range(len(p) - 1)}
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _byte_ids(self, piece: str) -> bytes:
         return np.array([self.bytes[b] for b in piece.encode("utf-8", "surrogatepass")], "<i4").tobytes()
@@ -143,13 +146,12 @@ class PieceModel:
                 split.append(WORDS.findall(MARK + text.replace(" ", MARK)) if text else [])
             else:
                 split.append((MARK + text.replace(" ", " " + MARK)).split(" "))
+        if len(self.words) > KNOWN_WORDS:  # most words never come again; those that do are taken over from the older ones
+            self.older, self.words = self.words, {}
         new = set(chain.from_iterable(split)).difference(self.words)
-        self._learn(new)
-        ids = [b"".join(map(self.words.__getitem__, words)) for words in split]
-        if len(self.words) > KNOWN_WORDS:  # the frequent ones came early
-            for word in new:
-                del self.words[word]
-        return ids
+        self.words.update([(word, self.older[word]) for word in new if word in self.older])
+        self._learn(new.difference(self.words))
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
     def decode(self, ids: bytes) -> str:
         """The text of piece ids; the first mark is not part of it."""
@@ -172,9 +174,9 @@ def encode_pieces(docs: DataFrame, model_path: str, keep: Column) -> DataFrame:
 
     def encode(batches):
         model = _model(proto)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, STEP)):
             texts = batch.column("text").to_pylist()
-            ids = [x for at in range(0, len(texts), STEP) for x in model.encode([t or "" for t in texts[at : at + STEP]])]
+            ids = model.encode([t or "" for t in texts])
             null = np.array([t is None for t in texts] + [False])
             ends = pa.array(np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32), mask=null)
             lists = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "<i4")))
